@@ -1,0 +1,158 @@
+"""The NumPy step inside a forest task: grow Gini trees on one bounded cell of rows, and apply them.
+
+Trees are kept in bundles. A bundle lists its nodes level by level, roots first, so the two children
+of its i-th split node follow the roots at positions 2i and 2i + 1.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+_NODE = np.dtype([("input", "i1"), ("threshold", "<f4"), ("votes", "<u2", 3)])
+_LEAF = -1
+# A tree's class shares are whole votes out of this many, so sums do not depend on their order.
+_VOTES_PER_TREE = 65535
+
+_N_BINS = 256
+# Rows handled per NumPy call: enough to hide the call, few enough to stay in the processor's cache.
+_WORKING_SET = 50_000
+
+# A tally holds a draw count per class in one integer, so that one cumulative sum serves all three.
+_TALLY_BITS = 21
+MAX_CELL_ROWS = 2**_TALLY_BITS - 1
+
+# A sampled row is sorted as one integer: node, bin, then a tag of its class and number of draws.
+_MAX_DRAWS, _TAG_BITS, _NODE_SHIFT = 15, 6, 14
+_TALLY_OF_TAG = np.array([draws << _TALLY_BITS * label for label in range(3) for draws in range(_MAX_DRAWS + 1)])
+
+
+class Bundle(NamedTuple):
+    """Some trees, and the weighted Gini impurity that their splits on each input removed."""
+
+    n_trees: int
+    nodes: bytes
+    gains: np.ndarray
+
+
+class Cell:
+    """Training rows, binned at the quantiles of each input."""
+
+    def __init__(self, inputs: np.ndarray, labels: np.ndarray, class_weights: np.ndarray):
+        self.labels, self.class_weights = labels, class_weights.astype(np.float32)
+        self.edges = np.full((inputs.shape[1], _N_BINS), np.inf, np.float32)
+        self.bins = np.empty(inputs.shape[::-1], np.uint16)
+        for index, column in enumerate(inputs.T):
+            values = np.unique(column)
+            if len(values) > _N_BINS:
+                values = np.unique(np.sort(column)[np.linspace(0, len(column) - 1, _N_BINS, dtype=int)])
+            self.edges[index, : len(values) - 1] = (values[:-1] + values[1:]) / 2
+            self.bins[index] = np.searchsorted(self.edges[index], column)
+
+    def grow(
+        self, n_trees: int, max_depth: int, min_leaf: int, random: np.random.Generator, bootstrap: bool = True
+    ) -> Iterator[Bundle]:
+        """Grow trees on bootstrap samples. A shallower tree is the top of the deeper one with the same seed."""
+        n_rows = len(self.labels)
+        n_bundles = min(n_trees, math.ceil(n_trees * n_rows / _WORKING_SET))
+        for trees, own in zip(np.array_split(range(n_trees), n_bundles), random.spawn(n_bundles)):
+            picks = (own.integers(n_rows, size=n_rows) if bootstrap else range(n_rows) for _ in trees)
+            draws = np.stack([np.bincount(picked, minlength=n_rows) for picked in picks])
+            yield self._grow_bundle(draws.clip(max=_MAX_DRAWS), max_depth, min_leaf, own)
+
+    def _grow_bundle(self, draws: np.ndarray, max_depth: int, min_leaf: int, random: np.random.Generator) -> Bundle:
+        """Split all nodes of a level at once. ``node``, ``row`` and ``tag`` describe the rows still in play."""
+        n_inputs, n_rows = self.bins.shape
+        node, row = np.nonzero(draws)
+        tag = self.labels[row] * (_MAX_DRAWS + 1) + draws[node, row]
+        levels, gains, n_nodes = [], np.zeros(n_inputs), len(draws)
+        while n_nodes:
+            tallies = np.zeros(n_nodes, np.int64)
+            np.add.at(tallies, node, _TALLY_OF_TAG[tag])
+            weights, sizes = np.stack(self._weights(tallies)), np.bincount(node, minlength=n_nodes)
+            level = np.zeros(n_nodes, _NODE)
+            level["input"], level["votes"] = _LEAF, np.rint(weights / weights.sum(0) * _VOTES_PER_TREE).T
+            is_open = (sizes >= 2 * min_leaf) & ((weights > 0).sum(0) > 1) & (len(levels) < max_depth)
+            levels.append(level)
+            if not is_open.any():
+                break
+
+            node, row, tag = _keep(is_open, node, row, tag)
+            candidates = random.random((is_open.sum(), n_inputs)).argsort()[:, : math.isqrt(n_inputs)].T
+            purity, chosen, last_bin = self._best_splits(
+                node, row, tag, tallies[is_open], sizes[is_open], candidates, min_leaf
+            )
+            is_split = purity > 0
+            split, chosen, last_bin = np.flatnonzero(is_open)[is_split], chosen[is_split], last_bin[is_split]
+            level["input"][split], level["threshold"][split] = chosen, self.edges[chosen, last_bin]
+            gains += np.bincount(chosen, (purity[is_split] - self._purity(tallies[split])).clip(0), n_inputs)
+
+            node, row, tag = _keep(is_split, node, row, tag)
+            goes_right = self.bins.take((chosen * n_rows)[node] + row) > last_bin[node]
+            node, n_nodes = 2 * node + goes_right, 2 * len(split)
+        return Bundle(len(draws), np.concatenate(levels).tobytes(), gains)
+
+    def _best_splits(self, node, row, tag, tallies, sizes, candidates, min_leaf) -> tuple[np.ndarray, ...]:
+        """Per node: the purity after its best split (0 if it has none), the input, and the last bin to go left."""
+        n_nodes = len(sizes)
+        key_type = np.uint32 if n_nodes < 2 ** (32 - _NODE_SHIFT) else np.uint64
+        owner = np.repeat(np.arange(n_nodes), sizes)
+        n_after = (np.cumsum(sizes) - 1)[owner] - np.arange(len(node))
+        may_cut = ((n_after >= min_leaf) & (n_after <= (sizes - min_leaf)[owner]))[:-1]
+        earlier, stem = np.cumsum(tallies) - tallies, (node << _NODE_SHIFT | tag).astype(key_type)
+
+        best, chosen, last_bin = np.zeros(n_nodes, np.float32), np.zeros(n_nodes, int), np.zeros(n_nodes, np.uint16)
+        for inputs in candidates:
+            keys = stem | self.bins.take((inputs * self.bins.shape[1])[node] + row) << _TAG_BITS
+            keys.sort()
+            places = keys >> _TAG_BITS
+            cuts = np.flatnonzero((places[1:] != places[:-1]) & may_cut)
+            owners = owner[cuts]
+            left = _TALLY_OF_TAG.take(keys & 2**_TAG_BITS - 1).cumsum()[cuts] - earlier[owners]
+            purity = self._purity(left) + self._purity(tallies[owners] - left)
+            np.maximum.at(best, owners, purity)
+            leading = np.flatnonzero(purity == best[owners])
+            cuts, owners = cuts[leading], owners[leading]
+            chosen[owners] = inputs[owners]
+            last_bin[owners] = (places[cuts] % _N_BINS + places[cuts + 1] % _N_BINS - 1) // 2
+        return best, chosen, last_bin
+
+    def _weights(self, tallies: np.ndarray) -> list[np.ndarray]:
+        return [
+            ((tallies >> _TALLY_BITS * label).astype(np.int32) & MAX_CELL_ROWS).astype(np.float32) * weight
+            for label, weight in enumerate(self.class_weights)
+        ]
+
+    def _purity(self, tallies: np.ndarray) -> np.ndarray:
+        """A node's weight times one minus its Gini impurity."""
+        home, away, draw = self._weights(tallies)
+        return (home * home + away * away + draw * draw) / (home + away + draw)
+
+
+def _keep(is_kept: np.ndarray, node: np.ndarray, row: np.ndarray, tag: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Drop the rows of the other nodes and renumber the kept nodes from 0."""
+    if is_kept.all():
+        return node, row, tag
+    kept = np.flatnonzero(is_kept[node])
+    return (np.cumsum(is_kept) - 1)[node[kept]], row[kept], tag[kept]
+
+
+def count_votes(n_trees: int, packed: bytes, inputs: np.ndarray, depths: Sequence[int]) -> np.ndarray:
+    """A bundle's votes for each row: one line per class, for the trees cut off at each of the rising ``depths``."""
+    nodes = np.frombuffer(packed, _NODE)
+    is_split = nodes["input"] != _LEAF
+    # A leaf leads to itself, so all rows can take the same number of steps.
+    left = np.where(is_split, n_trees + 2 * (np.cumsum(is_split) - 1), np.arange(len(nodes)))
+    tested, threshold = nodes["input"].clip(0).astype(int), np.where(is_split, nodes["threshold"], np.inf)
+    ballots = np.ascontiguousarray(nodes["votes"].T)
+    votes, block_size = np.zeros((len(depths), 3, len(inputs)), np.int64), math.ceil(_WORKING_SET / n_trees)
+    for first in range(0, len(inputs), block_size):
+        block = inputs[first : first + block_size]
+        row_start = np.tile(np.arange(len(block)) * block.shape[1], n_trees)
+        at = np.repeat(np.arange(n_trees), len(block))
+        for line, n_steps in zip(votes, np.diff(depths, prepend=0)):
+            for _ in range(n_steps):
+                at = left[at] + (block.take(row_start + tested[at]) > threshold[at])
+            line[:, first : first + block_size] = ballots.take(at, axis=1).reshape(3, n_trees, -1).sum(1)
+    return votes.reshape(3 * len(depths), len(inputs))

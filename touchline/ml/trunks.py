@@ -1,0 +1,110 @@
+"""The top of a forest's trees, grown by Spark aggregation while its nodes are too large for one task.
+
+Nodes are numbered as in a heap: the root is 1, and node ``n`` has the children ``2n`` and ``2n + 1``.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchline.functions.scores import CLASSES
+from touchline.ml.settings import ForestSettings
+from touchline.plans.relational import first_per_group, union_all
+from touchline.plans.staging import materialize
+
+# Inputs lie between 0 and 1 in training, so a node's histogram of one input has at most this many bars.
+_RESOLUTION = 1024
+
+
+@dataclass(frozen=True)
+class Trunks:
+    """One row of ``splits`` per trunk node: its model, grove, depth, input, threshold and gain in purity."""
+
+    by: list[str]
+    depth: int = 0
+    splits: DataFrame | None = None
+
+    @property
+    def cell_key(self) -> list[str]:
+        """The columns that identify a node at the end of a trunk."""
+        return [*self.by, "grove", "node"]
+
+    def route(self, rows: DataFrame, n_groves: int) -> DataFrame:
+        """Each row once per ``grove``, with the ``node`` at which it leaves that grove's trunk."""
+        rows = rows.withColumn("grove", F.explode(F.sequence(F.lit(0), F.lit(n_groves - 1))))
+        rows = rows.withColumn("node", F.lit(1).cast("bigint"))
+        goes_right = (F.get("inputs", F.col("input")) > F.col("threshold")).cast("int")
+        for depth in range(self.depth):
+            level = self.splits.where(F.col("depth") == depth).select(*self.cell_key, "input", "threshold")
+            rows = (
+                rows.join(level, self.cell_key, "left")
+                .withColumn("node", F.coalesce(2 * F.col("node") + goes_right, "node"))
+                .drop("input", "threshold")
+            )
+        return rows
+
+
+def grow_trunks(
+    examples: DataFrame, crowded_models: DataFrame, by: Sequence[str], settings: ForestSettings, n_inputs: int, limit: int
+) -> tuple[Trunks, DataFrame]:
+    """Split nodes, a level at a time, until none has more than ``limit`` rows.
+
+    Returns the trunks and the keys of the nodes that stay larger because they are leaves: those that
+    are pure, have identical inputs or lie at the maximum depth.
+    """
+    trunks, levels, leaves = Trunks(list(by)), [], []
+    key = trunks.cell_key
+    crowded = trunks.route(crowded_models, settings.n_groves).select(*key)
+    while trunks.depth < settings.max_depth and not crowded.isEmpty():
+        rows = trunks.route(examples, settings.n_groves).join(crowded, key, "left_semi")
+        level = materialize(_best_splits(rows, key, settings, n_inputs).withColumn("depth", F.lit(trunks.depth)))
+        levels.append(level)
+        leaves.append(crowded.join(level, key, "left_anti"))
+        trunks = Trunks(trunks.by, len(levels), union_all(levels))
+        children = level.select(*key, F.posexplode(F.array("n_left", "n_right")).alias("branch", "n"))
+        crowded = children.where(F.col("n") > limit).withColumn("node", 2 * F.col("node") + F.col("branch"))
+        crowded = crowded.select(*key)
+    return trunks, materialize(union_all([*leaves, crowded]))
+
+
+def _best_splits(rows: DataFrame, key: list[str], settings: ForestSettings, n_inputs: int) -> DataFrame:
+    """Each node's best Gini split, among a random few of the inputs that can split it."""
+    sums = ["n", *(f"weight_{code}" for code in CLASSES)]
+    histograms = (
+        rows.select("*", F.posexplode("inputs").alias("input", "value"))
+        .groupBy(*key, "input", (F.ceil(F.col("value") * _RESOLUTION) / _RESOLUTION).alias("threshold"))
+        .agg(
+            F.count("*").alias("n"),
+            *(
+                F.sum(F.when(F.col("result") == code, F.col("weight")).otherwise(0)).alias(name)
+                for code, name in zip(CLASSES, sums[1:])
+            ),
+        )
+    )
+    histogram = Window.partitionBy(*key, "input")
+    n_left, *left = (F.sum(name).over(histogram.orderBy("threshold")) for name in sums)
+    n_all, *whole = (F.sum(name).over(histogram) for name in sums)
+    right = [total - part for total, part in zip(whole, left)]
+    cuts = histograms.select(
+        *key,
+        "input",
+        "threshold",
+        n_left.alias("n_left"),
+        (n_all - n_left).alias("n_right"),
+        (_purity(left) + _purity(right) - _purity(whole)).alias("gain"),
+        (F.greatest(*whole) < sum(whole)).alias("is_mixed"),
+    ).where(F.col("is_mixed") & (F.least("n_left", "n_right") >= settings.min_leaf))
+
+    lot = F.xxhash64(F.lit(settings.seed), "grove", "node", "input")
+    drawn = cuts.withColumn("draw", F.dense_rank().over(Window.partitionBy(*key).orderBy(lot)))
+    candidates = drawn.where(F.col("draw") <= math.isqrt(n_inputs))
+    return first_per_group(candidates, key, [F.desc("gain"), "input", "threshold"]).drop("draw", "is_mixed")
+
+
+def _purity(class_weights: Sequence[Column]) -> Column:
+    """A node's weight times one minus its Gini impurity."""
+    weights = [weight.cast("double") for weight in class_weights]
+    return F.try_divide(sum(weight * weight for weight in weights), sum(weights))

@@ -1,0 +1,53 @@
+"""Small file operations through Hadoop, so that they work wherever Spark can read and write."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it is not a folder."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just written removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
