@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +28,12 @@ def run_sql(sql: str, data_dir: str, **replacements: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def in_background(work: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Run slow, independent pieces of work side by side, so that each test only has to look at its result."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(action) for key, action in work.items()}
+
+
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[dict]) -> DataFrame:
     """A small table; values that a row leaves out are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

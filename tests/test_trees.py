@@ -1,0 +1,68 @@
+"""The trees that one task grows, against an exhaustive search."""
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from touchline.ml.trees import Cell, count_votes
+
+WEIGHTS = np.array([0.7, 1.1, 1.6])
+
+
+def grow(inputs, labels, n_trees=1, max_depth=30, min_leaf=1, bootstrap=True):
+    cell = Cell(np.asarray(inputs, np.float32), np.asarray(labels), WEIGHTS, np.random.default_rng(1))
+    return list(cell.grow(n_trees, max_depth, min_leaf, bootstrap))
+
+
+def shares(bundles, inputs, depth=30):
+    votes = sum(count_votes(n_trees, nodes, np.asarray(inputs, np.float32), [depth]) for n_trees, nodes, _ in bundles)
+    return (votes / votes.sum(0)).T
+
+
+def impurity(labels: np.ndarray) -> float:
+    weights = np.bincount(labels, minlength=3) * WEIGHTS
+    return weights.sum() * (1 - ((weights / weights.sum()) ** 2).sum())
+
+
+def noisy_data(n_rows: int, seed: int):
+    random = np.random.default_rng(seed)
+    inputs = random.random((n_rows, 9))
+    labels = np.where(inputs[:, 2] > 0.6, 0, np.where(inputs[:, 5] > 0.5, 1, 2))
+    return inputs, np.where(random.random(n_rows) < 0.15, random.integers(3, size=n_rows), labels)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 2)), min_size=1, max_size=40), st.integers(1, 4))
+def test_a_split_removes_as_much_impurity_as_any_allowed_one(rows, min_leaf):
+    values, labels = np.array(rows).T
+    gains = [
+        impurity(labels) - impurity(labels[values <= cut]) - impurity(labels[values > cut])
+        for cut in range(10)
+        if min((values <= cut).sum(), (values > cut).sum()) >= min_leaf
+    ]
+    (stump,) = grow(values[:, None], labels, max_depth=1, min_leaf=min_leaf, bootstrap=False)
+    assert stump.gains[0] == pytest.approx(max(gains, default=0), abs=1e-4)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 2)), min_size=1, max_size=80))
+def test_a_full_tree_votes_the_weighted_class_shares_of_each_value(rows):
+    values, labels = np.array(rows).T
+    weights = np.array([np.bincount(labels[values == value], minlength=3) * WEIGHTS for value in values])
+    found = shares(grow(values[:, None], labels, n_trees=3, bootstrap=False), values[:, None])
+    assert found == pytest.approx(weights / weights.sum(1, keepdims=True), abs=1e-4)
+
+
+def test_a_shallow_forest_is_the_top_of_a_deep_one():
+    inputs, labels = noisy_data(3000, seed=1)
+    deep, shallow = (grow(inputs, labels, n_trees=40, max_depth=depth) for depth in (30, 4))
+    assert sum(bundle.n_trees for bundle in deep) == 40
+    assert np.array_equal(shares(deep, inputs, depth=4), shares(shallow, inputs))
+    assert not np.array_equal(shares(deep, inputs), shares(shallow, inputs))
+
+
+def test_a_forest_finds_a_planted_signal():
+    bundles, (inputs, labels) = grow(*noisy_data(3000, seed=1), n_trees=40, max_depth=8), noisy_data(1000, seed=2)
+    assert (shares(bundles, inputs).argmax(1) == labels).mean() > 0.85
+    assert set(sum(bundle.gains for bundle in bundles).argsort()[-2:]) == {2, 5}

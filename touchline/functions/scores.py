@@ -18,16 +18,15 @@ def is_played(score: Column) -> Column:
     return score.rlike(rf"\A{_GOALS}:{_GOALS}\z")
 
 
-def home_goals(score: Column) -> Column:
-    """The number before the only colon, or the whole text if there is no colon."""
-    readable = score.rlike(rf"\A{_GOALS}(?::[^:]*)?\z")
-    return F.when(readable, F.substring_index(score, ":", 1).try_cast("int"))
+def played_goals(score: Column) -> tuple[Column, Column]:
+    """Home and away goals of a score that :func:`is_played`."""
+    return F.substring_index(score, ":", 1).try_cast("int"), F.substring_index(score, ":", -1).try_cast("int")
 
 
-def away_goals(score: Column) -> Column:
-    """The number after the only colon."""
-    readable = score.rlike(rf"\A[^:]*:{_GOALS}\z")
-    return F.when(readable, F.substring_index(score, ":", -1).try_cast("int"))
+def goals(score: Column) -> tuple[Column, Column]:
+    """Home and away goals of any text, each read on its own. Without a colon, all of it is the home side."""
+    home, away = played_goals(score)
+    return F.when(score.rlike(rf"\A{_GOALS}(?::[^:]*)?\z"), home), F.when(score.rlike(rf"\A[^:]*:{_GOALS}\z"), away)
 
 
 def result_class(home: Column, away: Column) -> Column:

@@ -1,8 +1,11 @@
 """Keep stored standings and features current after late and corrected results."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.seasons import season_start
 from touchline.keys import TABLE_KEY
 from touchline.operators import updates as feed
 from touchline.operators.features import features_of, match_features
@@ -18,9 +21,8 @@ def refresh_standings(matches: DataFrame, updates: DataFrame, store: Store) -> D
     An empty store is first filled from ``matches``. Old positions are those before any of ``updates``,
     so a rerun reports the same moves.
     """
-    _, versions = run_together(
-        store.spark, [lambda: store.start_with(league_tables(matches)), lambda: materialize(feed.newest_versions(updates))]
-    )
+    fill = partial(store.start_with, league_tables(matches))
+    _, versions = run_together(store.spark, [fill, partial(materialize, feed.newest_versions(updates))])
     touched = versions.select(*TABLE_KEY).distinct()
     affected = matches.join(touched, TABLE_KEY, "left_semi")
     after = materialize(league_tables(feed.merge_versions(affected, versions)))
@@ -38,9 +40,9 @@ def refresh_features(matches: DataFrame, updates: DataFrame, store: Store) -> Da
     An empty store is first filled from ``matches``. ``updates`` is the whole feed since ``matches`` was
     taken; what the store already reflects causes no work.
     """
-    _, versions = run_together(
-        store.spark, [lambda: store.start_with(match_features(matches)), lambda: materialize(feed.newest_versions(updates))]
-    )
-    outdated = materialize(feed.outdated_league_years(store.read(near=versions), versions))
+    fill = partial(store.start_with, match_features(matches), period="season_start")
+    _, versions = run_together(store.spark, [fill, partial(materialize, feed.newest_versions(updates))])
+    stored = store.read(near=versions.withColumn("season_start", season_start(F.col("season"))))
+    outdated = materialize(feed.outdated_league_years(stored, versions))
     store.replace(outdated, features_of(feed.apply_versions(matches, versions), outdated))
     return store.read()

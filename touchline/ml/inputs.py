@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.features import ENGINEERED_FEATURES
-from touchline.plans.staging import materialize
+from touchline.plans.staging import in_memory, materialize
 
 CATEGORIES = ["season", "home_team", "away_team"]
 ORIGINAL_INPUTS = ["season", "division", "matchday", "home_team", "away_team"]
 MODEL_INPUTS = [*ORIGINAL_INPUTS, "season_start", *ENGINEERED_FEATURES]
 
 
-def _with_statistic(rows: DataFrame, statistics: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name`` of a table that has one row per model. Rows without a model are dropped."""
+def settled(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Compute a table of a few rows per model once: in memory for a single model, otherwise on disk."""
+    return materialize(statistics) if by else in_memory(statistics)
+
+
+def _with_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the columns of a table that has one row per model. Rows without a fitted model are dropped."""
     if by:
         return rows.join(statistics, list(by))
-    return rows.withColumn(name, statistics.select(name).scalar()).where(F.col(name).isNotNull())
+    values = statistics.first().asDict()
+    constants = {name: F.lit(value).cast(statistics.schema[name].dataType) for name, value in values.items()}
+    return rows.withColumns(constants).where(F.lit(None not in values.values()))
 
 
 @dataclass(frozen=True)
@@ -43,13 +50,13 @@ class TargetEncoder:
             .agg(F.count("*").alias("_n"), F.sum("result").alias("_sum"))
         )
         priors = categories.groupBy(*by).agg(F.try_divide(F.sum("_sum"), F.sum("_n")).alias("_prior"))
-        return cls(list(by), categories, materialize(priors))
+        return cls(list(by), categories, settled(priors, by))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``season_enc``, ``home_team_enc`` and ``away_team_enc``."""
         n, total, prior = F.col("_n"), F.col("_sum"), F.col("_prior")
         encoded = F.when(n > 1, (total + prior) / (n + 1)).otherwise(prior)
-        rows = _with_statistic(rows, self.priors, self.by, "_prior")
+        rows = _with_statistics(rows, self.priors, self.by)
         for name in CATEGORIES:
             known = self.categories.where(F.col("input") == name).drop("input").withColumnRenamed("category", name)
             rows = rows.join(known, [*_scope(self.by), name], "left")
@@ -73,18 +80,17 @@ class RangeScaler:
     def fit(cls, encoded: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> "RangeScaler":
         """Learn the order of the inputs and the range of each."""
         values = _aligned(encoded, inputs)
-        bounds = ", ".join(f"struct(min({value}) AS low, max({value}) AS high)" for value in values)
-        ranges = encoded.groupBy(*by).agg(F.expr(f"array({bounds})").alias("_ranges"))
-        return cls(list(by), list(inputs), materialize(ranges))
+        lows = ", ".join(f"min({value})" for value in values)
+        spans = ", ".join(f"if(max({value}) > min({value}), max({value}) - min({value}), 1)" for value in values)
+        ranges = encoded.groupBy(*by).agg(F.expr(f"array({lows}) AS _lows"), F.expr(f"array({spans}) AS _spans"))
+        return cls(list(by), list(inputs), settled(ranges, by))
 
     def transform(self, encoded: DataFrame) -> DataFrame:
         """Add the array ``inputs``, in training order. A null or missing input counts as 0."""
-        scaled = ", ".join(
-            f"({value} - _ranges[{place}].low) / coalesce(nullif(_ranges[{place}].high - _ranges[{place}].low, 0), 1)"
-            for place, value in enumerate(_aligned(encoded, self.inputs))
-        )
-        rows = _with_statistic(encoded, self.ranges, self.by, "_ranges")
-        return rows.withColumn("inputs", F.expr(f"array({scaled})")).drop("_ranges")
+        values = enumerate(_aligned(encoded, self.inputs))
+        scaled = ", ".join(f"({value} - _lows[{place}]) / _spans[{place}]" for place, value in values)
+        rows = _with_statistics(encoded, self.ranges, self.by)
+        return rows.withColumn("inputs", F.expr(f"array({scaled})")).drop("_lows", "_spans")
 
 
 def _aligned(encoded: DataFrame, inputs: Sequence[str]) -> list[str]:
@@ -101,10 +107,14 @@ class InputPreparer:
     scaler: RangeScaler
 
     @classmethod
-    def fit(cls, train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, by: Sequence[str] = ()) -> "InputPreparer":
-        """Fit on feature rows that have a ``result``."""
+    def fit_transform(
+        cls, train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, by: Sequence[str] = ()
+    ) -> tuple["InputPreparer", DataFrame]:
+        """Fit on feature rows that have a ``result``. Also returns those rows with their ``inputs``, joined once."""
         encoder = TargetEncoder.fit(train, by)
-        return cls(encoder, RangeScaler.fit(encoder.transform(train), inputs, by))
+        encoded = materialize(encoder.transform(train).drop(*CATEGORIES, "score"))
+        scaler = RangeScaler.fit(encoded, inputs, by)
+        return cls(encoder, scaler), scaler.transform(encoded)
 
     def transform(self, features: DataFrame) -> DataFrame:
         """``features`` with the array ``inputs`` added."""

@@ -15,18 +15,17 @@ _LEAF = -1
 # A tree's class shares are whole votes out of this many, so sums do not depend on their order.
 _VOTES_PER_TREE = 65535
 
-_N_BINS = 256
+_N_BINS = 32
+# Each node tries one of this many random sets of inputs, which are drawn once per cell.
+_N_INPUT_SETS = 4096
 # Rows handled per NumPy call: enough to hide the call, few enough to stay in the processor's cache.
 _WORKING_SET = 50_000
 
-# A tally holds a draw count per class in one integer, so that one cumulative sum serves all three.
+# A tally holds the row count of all three classes in one integer, so one histogram serves them all.
 _TALLY_BITS = 21
+_TALLY_SHIFTS = np.arange(3)[:, None] * _TALLY_BITS
 MAX_CELL_ROWS = 2**_TALLY_BITS - 1
 
-# A sampled row is sorted as one integer: node, bin, then a tag of its class and number of draws.
-_MAX_DRAWS, _TAG_BITS, _NODE_SHIFT = 15, 6, 14
-_TALLY_OF_TAG = np.array([draws << _TALLY_BITS * label for label in range(3) for draws in range(_MAX_DRAWS + 1)])
-
 
 class Bundle(NamedTuple):
     """Some trees, and the weighted Gini impurity that their splits on each input removed."""
@@ -39,103 +38,100 @@ class Bundle(NamedTuple):
 class Cell:
     """Training rows, binned at the quantiles of each input."""
 
-    def __init__(self, inputs: np.ndarray, labels: np.ndarray, class_weights: np.ndarray):
-        self.labels, self.class_weights = labels, class_weights.astype(np.float32)
-        self.edges = np.full((inputs.shape[1], _N_BINS), np.inf, np.float32)
-        self.bins = np.empty(inputs.shape[::-1], np.uint16)
+    def __init__(self, inputs: np.ndarray, labels: np.ndarray, class_weights: np.ndarray, random: np.random.Generator):
+        self.n_rows, self.n_inputs = inputs.shape
+        self.labels, self.class_weights, self.random = labels, class_weights.astype(np.float32)[:, None], random
+        self.edges = np.full((self.n_inputs, _N_BINS), np.inf, np.float32)
+        self.bins = np.empty(inputs.shape, np.uint8)
         for index, column in enumerate(inputs.T):
             values = np.unique(column)
             if len(values) > _N_BINS:
-                values = np.unique(np.sort(column)[np.linspace(0, len(column) - 1, _N_BINS, dtype=int)])
+                values = np.unique(np.sort(column)[np.linspace(0, self.n_rows - 1, _N_BINS, dtype=int)])
             self.edges[index, : len(values) - 1] = (values[:-1] + values[1:]) / 2
-            self.bins[index] = np.searchsorted(self.edges[index], column)
+            self.bins[:, index] = np.searchsorted(self.edges[index], column)
+        # An input that is the same in all rows can split nothing, so it is drawn last.
+        lots = random.random((_N_INPUT_SETS, self.n_inputs)) + np.isinf(self.edges[:, 0])
+        self.input_sets = np.ascontiguousarray(lots.argsort()[:, : math.isqrt(self.n_inputs)].T)
 
-    def grow(
-        self, n_trees: int, max_depth: int, min_leaf: int, random: np.random.Generator, bootstrap: bool = True
-    ) -> Iterator[Bundle]:
+    def grow(self, n_trees: int, max_depth: int, min_leaf: int, bootstrap: bool = True) -> Iterator[Bundle]:
         """Grow trees on bootstrap samples. A shallower tree is the top of the deeper one with the same seed."""
-        n_rows = len(self.labels)
-        n_bundles = min(n_trees, math.ceil(n_trees * n_rows / _WORKING_SET))
-        for trees, own in zip(np.array_split(range(n_trees), n_bundles), random.spawn(n_bundles)):
-            picks = (own.integers(n_rows, size=n_rows) if bootstrap else range(n_rows) for _ in trees)
-            draws = np.stack([np.bincount(picked, minlength=n_rows) for picked in picks])
-            yield self._grow_bundle(draws.clip(max=_MAX_DRAWS), max_depth, min_leaf, own)
-
-    def _grow_bundle(self, draws: np.ndarray, max_depth: int, min_leaf: int, random: np.random.Generator) -> Bundle:
-        """Split all nodes of a level at once. ``node``, ``row`` and ``tag`` describe the rows still in play."""
-        n_inputs, n_rows = self.bins.shape
-        node, row = np.nonzero(draws)
-        tag = self.labels[row] * (_MAX_DRAWS + 1) + draws[node, row]
-        levels, gains, n_nodes = [], np.zeros(n_inputs), len(draws)
-        while n_nodes:
-            tallies = np.zeros(n_nodes, np.int64)
-            np.add.at(tallies, node, _TALLY_OF_TAG[tag])
-            weights, sizes = np.stack(self._weights(tallies)), np.bincount(node, minlength=n_nodes)
-            level = np.zeros(n_nodes, _NODE)
+        n_bundles = min(n_trees, math.ceil(n_trees * self.n_rows / _WORKING_SET))
+        for trees, random in zip(np.array_split(range(n_trees), n_bundles), self.random.spawn(n_bundles)):
+            picks = (random.integers(self.n_rows, size=self.n_rows) if bootstrap else range(self.n_rows) for _ in trees)
+            draws = np.stack([np.bincount(picked, minlength=self.n_rows) for picked in picks])
+            yield self._grow_bundle(draws << self.labels * _TALLY_BITS, max_depth, min_leaf, random)
+
+    def _grow_bundle(self, sample: np.ndarray, max_depth: int, min_leaf: int, random: np.random.Generator) -> Bundle:
+        """Split all nodes of a level at once. ``node``, ``row`` and ``tally`` describe the rows still in play."""
+        node, row = np.nonzero(sample)
+        tally, row, totals = sample[node, row], row * self.n_inputs, sample.sum(1)
+        levels, gains = [], np.zeros(self.n_inputs)
+        while True:
+            counts = _counts(totals)
+            weights = counts * self.class_weights
+            level = np.zeros(len(totals), _NODE)
             level["input"], level["votes"] = _LEAF, np.rint(weights / weights.sum(0) * _VOTES_PER_TREE).T
-            is_open = (sizes >= 2 * min_leaf) & ((weights > 0).sum(0) > 1) & (len(levels) < max_depth)
+            opened = np.flatnonzero((counts.sum(0) >= 2 * min_leaf) & (counts.max(0) < counts.sum(0)))
             levels.append(level)
-            if not is_open.any():
-                break
-
-            node, row, tag = _keep(is_open, node, row, tag)
-            candidates = random.random((is_open.sum(), n_inputs)).argsort()[:, : math.isqrt(n_inputs)].T
-            purity, chosen, last_bin = self._best_splits(
-                node, row, tag, tallies[is_open], sizes[is_open], candidates, min_leaf
-            )
-            is_split = purity > 0
-            split, chosen, last_bin = np.flatnonzero(is_open)[is_split], chosen[is_split], last_bin[is_split]
-            level["input"][split], level["threshold"][split] = chosen, self.edges[chosen, last_bin]
-            gains += np.bincount(chosen, (purity[is_split] - self._purity(tallies[split])).clip(0), n_inputs)
-
-            node, row, tag = _keep(is_split, node, row, tag)
-            goes_right = self.bins.take((chosen * n_rows)[node] + row) > last_bin[node]
-            node, n_nodes = 2 * node + goes_right, 2 * len(split)
-        return Bundle(len(draws), np.concatenate(levels).tobytes(), gains)
-
-    def _best_splits(self, node, row, tag, tallies, sizes, candidates, min_leaf) -> tuple[np.ndarray, ...]:
-        """Per node: the purity after its best split (0 if it has none), the input, and the last bin to go left."""
-        n_nodes = len(sizes)
-        key_type = np.uint32 if n_nodes < 2 ** (32 - _NODE_SHIFT) else np.uint64
-        owner = np.repeat(np.arange(n_nodes), sizes)
-        n_after = (np.cumsum(sizes) - 1)[owner] - np.arange(len(node))
-        may_cut = ((n_after >= min_leaf) & (n_after <= (sizes - min_leaf)[owner]))[:-1]
-        earlier, stem = np.cumsum(tallies) - tallies, (node << _NODE_SHIFT | tag).astype(key_type)
-
-        best, chosen, last_bin = np.zeros(n_nodes, np.float32), np.zeros(n_nodes, int), np.zeros(n_nodes, np.uint16)
+            if len(levels) > max_depth or not len(opened):
+                return Bundle(len(sample), np.concatenate(levels).tobytes(), gains)
+
+            # Open nodes are renumbered from 0. Rows of other nodes, or of none (-1), leave play.
+            number = np.full(len(totals) + 1, -1)
+            number[opened] = np.arange(len(opened))
+            node, totals = number.take(node), totals[opened]
+            if node.min() < 0:
+                playing = np.flatnonzero(node >= 0)
+                node, row, tally = node.take(playing), row.take(playing), tally.take(playing)
+
+            candidates = self.input_sets.take(random.integers(_N_INPUT_SETS, size=len(opened)), axis=1)
+            purity, chosen, last_bin, left = self._best_splits(node, row, tally, totals, candidates, min_leaf)
+            split = np.flatnonzero(purity)
+            level["input"][opened[split]] = chosen[split]
+            level["threshold"][opened] = self.edges[chosen, last_bin]
+            gains += np.bincount(chosen, (purity - self._purity(_counts(totals))).clip(0), self.n_inputs)
+
+            first_child = np.full(len(opened), -1)
+            first_child[split] = 2 * np.arange(len(split))
+            node = first_child.take(node) + (self._bins_of(row, node, chosen) > last_bin.take(node))
+            totals = np.column_stack([left[split], (totals - left)[split]]).ravel()
+
+    def _best_splits(self, node, row, tally, totals, candidates, min_leaf) -> tuple[np.ndarray, ...]:
+        """Per node: the purity after its best split (0 without one), the input, the last left bin, the left tally."""
+        n_nodes = len(totals)
+        best, chosen, best_left = np.zeros(n_nodes, np.float32), np.zeros(n_nodes, int), np.zeros(n_nodes, int)
+        last_bin = np.full(n_nodes, _N_BINS - 1, np.uint8)
+        first_bar, earlier = node * _N_BINS, np.cumsum(totals) - totals
         for inputs in candidates:
-            keys = stem | self.bins.take((inputs * self.bins.shape[1])[node] + row) << _TAG_BITS
-            keys.sort()
-            places = keys >> _TAG_BITS
-            cuts = np.flatnonzero((places[1:] != places[:-1]) & may_cut)
-            owners = owner[cuts]
-            left = _TALLY_OF_TAG.take(keys & 2**_TAG_BITS - 1).cumsum()[cuts] - earlier[owners]
-            purity = self._purity(left) + self._purity(tallies[owners] - left)
-            np.maximum.at(best, owners, purity)
-            leading = np.flatnonzero(purity == best[owners])
-            cuts, owners = cuts[leading], owners[leading]
-            chosen[owners] = inputs[owners]
-            last_bin[owners] = (places[cuts] % _N_BINS + places[cuts + 1] % _N_BINS - 1) // 2
-        return best, chosen, last_bin
-
-    def _weights(self, tallies: np.ndarray) -> list[np.ndarray]:
-        return [
-            ((tallies >> _TALLY_BITS * label).astype(np.int32) & MAX_CELL_ROWS).astype(np.float32) * weight
-            for label, weight in enumerate(self.class_weights)
-        ]
-
-    def _purity(self, tallies: np.ndarray) -> np.ndarray:
+            histogram = np.zeros(n_nodes * _N_BINS, int)
+            np.add.at(histogram, first_bar + self._bins_of(row, node, inputs), tally)
+            bars = np.flatnonzero(histogram != 0)
+            owner = bars // _N_BINS
+            left = histogram.take(bars).cumsum() - earlier.take(owner)
+            left_counts, right_counts = _counts(left), _counts(totals.take(owner) - left)
+            purity = self._purity(left_counts) + self._purity(right_counts)
+            purity[np.minimum(left_counts.sum(0), right_counts.sum(0)) < min_leaf] = -1
+
+            np.maximum.at(best, owner, purity)
+            cut = np.flatnonzero(purity == best.take(owner))
+            owner = owner.take(cut)
+            chosen[owner], best_left[owner] = inputs.take(owner), left.take(cut)
+            last_bin[owner] = (bars.take(cut) + bars.take(cut + 1) - 1) // 2 - owner * _N_BINS
+        return best, chosen, last_bin, best_left
+
+    def _bins_of(self, row: np.ndarray, node: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """Each row's bin in the input that its node tests. Clipping is cheaper than checking bounds."""
+        return self.bins.take(row + inputs.take(node, mode="clip"), mode="clip")
+
+    def _purity(self, counts: np.ndarray) -> np.ndarray:
         """A node's weight times one minus its Gini impurity."""
-        home, away, draw = self._weights(tallies)
-        return (home * home + away * away + draw * draw) / (home + away + draw)
+        weights = counts * self.class_weights
+        return (weights * weights).sum(0) / (weights.sum(0) + np.finfo(np.float32).tiny)
 
 
-def _keep(is_kept: np.ndarray, node: np.ndarray, row: np.ndarray, tag: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Drop the rows of the other nodes and renumber the kept nodes from 0."""
-    if is_kept.all():
-        return node, row, tag
-    kept = np.flatnonzero(is_kept[node])
-    return (np.cumsum(is_kept) - 1)[node[kept]], row[kept], tag[kept]
+def _counts(tallies: np.ndarray) -> np.ndarray:
+    """Tallies unpacked into one line per class."""
+    return ((tallies >> _TALLY_SHIFTS).astype(np.int32) & MAX_CELL_ROWS).astype(np.float32)
 
 
 def count_votes(n_trees: int, packed: bytes, inputs: np.ndarray, depths: Sequence[int]) -> np.ndarray:

@@ -1,8 +1,5 @@
 """From raw match rows to typed fixtures, played results and one row per team appearance."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ APPEARANCE_ORDER = ["matchday", "match_id", "is_away"]
 
 def has_full_key() -> Column:
     """Whether no column of the fixture key is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in FIXTURE_KEY))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FIXTURE_KEY))
 
 
 def keyed(rows: DataFrame) -> DataFrame:
@@ -37,14 +34,19 @@ def with_results(rows: DataFrame) -> DataFrame:
     A source without a ``score`` column may bring the two goal columns itself.
     """
     if "score" in rows.columns:
-        score = F.col("score")
-        rows = rows.withColumns({"home_goals": scores.home_goals(score), "away_goals": scores.away_goals(score)})
-    return rows.withColumn("result", scores.result_class(F.col("home_goals"), F.col("away_goals")))
+        return _with_goals(rows, *scores.goals(F.col("score")))
+    return _with_goals(rows, F.col("home_goals").try_cast("int"), F.col("away_goals").try_cast("int"))
+
+
+def _with_goals(rows: DataFrame, home: Column, away: Column) -> DataFrame:
+    counted = rows.withColumns({"home_goals": home, "away_goals": away})
+    return counted.withColumn("result", scores.result_class(F.col("home_goals"), F.col("away_goals")))
 
 
 def played(matches: DataFrame) -> DataFrame:
     """The keyed rows with a readable score, and their results. League reports are built on these."""
-    return with_results(keyed(matches).where(scores.is_played(F.col("score"))))
+    score = F.col("score")
+    return _with_goals(keyed(matches).where(scores.is_played(score)), *scores.played_goals(score))
 
 
 def typed_fixtures(matches: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ NEUTRAL_RATIO = 0.5
 
 LEAGUE_YEAR = ["league_id", "season_start"]
 _TABLE = [*LEAGUE_YEAR, "division"]
+_SEASON = [*_TABLE, "season"]
 _TEAM = [*_TABLE, "team"]
 _PAIR = ["league_id", "team_a", "team_b"]
 
@@ -43,15 +44,20 @@ _FIXTURE_COLUMNS = [
     "result",
     "season_start",
 ]
-_POSITION_FEATURES = ["home_ranking", "home_pts", "home_gd", "away_ranking", "away_pts", "away_gd"]
-_FORM_FEATURES = {
-    "home_goal_form": "hgd_last5",
-    "away_goal_form": "agd_last5",
-    "home_points_form": "hpts_last5",
-    "away_points_form": "apts_last5",
+_STATE_FEATURES = {
+    "home_pts": "home.pts",
+    "home_gd": "home.gd",
+    "away_pts": "away.pts",
+    "away_gd": "away.gd",
+    "hgd_last5": "home.goal_form",
+    "agd_last5": "away.goal_form",
+    "hpts_last5": "home.points_form",
+    "apts_last5": "away.points_form",
 }
+_POSITION_FEATURES = ["home_ranking", "home_pts", "home_gd", "away_ranking", "away_pts", "away_gd"]
+_FORM_FEATURES = ["hgd_last5", "agd_last5", "hpts_last5", "apts_last5"]
 _HISTORY_FEATURES = ["hist_home_win_ratio", "hist_away_win_ratio"]
-ENGINEERED_FEATURES = [*_POSITION_FEATURES, *_FORM_FEATURES.values(), *_HISTORY_FEATURES]
+ENGINEERED_FEATURES = [*_POSITION_FEATURES, *_FORM_FEATURES, *_HISTORY_FEATURES]
 
 
 def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFrame:
@@ -59,20 +65,28 @@ def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFram
 
     The plan shuffles the fixtures twice, by pair of teams and by table, and has no join.
     """
+    fixtures = typed_fixtures(matches)
+    with_history = _with_head_to_head(fixtures).fillna(NEUTRAL_RATIO, _HISTORY_FEATURES)
+    # What the table windows do not read rides along as one value, on one of a fixture's two rows.
+    luggage = [name for name in [*_FIXTURE_COLUMNS, *_HISTORY_FEATURES] if name not in [*_SEASON, "match_id"]]
 
-    def calculate(fixtures: DataFrame, windows: Windows) -> DataFrame:
-        rows = _with_running_table(_with_form(appearances(fixtures), windows), windows, unplayed_as_tie)
+    def calculate(rows: DataFrame, windows: Windows) -> DataFrame:
+        rows = appearances(rows).withColumn("fixture", F.when(F.col("is_away"), F.struct(*luggage)))
+        rows = _with_ranking(_with_form(_with_totals(rows, windows, unplayed_as_tie), windows), windows)
         rows = _with_state_before_matchday(rows, windows)
-        state = {
-            "ranking": F.coalesce("before.ranking", "n_teams").cast("int"),
-            **{name: F.coalesce(f"before.{name}", F.lit(0)) for name in ("pts", "gd", "goal_form", "points_form")},
-        }
-        return both_sides(rows.withColumns(state), [*_FIXTURE_COLUMNS, *_HISTORY_FEATURES], list(state))
+        rows = windows.trailing(rows, _SEASON, ["match_id", "is_away"], (-1, -1), {"home": F.lag("before")})
+        return rows.where("is_away").select("match_id", *_SEASON, "fixture.*", "n_teams", "home", F.col("before").alias("away"))
 
-    fixtures = typed_fixtures(matches)
-    with_history = _with_head_to_head(fixtures).fillna(NEUTRAL_RATIO, _HISTORY_FEATURES)
+    def ranking(side: str) -> Column:
+        return F.coalesce(f"{side}.ranking", F.col("n_teams").cast("int"))
+
+    state = {
+        "home_ranking": ranking("home"),
+        "away_ranking": ranking("away"),
+        **{name: F.coalesce(source, F.lit(0)) for name, source in _STATE_FEATURES.items()},
+    }
     features = per_group(with_history, _TABLE, calculate, sized_by=fixtures)
-    return features.withColumnsRenamed(_FORM_FEATURES).select(*_FIXTURE_COLUMNS, *ENGINEERED_FEATURES)
+    return features.withColumns(state).select(*_FIXTURE_COLUMNS, *ENGINEERED_FEATURES)
 
 
 def features_of(matches: DataFrame, league_years: DataFrame) -> DataFrame:
@@ -103,7 +117,7 @@ def running_table(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFrame
     """Each team's season totals and dense rank after each of its fixtures."""
 
     def calculate(fixtures: DataFrame, windows: Windows) -> DataFrame:
-        rows = _with_running_table(appearances(fixtures), windows, unplayed_as_tie)
+        rows = _with_ranking(_with_totals(appearances(fixtures), windows, unplayed_as_tie), windows)
         return rows.select("match_id", "side", *_TABLE, "matchday", "team", *TOTALS, "ranking")
 
     return per_group(typed_fixtures(matches), _TABLE, calculate)
@@ -148,16 +162,22 @@ def _with_form(rows: DataFrame, windows: Windows) -> DataFrame:
     return windows.trailing(rows, _TEAM, APPEARANCE_ORDER, (-FORM_LENGTH, -1), form)
 
 
-def _with_running_table(rows: DataFrame, windows: Windows, unplayed_as_tie: bool) -> DataFrame:
-    """Turn each appearance's goals into running totals, and rank those within the matchday."""
-    is_placed = F.col("played") if unplayed_as_tie else F.lit(True)
+def _with_totals(rows: DataFrame, windows: Windows, unplayed_as_tie: bool) -> DataFrame:
+    """Turn each appearance's goals into the team's running totals. Goal totals are null where it has no position."""
+    is_played = F.col("played")
     if not unplayed_as_tie:
-        rows = rows.withColumns({name: F.when(F.col("played"), F.col(name)) for name in ("gf", "ga", "outcome")})
+        rows = rows.withColumns({name: F.when(is_played, F.col(name)) for name in ("gf", "ga", "outcome")})
     rows = with_points(windows.running(rows, _TEAM, APPEARANCE_ORDER, tallies()))
-    rows = rows.withColumns({name: F.when(is_placed, F.col(name)) for name in ("gf", "ga", "gd")})
+    if unplayed_as_tie:
+        rows = rows.withColumns({name: F.when(is_played, F.col(name)) for name in ("gf", "ga", "gd")})
+    return rows
+
+
+def _with_ranking(rows: DataFrame, windows: Windows) -> DataFrame:
+    """Rank the running totals within each matchday. Equal teams share a rank."""
     rows = rows.withColumn("merit", sum(F.col(name) * weight for name, weight in _RANK_WEIGHTS.items()))
     rows = windows.running(rows, [*_TABLE, "matchday"], [F.desc_nulls_last("merit")], {"ranking": F.dense_rank()})
-    return rows.withColumn("ranking", F.when(is_placed, F.col("ranking")))
+    return rows.withColumn("ranking", F.when(F.col("merit").isNotNull(), F.col("ranking")))
 
 
 def _with_state_before_matchday(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -165,19 +185,14 @@ def _with_state_before_matchday(rows: DataFrame, windows: Windows) -> DataFrame:
 
     A team booked twice on a matchday goes into both fixtures in the state it had before the first.
     """
-    previous = {f"previous_{name}": F.first(name) for name in ("ranking", "pts", "gd")}
+    previous = {"previous": F.lag(F.struct("ranking", "pts", "gd"))}
     rows = windows.trailing(rows, _TEAM, APPEARANCE_ORDER, (-1, -1), previous)
-    state = F.struct(
-        *APPEARANCE_ORDER,
-        *(F.col(name).alias(name.removeprefix("previous_")) for name in previous),
-        "goal_form",
-        "points_form",
-    )
+    turn = F.struct(*APPEARANCE_ORDER)
+    state = F.struct(*APPEARANCE_ORDER, "previous.ranking", "previous.pts", "previous.gd", "goal_form", "points_form")
     # Each key is a prefix of the one before it, so one sort serves all three.
-    season, turn = [*_TABLE, "season"], F.struct(*APPEARANCE_ORDER)
-    rows = windows.overall(rows, [*season, "team", "matchday"], {"before": F.min(state)})
-    rows = windows.overall(rows, [*season, "team"], {"debut": F.min(turn)})
-    return windows.overall(rows, season, {"n_teams": F.count_if(F.col("debut") == turn)})
+    rows = windows.overall(rows, [*_SEASON, "team", "matchday"], {"before": F.min(state)})
+    rows = windows.overall(rows, [*_SEASON, "team"], {"debut": F.min(turn)})
+    return windows.overall(rows, _SEASON, {"n_teams": F.count_if(F.col("debut") == turn)})
 
 
 def _with_head_to_head(fixtures: DataFrame) -> DataFrame:

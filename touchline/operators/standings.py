@@ -54,8 +54,8 @@ def matchday_standings(matches: DataFrame, win_points: int = WIN_POINTS) -> Data
 
     def calculate(results: DataFrame, windows: Windows) -> DataFrame:
         recent = {"last_5": F.collect_list("outcome")}
-        rows = windows.trailing(appearances(results), TEAM_SEASON_KEY, APPEARANCE_ORDER, (1 - FORM_LENGTH, 0), recent)
-        rows = with_points(windows.running(rows, TEAM_SEASON_KEY, APPEARANCE_ORDER, tallies()), win_points)
+        rows = with_points(windows.running(appearances(results), TEAM_SEASON_KEY, APPEARANCE_ORDER, tallies()), win_points)
+        rows = windows.trailing(rows, TEAM_SEASON_KEY, APPEARANCE_ORDER, (1 - FORM_LENGTH, 0), recent)
         rows = windows.running(rows, MATCHDAY_KEY, table_order(), {"ranking": F.row_number()})
         return rows.select(*MATCHDAY_KEY, "ranking", "team", *TOTALS, F.reverse("last_5").alias("last_5"))
 

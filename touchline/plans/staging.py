@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources import filesystem
 
+_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -37,5 +42,27 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     spark = session or rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
-    filesystem.remove_at_exit(spark, path)
+    scope = _scoped_paths.get(None)
+    if scope is None:
+        filesystem.remove_at_exit(spark, path)
+    else:
+        scope.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block as soon as the block ends."""
+    made: list[str] = []
+    token = _scoped_paths.set(made)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        for path in made:
+            filesystem.remove(spark, path)
+
+
+def in_memory(summary: DataFrame) -> DataFrame:
+    """Compute a result whose size does not depend on the data, and keep it where reading it runs no job."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

@@ -6,6 +6,11 @@ from pathlib import Path
 _FOLDER = Path(__file__).with_name("sql")
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is SQL for the query or intermediate table ``name``."""
+    return (_FOLDER / f"{name}.sql").exists()
+
+
 def definition(name: str) -> str:
     """``sql/<name>.sql`` as one statement, with the definitions that it selects from written out before it."""
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _steps(name))
@@ -18,5 +23,5 @@ def _text(name: str) -> str:
 
 def _steps(name: str) -> list[str]:
     sources = re.findall(r"\b(?:FROM|JOIN) (\w+)", _text(name))
-    before = [step for source in sources if (_FOLDER / f"{source}.sql").exists() for step in _steps(source)]
+    before = [step for source in sources if has_definition(source) for step in _steps(source)]
     return list(dict.fromkeys([*before, name]))

@@ -89,4 +89,5 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fixture's 18 model inputs, encoded and scaled to the training seasons' range."""
     rows = materialize(features.match_features(load_matches(spark, data_dir)))
-    return InputPreparer.fit(selection.in_training_seasons(rows, TRAINING_SEASONS)).as_columns(rows)
+    preparer, _ = InputPreparer.fit_transform(selection.in_training_seasons(rows, TRAINING_SEASONS))
+    return preparer.as_columns(rows)

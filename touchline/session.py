@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without arguments, everything is left to ``spark-submit``."""
@@ -11,16 +13,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """A quiet single-machine session with as many shuffle partitions as cores."""
+def local_session(cores: int, memory: str = "8g", jvm_options: str = "") -> SparkSession:
+    """A quiet single-machine session, sized for tables of megabytes rather than terabytes."""
     spark = build_session(
         f"local[{cores}]",
         {
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": f"{_LOCAL_JVM_OPTIONS} {jvm_options}",
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Recording the Python call site of every column expression makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -16,6 +16,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When ``path`` last changed, or 0 if that is not known, as for a pattern or a folder in an object store."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is not a folder."""
     system, location = _locate(spark, folder)
@@ -47,7 +53,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application wrote."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this application has just written removed when the application ends."""
+    """Have a folder that this application wrote removed when the application ends."""
     system, location = _locate(spark, path)
     system.deleteOnExit(location)

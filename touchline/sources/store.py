@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from touchline.functions.seasons import season_start
 from touchline.plans.relational import join_null_safe
@@ -19,14 +19,18 @@ from touchline.sources.schemas import conform, empty_table
 
 _KIND = "touchline.store"
 
-# Start years are dealt to this many slots in turn, which bounds the number of parts whatever the
+# Periods are dealt to this many slots in turn, which bounds the number of parts whatever the
 # labels are and keeps the running season apart from the recent ones.
 _TIME_SLOTS = 16
 
 
 @dataclass(frozen=True)
 class Store:
-    """The store at ``path``. Its rows have ``league_id`` and ``season``; one job writes at a time."""
+    """The store at ``path``, to which one job writes at a time.
+
+    Rows are placed by ``league_id`` and by a period column, which is named when the store is created:
+    a season label, a start year or a day.
+    """
 
     spark: SparkSession
     path: str
@@ -39,27 +43,27 @@ class Store:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows, which later updates leave readable.
 
-        With ``near``, only the parts that hold its leagues' seasons are scanned.
+        With ``near``, only the parts that hold its leagues and periods are scanned.
         """
         manifest = self._manifest()
         return self._scan(manifest, manifest["parts"] if near is None else _parts_of(near, manifest))
 
-    def write(self, rows: DataFrame, league_buckets: int | None = None) -> None:
+    def write(self, rows: DataFrame, period: str = "season", league_buckets: int | None = None) -> None:
         """Make ``rows`` the whole content. By default there is about one part per core of the cluster."""
         previous = manifests.latest(self.spark, self.path) and self._manifest()
-        layout = self._new_layout(rows.schema, league_buckets)
+        layout = self._new_layout(rows.schema, period, league_buckets)
         manifests.commit(self.spark, self.path, layout | {"parts": self._write_parts(rows, layout)}, previous)
 
-    def start_with(self, rows: DataFrame) -> "Store":
+    def start_with(self, rows: DataFrame, period: str = "season") -> "Store":
         """Write ``rows`` unless the store already exists."""
         if not self.exists():
-            self.write(rows)
+            self.write(rows, period)
         return self
 
-    def start_empty(self, schema: StructType) -> "Store":
+    def start_empty(self, schema: StructType, period: str = "season") -> "Store":
         """Create the store without rows unless it already exists."""
         if not self.exists():
-            manifests.commit(self.spark, self.path, self._new_layout(schema), after=None)
+            manifests.commit(self.spark, self.path, self._new_layout(schema, period), after=None)
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -71,7 +75,7 @@ class Store:
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match a row of ``scope`` for ``rows``, which all lie in that scope.
 
-        ``scope`` holds key columns, among them ``league_id`` and either ``season`` or ``season_start``.
+        ``scope`` holds key columns, among them ``league_id`` and the period column.
         """
         manifest = self._manifest()
         touched = _parts_of(scope, manifest)
@@ -95,9 +99,14 @@ class Store:
             self._commit(manifest, schema=StructType(stored.fields + missing).jsonValue())
         return [field.name for field in missing]
 
-    def _new_layout(self, schema: StructType, league_buckets: int | None = None) -> dict:
-        buckets = league_buckets or max(1, self.spark.sparkContext.defaultParallelism // _TIME_SLOTS)
-        return {"kind": _KIND, "schema": schema.toNullable().jsonValue(), "league_buckets": buckets, "parts": {}}
+    def _new_layout(self, schema: StructType, period: str, league_buckets: int | None = None) -> dict:
+        return {
+            "kind": _KIND,
+            "schema": schema.toNullable().jsonValue(),
+            "period": period,
+            "league_buckets": league_buckets or max(1, self.spark.sparkContext.defaultParallelism // _TIME_SLOTS),
+            "parts": {},
+        }
 
     def _manifest(self) -> dict:
         manifest = manifests.latest(self.spark, self.path)
@@ -123,16 +132,14 @@ class Store:
         return {name: [folder] for name in names if name.startswith("part=")}
 
 
-def _period(rows: DataFrame) -> Column:
-    """The number of a row's season or, in a table without seasons, of its day."""
-    if "season" in rows.columns:
-        return season_start(F.col("season"))
-    return F.col("season_start") if "season_start" in rows.columns else F.unix_date("feed_day")
-
-
 def _part_number(rows: DataFrame, manifest: dict) -> Column:
+    period, kind = F.col(manifest["period"]), rows.schema[manifest["period"]].dataType
+    if isinstance(kind, StringType):
+        period = season_start(period)
+    elif isinstance(kind, DateType):
+        period = F.unix_date(period)
     bucket = F.pmod(F.xxhash64(F.col("league_id").cast("bigint")), manifest["league_buckets"])
-    return bucket * _TIME_SLOTS + F.pmod(F.coalesce(_period(rows), F.lit(0)), _TIME_SLOTS)
+    return bucket * _TIME_SLOTS + F.pmod(F.coalesce(period, F.lit(0)), _TIME_SLOTS)
 
 
 def _parts_of(rows: DataFrame, manifest: dict) -> set[str]:

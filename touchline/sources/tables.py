@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.plans.staging import materialize
-from touchline.sources import schemas
+from touchline.sources import filesystem, schemas
 from touchline.sources.store import Store
 
 # RFC 4180 quoting with no trimming, so that spaces, quotes and line breaks survive a round trip.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -19,11 +20,23 @@ _CSV_DIALECT = {
 # A CSV file with line breaks inside its fields is read by one task, so exports keep files small.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+_footer_schemas: dict[tuple[str, int], StructType] = {}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table or store at ``path``, checked against its declared schema."""
     store = Store(spark, path)
-    return schemas.conform(store.read() if store.exists() else spark.read.parquet(path), schema)
+    return schemas.conform(store.read() if store.exists() else _read_parquet(spark, path), schema)
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read with the schema in the files. Finding it takes a job, so it is remembered until they change."""
+    modified = filesystem.modified_at(spark, path)
+    if modified and (path, modified) in _footer_schemas:
+        return spark.read.schema(_footer_schemas[path, modified]).parquet(path)
+    rows = spark.read.parquet(path)
+    _footer_schemas[path, modified] = rows.schema
+    return rows
 
 
 def table_path(data_dir: str, name: str) -> str:

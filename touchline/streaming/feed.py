@@ -1,6 +1,7 @@
 """Tables that follow the scraper's feed. Each function starts a query and returns it with its store."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,5 +100,5 @@ def settle_predictions(updates: DataFrame, stored: DataFrame, output_dir: str, e
 def daily_counts(updates: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
     """Keep in ``daily_counts`` how many updates each league had each day, and what was wrong with them."""
     counts = feed.daily_feed_counts(updates.dropDuplicates(["update_id"]))
-    store = Store(updates.sparkSession, f"{output_dir}/daily_counts").start_empty(counts.schema)
-    return LiveTable(start(counts, lambda changed: store.upsert(changed, ["league_id", "feed_day"]), output_dir, every), store)
+    store = Store(updates.sparkSession, f"{output_dir}/daily_counts").start_empty(counts.schema, period="feed_day")
+    return LiveTable(start(counts, partial(store.upsert, keys=["league_id", "feed_day"]), output_dir, every), store)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from touchline.plans.staging import materialize
+from touchline.plans.staging import materialize, staging_scope
 from touchline.sources import filesystem
 from touchline.sources.store import Store
 
@@ -50,7 +50,8 @@ def start(
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         # Written down, the batch passes through the state store only once. It moves to the caller's
         # session because a stateful query's own has adaptive execution switched off.
-        handle(materialize(batch, spark))
+        with staging_scope(spark):
+            handle(materialize(batch, spark))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
