@@ -67,7 +67,7 @@ def test_a_long_chain_is_one_component_and_groups_stay_apart(spark):
 
 def test_a_staging_scope_removes_only_its_own_tables(spark):
     kept = materialize(spark.range(3))
-    with staging_scope(spark):
+    with staging_scope():
         (made,) = run_together(spark, [lambda: materialize(kept).inputFiles()])
     assert made and not any(os.path.exists(urlparse(file).path) for file in made)
     assert kept.count() == 3

@@ -31,7 +31,7 @@ def unkeyed(rows: DataFrame) -> DataFrame:
 def with_results(rows: DataFrame) -> DataFrame:
     """Add ``home_goals``, ``away_goals`` and the class ``result``, which is null unless the match was played.
 
-    A source without a ``score`` column may bring the two goal columns itself.
+    A source without a ``score`` column may bring the two goal columns itself, and its own ``result`` is kept.
     """
     if "score" in rows.columns:
         return _with_goals(rows, *scores.goals(F.col("score")))
@@ -40,6 +40,8 @@ def with_results(rows: DataFrame) -> DataFrame:
 
 def _with_goals(rows: DataFrame, home: Column, away: Column) -> DataFrame:
     counted = rows.withColumns({"home_goals": home, "away_goals": away})
+    if "result" in rows.columns:
+        return counted
     return counted.withColumn("result", scores.result_class(F.col("home_goals"), F.col("away_goals")))
 
 

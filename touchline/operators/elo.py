@@ -7,10 +7,13 @@ football year at a time, during which its divisions never meet and so run side b
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.dates import match_day
 from touchline.keys import TEAM_KEY
@@ -18,6 +21,7 @@ from touchline.operators.cleaning import played
 from touchline.plans.components import connected_teams
 from touchline.plans.staging import materialize
 from touchline.plans.windows import hot_groups
+from touchline.sources.schemas import empty_table
 
 START_RATING = 1500.0
 K_FACTOR = 20
@@ -25,6 +29,7 @@ K_FACTOR = 20
 _SCALE = 400
 
 _FOOTBALL_YEAR = ["league_id", "year"]
+_RATINGS = "league_id bigint, team string, games bigint, rating double"
 
 
 def elo_ratings(matches: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
@@ -55,25 +60,22 @@ def _replay_whole(results: DataFrame, k_factor: float) -> DataFrame:
 
 
 def _replay_by_year(results: DataFrame, k_factor: float) -> DataFrame:
-    """Replay July to June, each connected set of teams in its own task. Dates span a hundred years at most."""
+    """Replay July to June, each connected set of teams on its own. Dates span a hundred years at most."""
     results = materialize(results.withColumn("year", F.year(F.add_months("day", -6))))
-    components = connected_teams(results, _FOOTBALL_YEAR).withColumnRenamed("team", "home_team")
-    placed = results.join(materialize(components), [*_FOOTBALL_YEAR, "home_team"])
+    components = materialize(connected_teams(results, _FOOTBALL_YEAR)).withColumnRenamed("team", "home_team")
+    placed = results.join(components, [*_FOOTBALL_YEAR, "home_team"])
     # Ordered by year on disk, so that each step reads only its own.
     placed = materialize(placed.repartitionByRange("year", "match_id").sortWithinPartitions("year"))
 
-    first_year, *later_years = sorted(year for (year,) in placed.select("year").distinct().collect())
-    start = {"home_start": F.lit(START_RATING), "away_start": F.lit(START_RATING)}
-    ratings = materialize(_replay(placed.where(F.col("year") == first_year).withColumns(start), k_factor))
-    for year in later_years:
+    ratings = empty_table(results.sparkSession, StructType.fromDDL(_RATINGS))
+    for (year,) in sorted(placed.select("year").distinct().collect()):
         rows = placed.where(F.col("year") == year)
         for side in ("home", "away"):
-            carried = ratings.select("league_id", F.col("team").alias(f"{side}_team"), F.col("rating").alias(f"{side}_start"))
-            rows = rows.join(carried, ["league_id", f"{side}_team"], "left")
-        replayed = _replay(rows.fillna(START_RATING, list(start)), k_factor).withColumn("is_new", F.lit(True))
+            carried = ratings.drop("games").withColumnsRenamed({"team": f"{side}_team", "rating": f"{side}_start"})
+            rows = rows.join(carried, ["league_id", f"{side}_team"], "left").fillna(START_RATING, f"{side}_start")
         ratings = materialize(
             ratings.withColumn("is_new", F.lit(False))
-            .unionByName(replayed)
+            .unionByName(_replay(rows, k_factor).withColumn("is_new", F.lit(True)))
             .groupBy(*TEAM_KEY)
             .agg(F.sum("games").alias("games"), F.max_by("rating", "is_new").alias("rating"))
         )
@@ -83,24 +85,21 @@ def _replay_by_year(results: DataFrame, k_factor: float) -> DataFrame:
 def _replay(results: DataFrame, k_factor: float) -> DataFrame:
     """Replay each league's ``component``. A team enters with the start rating on its first row."""
 
-    def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rating, games = {}, Counter()
-        for batch in batches:
-            for league, home_team, away_team, home_start, away_start, score in zip(*batch.to_pydict().values()):
-                home, away = (league, home_team), (league, away_team)
+    def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
+        for (league, _), sequence in groupby(rows, itemgetter(0, 1)):
+            rating, games = {}, Counter()
+            for _, _, home, away, home_start, away_start, score in sequence:
                 home_rating, away_rating = rating.get(home, home_start), rating.get(away, away_start)
                 change = k_factor * (score - 1 / (1 + 10 ** ((away_rating - home_rating) / _SCALE)))
                 rating[home], rating[away] = home_rating + change, away_rating - change
                 games[home] += 1
                 games[away] += 1
-        if rating:
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(TEAM_KEY, team), games=games[team], rating=value) for team, value in rating.items()]
-            )
+            yield pd.DataFrame([(league, team, games[team], value) for team, value in rating.items()])
 
     return (
         results.repartition("league_id", "component")
-        .sortWithinPartitions("day", "match_id")
-        .select("league_id", "home_team", "away_team", "home_start", "away_start", "home_score")
-        .mapInArrow(replay_partition, "league_id bigint, team string, games bigint, rating double")
+        .sortWithinPartitions("league_id", "component", "day", "match_id")
+        .select("league_id", "component", "home_team", "away_team", "home_start", "away_start", "home_score")
+        .mapInPandas(replay_partition, _RATINGS)
     )

@@ -35,23 +35,25 @@ def projected_standings(matches: DataFrame, stored: DataFrame, season: str = RUN
     ``n_open`` counts a team's unplayed fixtures that have no usable prediction.
     """
     in_season = F.col("season") == season
-    fixtures = with_results(keyed(matches.where(in_season)))
-    fixtures = fixtures.join(standing_predictions(stored.where(in_season)), FIXTURE_KEY, "left")
+    # Copies of a fixture become one row and a count, so that no key is hot in the join.
+    distinct = keyed(matches.where(in_season)).groupBy(*FIXTURE_KEY, "score").agg(F.count("*").alias("copies"))
+    fixtures = with_results(distinct).join(standing_predictions(stored.where(in_season)), FIXTURE_KEY, "left")
 
     home_win, away_win, draw = SYMBOLS
     pred, is_played = F.col("pred"), F.col("played")
     own_win = for_side(F.lit(home_win), F.lit(away_win))
     promised = F.when(pred == own_win, WIN_POINTS).when(pred == draw, TIE_POINTS).when(pred.isin(*SYMBOLS), 0)
+    per_copy = {
+        "pts": F.col("points"),
+        "gd": F.col("margin"),
+        "gf": F.when(is_played, F.col("gf")),
+        "predicted_pts": F.when(~is_played, promised),
+        "n_open": F.when(~is_played & promised.isNull(), 1),
+    }
     totals = (
         appearances(fixtures)
         .groupBy("league_id", "division", "team")
-        .agg(
-            F.sum("points").alias("pts"),
-            F.sum("margin").alias("gd"),
-            F.sum(F.when(is_played, F.col("gf"))).alias("gf"),
-            F.sum(F.when(~is_played, promised)).alias("predicted_pts"),
-            F.count_if(~is_played & promised.isNull()).alias("n_open"),
-        )
+        .agg(*(F.sum(value * F.col("copies")).alias(name) for name, value in per_copy.items()))
         .fillna(0)
         .withColumn("projected_pts", F.col("pts") + F.col("predicted_pts"))
     )

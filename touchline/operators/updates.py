@@ -39,8 +39,7 @@ def apply_versions(matches: DataFrame, versions: DataFrame) -> DataFrame:
 
 def merge_versions(matches: DataFrame, versions: DataFrame) -> DataFrame:
     """:func:`apply_versions`, plus one ``inserted`` row without a ``match_id`` for each new fixture."""
-    # Narrowing the match table to the feed's keys first keeps the anti-join at the size of the feed.
-    known = matches.join(versions, FIXTURE_KEY, "left_semi").select(*FIXTURE_KEY).distinct()
+    known = matches.select(*FIXTURE_KEY).distinct()
     inserted = versions.join(known, FIXTURE_KEY, "left_anti").select(
         *FIXTURE_KEY, *newest_values(), F.lit("inserted").alias("merge_action")
     )

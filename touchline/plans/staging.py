@@ -3,14 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources import filesystem
 
-_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
+_scope: ContextVar[ExitStack] = ContextVar("staging_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,25 +42,21 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     spark = session or rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
-    scope = _scoped_paths.get(None)
+    system, location = filesystem.locate(spark, path)
+    scope = _scope.get(None)
     if scope is None:
-        filesystem.remove_at_exit(spark, path)
+        system.deleteOnExit(location)
     else:
-        scope.append(path)
+        scope.callback(system.delete, location, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
+def staging_scope() -> Iterator[None]:
     """Remove the tables that :func:`materialize` makes inside the block as soon as the block ends."""
-    made: list[str] = []
-    token = _scoped_paths.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scoped_paths.reset(token)
-        for path in made:
-            filesystem.remove(spark, path)
 
 
 def in_memory(summary: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ Measures = Mapping[str, Column]
 
 # A group at the limit shows up this often in the probe, which sizes it to about a tenth.
 _PROBE_HITS = 100
-_STORED_BYTES_PER_ROW = 16
+# A table that takes less space than one group of such rows is not worth probing.
+_STORED_BYTES_PER_ROW = 32
 
 
 def _over(rows: DataFrame, measures: Measures, window: WindowSpec) -> DataFrame:
@@ -127,11 +128,10 @@ def hot_groups(rows: DataFrame, keys: Keys) -> DataFrame | None:
     Sizes are estimated. They decide which route a group takes, never its result.
     """
     limit = max_group_rows(rows.sparkSession)
-    key_columns = rows.select(*keys)
-    if key_columns._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit * _STORED_BYTES_PER_ROW:
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit * _STORED_BYTES_PER_ROW:
         return None
     fraction = min(1.0, _PROBE_HITS / limit)
-    hits = key_columns.sample(fraction, seed=0).groupBy(*keys).count()
+    hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     hot = materialize(hits.where(F.col("count") > limit * fraction).select(*keys))
     return None if hot.isEmpty() else hot
 

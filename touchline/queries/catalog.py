@@ -9,12 +9,12 @@ from touchline.queries import forecasts, league, matches, models, preparation, s
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in this package."""
+    """Every public function of this package that returns a DataFrame."""
     return {
         name: function
         for module in (matches, league, preparation, models, forecasts, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
+        and inspect.signature(function).return_annotation is DataFrame
     }

@@ -1,5 +1,7 @@
 """Make, store and evaluate predictions."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.defaults import RUNNING_SEASON, TOP_DIVISION
@@ -7,16 +9,19 @@ from touchline.jobs import forecasting, metrics, prediction_store, training
 from touchline.operators import evaluation, predictions, selection, sketches
 from touchline.operators.cleaning import with_results
 from touchline.plans.staging import new_folder, shared_folder
+from touchline.sources import filesystem
 from touchline.sources.store import Store
-from touchline.sources.tables import fingerprint, load, load_matches
+from touchline.sources.tables import load, load_matches, table_path
 
 _MODEL = ["model_id"]
 
 
-def default_model(matches: DataFrame) -> str:
-    """The path of this application's saved model for these matches, which is trained if there is none."""
-    path = f"{shared_folder(matches.sparkSession)}/model-of-{fingerprint(matches)}"
-    training.ensure_model(matches, path)
+def default_model(spark: SparkSession, data_dir: str) -> str:
+    """The path of this application's saved model for a data folder, which is trained if there is none."""
+    source = table_path(data_dir, "league_matches")
+    version = uuid.uuid5(uuid.NAMESPACE_URL, f"{source}@{filesystem.modified_at(spark, source)}")
+    path = f"{shared_folder(spark)}/model-{version}"
+    training.ensure_model(load_matches(spark, data_dir), path)
     return path
 
 
@@ -33,16 +38,16 @@ def predict_matchday(
     spark: SparkSession, data_dir: str, season: str = RUNNING_SEASON, division: int = TOP_DIVISION, matchday: int = 3
 ) -> DataFrame:
     """Score one matchday with the saved model, export it and upsert it into a copy of the store."""
-    matches, store, folder = load_matches(spark, data_dir), _store_copy(spark, data_dir), new_folder(spark, "forecast")
-    return forecasting.predict_matchday(matches, season, division, matchday, default_model(matches), store, folder)
+    places = default_model(spark, data_dir), _store_copy(spark, data_dir), new_folder(spark, "forecast")
+    return forecasting.predict_matchday(load_matches(spark, data_dir), season, division, matchday, *places)
 
 
 def predict_season(
     spark: SparkSession, data_dir: str, season: str = RUNNING_SEASON, division: int = TOP_DIVISION
 ) -> DataFrame:
     """Score a whole season with the saved model, export it and upsert it into a copy of the store."""
-    matches, store, folder = load_matches(spark, data_dir), _store_copy(spark, data_dir), new_folder(spark, "forecast")
-    return forecasting.predict_season(matches, season, division, default_model(matches), store, folder)
+    places = default_model(spark, data_dir), _store_copy(spark, data_dir), new_folder(spark, "forecast")
+    return forecasting.predict_season(load_matches(spark, data_dir), season, division, *places)
 
 
 def predict_unplayed(spark: SparkSession, data_dir: str) -> DataFrame:

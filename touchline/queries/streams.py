@@ -44,6 +44,6 @@ def stream_settle_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_serve_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's answer to every prediction request."""
-    matches, folder = load_matches(spark, data_dir), new_folder(spark, "stream")
-    requests, store = _stream(spark, data_dir, "prediction_requests"), Store(spark, f"{folder}/predictions")
-    return serving.serve_predictions(requests, matches, default_model(matches), store, folder).when_done().drop("season")
+    requests, folder = _stream(spark, data_dir, "prediction_requests"), new_folder(spark, "stream")
+    places = default_model(spark, data_dir), Store(spark, f"{folder}/predictions"), folder
+    return serving.serve_predictions(requests, load_matches(spark, data_dir), *places).when_done().drop("season")

@@ -4,11 +4,13 @@ Spark's CSV reader repairs stray and unclosed quotes without saying so. A cut li
 match, so lines are held to the strict grammar instead.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from touchline.operators.cleaning import has_full_key
+from touchline.keys import FIXTURE_KEY
 from touchline.sources.schemas import SINGLE_LEAGUE, SINGLE_LEAGUE_RENAMES
 
 _HEADER = ",".join(SINGLE_LEAGUE.names)
@@ -16,7 +18,16 @@ _HEADER = ",".join(SINGLE_LEAGUE.names)
 # The quantifiers are possessive so that a line of any length is matched in one pass.
 _TEXT_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _NUMBER_FIELD = '(?:"[0-9]{0,9}"|[0-9]{0,9})'
-_RECORD = ",".join(_NUMBER_FIELD if field.dataType == IntegerType() else _TEXT_FIELD for field in SINGLE_LEAGUE)
+_NOT_EMPTY = '(?!,|"",)'
+
+
+def _record(filled: Collection[str] = ()) -> str:
+    """The pattern of a whole line in which the ``filled`` fields are not empty."""
+    fields = (
+        (_NOT_EMPTY if field.name in filled else "") + (_NUMBER_FIELD if field.dataType == IntegerType() else _TEXT_FIELD)
+        for field in SINGLE_LEAGUE
+    )
+    return rf"\A{','.join(fields)}\z"
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -24,19 +35,19 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
     Blank lines and headers are left out. A malformed line has only null values.
     """
-    text, fields = F.col("line_text"), F.col("_fields")
-    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"))
-    values = {
-        SINGLE_LEAGUE_RENAMES.get(field.name, field.name): _unquoted(F.get(fields, place)).cast(field.dataType)
+    text = F.col("line_text")
+    status = F.when(text.rlike(_record(FIXTURE_KEY)), "ok").when(text.rlike(_record()), "missing_key")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"))
+    values = (
+        _unquoted(F.get("fields", place)).cast(field.dataType).alias(field.name)
         for place, field in enumerate(SINGLE_LEAGUE)
-    }
-    status = F.when(fields.isNull(), "malformed").when(has_full_key(), "ok").otherwise("missing_key")
+    )
     return (
         lines.where(~text.isin("", _HEADER))
-        .withColumn("_fields", F.when(text.rlike(rf"\A{_RECORD}\z"), raw_fields))
-        .withColumns(values)
-        .withColumn("status", status)
-        .drop("_fields")
+        .withColumn("status", status.otherwise("malformed"))
+        .withColumn("fields", F.when(F.col("status") != "malformed", fields))
+        .select(*lines.columns, *values, "status")
+        .withColumnsRenamed(SINGLE_LEAGUE_RENAMES)
     )
 
 

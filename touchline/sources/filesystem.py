@@ -2,29 +2,31 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
     """When ``path`` last changed, or 0 if that is not known, as for a pattern or a folder in an object store."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else 0
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is not a folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.isDirectory(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
@@ -32,7 +34,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -42,8 +44,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -51,15 +53,3 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this application wrote."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this application wrote removed when the application ends."""
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)

@@ -54,11 +54,6 @@ def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "league_matches")
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A text that changes when any row does, whatever the order of the rows."""
-    return str(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()[0])
-
-
 def publish(rows: DataFrame, output_dir: str, name: str, replacing: str | None = None) -> DataFrame:
     """Write the Parquet table ``name``, in place of an earlier run's, and return it as read back.
 
@@ -74,9 +69,11 @@ def publish(rows: DataFrame, output_dir: str, name: str, replacing: str | None =
 def export_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write the CSV export ``name``, in place of an earlier run's, and return it as read back.
 
-    Every value survives except empty text, which CSV cannot tell from null.
+    Every value survives except empty text, which CSV cannot tell from null. Lists become comma-separated text.
     """
     path = f"{output_dir}/{name}"
+    lists = [column for column, kind in rows.dtypes if kind.startswith("array")]
+    rows = rows.withColumns({column: F.array_join(F.col(column).cast("array<string>"), ",") for column in lists})
     rows.write.mode("overwrite").options(**_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
 

@@ -50,7 +50,7 @@ def start(
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         # Written down, the batch passes through the state store only once. It moves to the caller's
         # session because a stateful query's own has adaptive execution switched off.
-        with staging_scope(spark):
+        with staging_scope():
             handle(materialize(batch, spark))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
