@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline.keys import FIXTURE_KEY
 from touchline.sources.schemas import TABLES
 from touchline.sources.tables import table_path
 
@@ -17,9 +18,11 @@ TEAMS = ["Alton", "Altham", "Real SD Alton", "FC Real Bree", "Cole_B", "Real Mad
 ODD_TEAMS = [None, "", "alton", "Alton ", "Straße", "Zoë", "Zoë", "Ａx", "\U0001f600 FC", 'Say, "hi"\\', "x" * 300]
 SEASONS = ["1935-1936", "2013-2014", "2014-2015", "2018-2019", "2019-2020", "2020-2021", "2021-2022"]
 ODD_SEASONS = [None, "", "n/a", "2019/20", "2019", " 2020 -21", "Season 2019-2020", "999999999", "1234567890", "2019\n"]
-ODD_SCORES = [None, "", " 02 : 1 ", "x:1", "3", "2:", "1:2:3", "ppd.", "1000:0", "999:0", "1:0\n", "١:٢", "-1:0", "a\r\nb"]
+ODD_SCORES = [None, "", " 02 : 1 ", "x:1", "3", "2:", "1:2:3", "ppd.", "1000:0", "999:0", "1:0\n", "١:٢", "-1:0"]
+ODD_SCORES += ['void, "see report"\r\n' + "appeal " * 400]
 ODD_DATES = [None, "", "TBC", "2/30/29", "2/29/00", "1/1/25", "1/2/25", "5/29/22", "9/12/2020", "0/1/20", "9/5/20\n"]
-TIMES = [None, "4:30 PM", "16:30", "12:00 AM", "12:00 PM", "08:05 AM", "0:00", "25:00", "13:30 PM", "4:30 pm", "0:30 AM"]
+TIMES = ["4:30 PM", "16:30", "12:00 AM", "12:00 PM", "08:05 AM", "0:00"]
+ODD_TIMES = [None, "25:00", "13:30 PM", "4:30 pm", "0:30 AM"]
 ODD_NUMBERS = [None, 0, -1, 2**31 - 1]
 
 CSV_LINES = [
@@ -53,7 +56,7 @@ class _Maker(random.Random):
         day = f"{self.randint(1, 12)}/{self.randint(1, 3):0{self.randint(1, 2)}}/{self.choice([20, 21])}"
         return {
             "match_date": self.mostly(day, ODD_DATES),
-            "match_time": self.choice(TIMES),
+            "match_time": self.choice(TIMES + ODD_TIMES),
             "score": self.mostly(f"{self.randint(0, 3)}:{self.randint(0, 2)}", ODD_SCORES, 0.2),
         }
 
@@ -77,7 +80,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Rows for every table. One fixture, repeated with varying scores, makes up a third of the matches."""
     make = _Maker(seed)
     fixtures = [make.fixture() for _ in range(600)]
-    hot = {"league_id": 1, "season": "2019-2020", "division": 1, "matchday": 3, "home_team": "Alton", "away_team": "Cole_B"}
+    hot = dict(zip(FIXTURE_KEY, [1, "2019-2020", 1, 3, "Alton", "Cole_B"]))
     only_unkeyed = {**make.fixture(), "league_id": 99, "season": None}
     matches = [*fixtures, *({**hot, **make.version()} for _ in range(300)), only_unkeyed]
 

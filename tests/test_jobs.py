@@ -84,7 +84,7 @@ def test_refreshed_features_equal_a_full_rebuild(spark, given, expected, folder)
 
 def test_a_corrected_score_rebuilds_six_seasons_and_can_be_taken_back(spark, folder):
     matches = match_table(spark, (fixture(season=f"{year}-{year + 1}") for year in (2009, 2010, 2015, 2016)))
-    versions = [fixture(score=score, season="2010-2011", update_id=number) for number, score in enumerate(["0:1", "1:0"])]
+    versions = [fixture(score=score, season="2010-2011", update_id=n) for n, score in enumerate(["0:1", "1:0"])]
     original, corrected, restored = (
         refresh.refresh_features(matches, table(spark, UPDATES, versions[:n]), Store(spark, folder)) for n in range(3)
     )
@@ -104,9 +104,11 @@ def test_upserting_a_batch_twice_equals_upserting_it_once(spark, given, expected
 
 
 def test_an_upsert_upgrades_an_old_store(spark, given, folder):
-    store = Store(spark, f"{folder}/store").start_with(given("legacy_predictions").withColumn("league_id", F.lit(50).cast("long")))
+    old_rows = given("legacy_predictions").withColumn("season", F.lit("1999-2000"))
+    store = Store(spark, f"{folder}/store").start_with(old_rows)
     stored = prediction_store.upsert_batch(given("scored_fixtures"), store, folder)
-    assert values(stored.selectExpr("league_id = 50 old", "confidence IS NULL unknown").distinct()) == [(False, False), (True, True)]
+    assert_same_rows(stored.where("confidence IS NULL").drop("confidence"), old_rows)
+    assert stored.count() > old_rows.count()
 
 
 def test_publishing_metrics_again_replaces_only_those_models(spark, given, expected, folder):
@@ -118,4 +120,5 @@ def test_publishing_metrics_again_replaces_only_those_models(spark, given, expec
     first_model = [row["n"] for row in expected("confusion_matrix").to_pylist() if row["model_id"] == 1]
     totals = matrices.groupBy("model_id", "training_seasons").agg(F.count("*").alias("cells"), F.sum("n").alias("n"))
     assert values(totals)[:2] == [(1, "2010:2020", 9, sum(first_model)), (2, " 2019:2019 ", 9, 0)]
-    assert spark.read.parquet(f"{folder}/classification_report").dropna(subset="training_seasons").count() == 5 * specs.count()
+    report_lines = spark.read.parquet(f"{folder}/classification_report").dropna(subset="training_seasons")
+    assert report_lines.count() == 5 * specs.count()

@@ -36,7 +36,7 @@ def planted(spark, first: int, last: int):
         "1 home_ranking",
         "2 away_ranking",
     )
-    return rows.selectExpr("*", "CASE WHEN abs(home_pts - away_pts) < 5 THEN 2 ELSE int(home_pts < away_pts) END result")
+    return rows.selectExpr("*", "if(abs(home_pts - away_pts) < 5, 2, int(home_pts < away_pts)) result")
 
 
 def hit_rate(scored) -> float:

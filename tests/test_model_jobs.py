@@ -31,7 +31,7 @@ def root(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, data_dir, root):
+def result_of(spark, data_dir, awkward_dir, root):
     matches = load_matches(spark, data_dir)
     jobs = {
         "train": partial(training.train, matches, f"{root}/model", f"{root}/train"),
@@ -40,6 +40,8 @@ def result_of(spark, data_dir, root):
         "backtest": partial(training.walk_forward, matches, f"{root}/backtest"),
         "comparison": partial(models.compare_classifiers, spark, data_dir),
         "history": partial(models.score_with_saved_model, spark, data_dir),
+        "odd history": partial(models.score_with_saved_model, spark, awkward_dir),
+        "odd leagues": partial(models.per_league_models, spark, awkward_dir),
     }
     results = in_background({name: lambda job=job: job().toArrow().to_pandas() for name, job in jobs.items()})
     return lambda name: results[name].result()
@@ -69,7 +71,8 @@ def test_training_holds_out_a_fifth_and_publishes_its_metrics(spark, result_of,
     assert (accuracy.training_seasons, accuracy.season_list[:20]) == ("2010:2020", "2010-2011, 2011-2012")
     matrix = values(spark.read.parquet(f"{root}/train/confusion_matrix"), "true_class", "predicted_class", "n")
     assert [n for *_, n in matrix] == tested.groupby(["result", "prediction"]).size().tolist()
-    assert {"matches_csv", "features_csv", "classification_report"} <= {path.name for path in (root / "train").iterdir()}
+    for name in ("matches_csv", "features_csv", "classification_report"):
+        assert (root / "train" / name).is_dir()
 
 
 def test_the_saved_model_is_the_best_of_six_candidates(spark, result_of, root):
@@ -115,7 +118,8 @@ def test_every_pending_fixture_is_predicted_and_the_model_is_reported(result_of,
     importances = pd.read_parquet(root / "unplayed" / "feature_importances").sort_values("ranking")
     assert sorted(importances.feature) == sorted(MODEL_INPUTS) and importances.importance.is_monotonic_decreasing
     for name in ("matches", "features"):
-        assert all(len(pd.read_parquet(root / "unplayed" / f"{name}_{check}")) for check in ("nulls", "duplicates", "dates"))
+        for check in ("nulls", "duplicates", "dates"):
+            assert len(pd.read_parquet(root / "unplayed" / f"{name}_{check}")) > 0
 
 
 def test_every_league_gets_its_own_split_model_and_accuracy(result_of, data_dir, root):
@@ -155,3 +159,11 @@ def test_all_of_history_is_scored(result_of, data_dir):
     assert sorted(rows.match_id) == ids("keyed_matches", data_dir)
     assert rows[PROBABILITIES].sum(axis=1).to_numpy() == pytest.approx(1)
     assert_useful(rows.dropna(subset="result"))
+
+
+def test_odd_rows_are_trained_on_and_scored_like_any_other(result_of, awkward_dir):
+    history, leagues = result_of("odd history"), result_of("odd leagues")
+    assert sorted(history.match_id) == ids("keyed_matches", awkward_dir)
+    assert history.confidence.between(1 / 3, 1).all()
+    assert sorted(leagues.match_id) == ids("training_matches", awkward_dir)
+    assert leagues.confidence.notna().equals(leagues.subset == "test")

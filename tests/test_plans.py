@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, table, values
+from tests.support import assert_same_rows, fixture, match_table, values
 from touchline.operators import features, results, standings
 from touchline.plans.components import connected_teams
 from touchline.plans.concurrency import run_together
@@ -48,8 +48,9 @@ def test_split_windows_equal_plain_ones(cramped, call, n_rows):
 
 def test_split_windows_spread_a_hot_group_over_tasks(cramped):
     measured = WINDOW_CALLS["trailing"](SplitWindows(), skewed_rows(cramped, 2000))
-    per_task = measured.withColumn("task", F.spark_partition_id()).where("key IS NULL").groupBy("task").count()
-    assert per_task.count() > 2
+    # Each task that measured rows wrote them to a file of its own.
+    per_task = measured.where("key IS NULL").withColumn("file", F.input_file_name()).groupBy("file").count()
+    assert max(values(per_task, "count")) < (1600 / 2,)
 
 
 def test_only_oversized_groups_are_hot(spark, cramped):
@@ -59,10 +60,10 @@ def test_only_oversized_groups_are_hot(spark, cramped):
 
 
 def test_a_long_chain_is_one_component_and_groups_stay_apart(spark):
-    chain = [{"part": 1, "home_team": f"{number:03}", "away_team": f"{number + 1:03}"} for number in range(200)]
-    others = [{"part": 1, "home_team": "solo", "away_team": "solo"}, {"part": 2, "home_team": "000", "away_team": "solo"}]
-    teams = connected_teams(table(spark, "part int, home_team string, away_team string", chain + others), ["part"])
-    assert values(teams.groupBy("part", "component").count(), "part", "count") == [(1, 1), (1, 201), (2, 2)]
+    chain = [fixture(f"{number:03}", f"{number + 1:03}") for number in range(200)]
+    others = [fixture("solo", "solo"), fixture("000", "solo", division=2)]
+    teams = connected_teams(match_table(spark, chain + others), ["division"])
+    assert values(teams.groupBy("division", "component").count(), "division", "count") == [(1, 1), (1, 201), (2, 2)]
 
 
 def test_a_staging_scope_removes_only_its_own_tables(spark):

@@ -1,6 +1,8 @@
 """Ratings equal a plain replay and a dense solution, whether a league fits one task or not."""
 
 from collections import Counter, defaultdict
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,11 +24,11 @@ def meetings(awkward_dir) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def rated(spark, cramped, awkward_dir):
-    def rate(operator, session):
-        return lambda: {(row.league_id, row.team): row for row in operator(load_matches(session, awkward_dir)).collect()}
+    def rate(operator, route: str) -> dict:
+        matches = load_matches(cramped if route == "oversized" else spark, awkward_dir)
+        return {(row.league_id, row.team): row for row in operator(matches).collect()}
 
-    sessions = dict(zip(ROUTES, (spark, cramped)))
-    return in_background({(op, route): rate(op, sessions[route]) for op in (elo_ratings, team_strengths) for route in ROUTES})
+    return in_background({case: partial(rate, *case) for case in product([elo_ratings, team_strengths], ROUTES)})
 
 
 def sides(match: dict) -> tuple[tuple, tuple]:
@@ -68,4 +70,5 @@ def test_strengths_solve_the_linear_system(rated, meetings, route):
 def test_one_win_and_one_draw(spark):
     matches = match_table(spark, [fixture(), fixture(score="1:1", league_id=2), fixture("C", "C")])
     assert values(elo_ratings(matches), "rating") == [(1490,), (1500,), (1500,), (1510,)]
-    assert [rating for (rating,) in values(team_strengths(matches), "rating")] == pytest.approx([0.375, 0.5, 0.5, 0.625])
+    strengths = [rating for (rating,) in values(team_strengths(matches), "rating")]
+    assert strengths == pytest.approx([0.375, 0.5, 0.5, 0.625])

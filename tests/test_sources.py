@@ -85,6 +85,8 @@ def test_a_stop_before_the_commit_loses_nothing(spark, store, two_seasons, monke
         patched.setattr(manifests, "commit", stop)
         store.upsert(change, FIXTURE_KEY)
     assert_same_rows(store.read(), two_seasons)
+    (abandoned,) = store.superseded_folders()
+    assert not any(abandoned in file for file in store.read().inputFiles())
     store.upsert(change, FIXTURE_KEY)
     assert values(store.read(), "match_id") == [(3,), (4,), (9,)]
 

@@ -22,9 +22,10 @@ _TIME_24 = r"\A(?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 
 def match_day(raw: Column, latest: date = LATEST_MATCH_DAY) -> Column:
     """The day that ``raw`` names, in this century unless that falls after ``latest``."""
-    year, month_and_day = F.substring(raw, -2, 2), F.replace(F.substring_index(raw, "/", 2), F.lit("/"), F.lit("-"))
-    recent, past = (F.concat(F.lit(century), year, F.lit("-"), month_and_day).try_cast("date") for century in ("20", "19"))
-    last_year = f"{latest:%y}"
+    year, last_year = F.substring(raw, -2, 2), f"{latest:%y}"
+    month_and_day = F.replace(F.substring_index(raw, "/", 2), F.lit("/"), F.lit("-"))
+    without_century = F.concat(year, F.lit("-"), month_and_day)
+    recent, past = (F.concat(F.lit(century), without_century).try_cast("date") for century in ("20", "19"))
     is_past = (year > last_year) | ((year == last_year) & (recent > F.lit(latest)))
     return F.when(raw.rlike(_DATE), F.when(is_past, past).otherwise(recent))
 

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.seasons import season_start
 from touchline.keys import TABLE_KEY
 from touchline.operators import updates as feed
+from touchline.operators.cleaning import with_season_start
 from touchline.operators.features import features_of, match_features
 from touchline.operators.standings import TEAM_SEASON_KEY, league_tables
 from touchline.plans.concurrency import run_together
@@ -34,15 +34,20 @@ def refresh_standings(matches: DataFrame, updates: DataFrame, store: Store) -> D
     return after.select(*TEAM_SEASON_KEY, "gf", "gd", "pts", "ranking").join(before, TEAM_SEASON_KEY, "left")
 
 
+def fill_features(matches: DataFrame, store: Store) -> Store:
+    """Put the features of ``matches`` into ``store`` unless it already exists."""
+    return store if store.exists() else store.start_with(match_features(matches), period="season_start")
+
+
 def refresh_features(matches: DataFrame, updates: DataFrame, store: Store) -> DataFrame:
     """Rebuild the stored features of the league-seasons that the feed can affect, and return the store.
 
     An empty store is first filled from ``matches``. ``updates`` is the whole feed since ``matches`` was
     taken; what the store already reflects causes no work.
     """
-    fill = partial(store.start_with, match_features(matches), period="season_start")
+    fill = partial(fill_features, matches, store)
     _, versions = run_together(store.spark, [fill, partial(materialize, feed.newest_versions(updates))])
-    stored = store.read(near=versions.withColumn("season_start", season_start(F.col("season"))))
+    stored = store.read(near=with_season_start(versions))
     outdated = materialize(feed.outdated_league_years(stored, versions))
     store.replace(outdated, features_of(feed.apply_versions(matches, versions), outdated))
     return store.read()

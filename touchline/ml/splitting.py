@@ -57,6 +57,11 @@ def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("subset") == "test")
 
 
+def class_counts(split: DataFrame) -> DataFrame:
+    """How many rows of each outcome each ``subset`` has, to confirm that a split kept their shares."""
+    return split.groupBy("subset").agg(F.count("*").alias("n"), *outcome_counts(F.col("result")))
+
+
 def class_weights(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each result that occurs, its count ``n`` and the row ``weight`` that makes all results count equally."""
     counts = F.array(*outcome_counts(F.col("result")))

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.scores import CLASSES
@@ -48,63 +48,81 @@ class Trunks:
 
 
 def grow_trunks(
-    examples: DataFrame, crowded_models: DataFrame, by: Sequence[str], settings: ForestSettings, n_inputs: int, limit: int
+    examples: DataFrame, roots: DataFrame, settings: ForestSettings, n_inputs: int, limit: int
 ) -> tuple[Trunks, DataFrame]:
-    """Split nodes, a level at a time, until none has more than ``limit`` rows.
+    """Split the models whose keys are in ``roots``, a level at a time, until no node has over ``limit`` rows.
 
     Returns the trunks and the keys of the nodes that stay larger because they are leaves: those that
     are pure, have identical inputs or lie at the maximum depth.
     """
-    trunks, levels, leaves = Trunks(list(by)), [], []
+    trunks, levels, leaves = Trunks(roots.columns), [], []
     key = trunks.cell_key
-    crowded = trunks.route(crowded_models, settings.n_groves).select(*key)
+    crowded = trunks.route(roots, settings.n_groves)
     while trunks.depth < settings.max_depth and not crowded.isEmpty():
-        rows = trunks.route(examples, settings.n_groves).join(crowded, key, "left_semi")
-        level = materialize(_best_splits(rows, key, settings, n_inputs).withColumn("depth", F.lit(trunks.depth)))
-        levels.append(level)
-        leaves.append(crowded.join(level, key, "left_anti"))
-        trunks = Trunks(trunks.by, len(levels), union_all(levels))
-        children = level.select(*key, F.posexplode(F.array("n_left", "n_right")).alias("branch", "n"))
-        crowded = children.where(F.col("n") > limit).withColumn("node", 2 * F.col("node") + F.col("branch"))
-        crowded = crowded.select(*key)
+        rows, found = trunks.route(examples, settings.n_groves), []
+        # A node that its random few inputs cannot split tries all of them before it becomes a leaf.
+        for n_tried in (math.isqrt(n_inputs), n_inputs):
+            tried = crowded.withColumn("tried", F.slice(_input_order(n_inputs, settings.seed), 1, n_tried))
+            splits = _best_splits(rows.join(materialize(tried), key), key, settings.min_leaf)
+            found.append(materialize(splits.withColumn("depth", F.lit(trunks.depth))))
+            crowded = crowded.join(found[-1], key, "left_anti")
+            if crowded.isEmpty():
+                break
+        leaves.append(crowded)
+        levels.append(union_all(found))
+        trunks = Trunks(trunks.by, len(levels), materialize(union_all(levels).hint("rebalance")))
+        children = levels[-1].select(*key, F.posexplode(F.array("n_left", "n_right")).alias("branch", "n"))
+        children = children.withColumn("node", 2 * F.col("node") + F.col("branch"))
+        crowded = children.where(F.col("n") > limit).select(*key)
     return trunks, materialize(union_all([*leaves, crowded]))
 
 
-def _best_splits(rows: DataFrame, key: list[str], settings: ForestSettings, n_inputs: int) -> DataFrame:
-    """Each node's best Gini split, among a random few of the inputs that can split it."""
-    sums = ["n", *(f"weight_{code}" for code in CLASSES)]
+def _input_order(n_inputs: int, seed: int) -> Column:
+    """The input numbers in an order that is random, but always the same for one node."""
+    lots = F.transform(
+        F.sequence(F.lit(0), F.lit(n_inputs - 1)),
+        lambda number: F.struct(F.xxhash64(F.lit(seed), "grove", "node", number), number.alias("input")),
+    )
+    return F.sort_array(lots)["input"]
+
+
+def _best_splits(rows: DataFrame, key: list[str], min_leaf: int) -> DataFrame:
+    """Each node's best Gini split among the inputs it has ``tried``, from one histogram per input.
+
+    The histograms hold whole counts, so a retried stage chooses exactly the same splits.
+    """
+    bar = F.ceil(F.get("inputs", F.col("input")) * _RESOLUTION) / _RESOLUTION
     histograms = (
-        rows.select("*", F.posexplode("inputs").alias("input", "value"))
-        .groupBy(*key, "input", (F.ceil(F.col("value") * _RESOLUTION) / _RESOLUTION).alias("threshold"))
-        .agg(
-            F.count("*").alias("n"),
-            *(
-                F.sum(F.when(F.col("result") == code, F.col("weight")).otherwise(0)).alias(name)
-                for code, name in zip(CLASSES, sums[1:])
-            ),
-        )
+        rows.withColumn("input", F.explode("tried"))
+        .groupBy(*key, "input", bar.alias("threshold"), "result", "weight")
+        .agg(F.count("*").alias("n"))
     )
     histogram = Window.partitionBy(*key, "input")
-    n_left, *left = (F.sum(name).over(histogram.orderBy("threshold")) for name in sums)
-    n_all, *whole = (F.sum(name).over(histogram) for name in sums)
+    up_to_bar = histogram.orderBy("threshold")
+    left, whole = _class_weights(up_to_bar), _class_weights(histogram)
     right = [total - part for total, part in zip(whole, left)]
     cuts = histograms.select(
         *key,
         "input",
         "threshold",
-        n_left.alias("n_left"),
-        (n_all - n_left).alias("n_right"),
+        F.sum("n").over(up_to_bar).alias("n_left"),
+        (F.sum("n").over(histogram) - F.sum("n").over(up_to_bar)).alias("n_right"),
         (_purity(left) + _purity(right) - _purity(whole)).alias("gain"),
         (F.greatest(*whole) < sum(whole)).alias("is_mixed"),
-    ).where(F.col("is_mixed") & (F.least("n_left", "n_right") >= settings.min_leaf))
+    )
+    allowed = cuts.where(F.col("is_mixed") & (F.least("n_left", "n_right") >= min_leaf)).drop("is_mixed")
+    return first_per_group(allowed, key, [F.desc("gain"), "input", "threshold"])
+
+
+def _class_weights(bars: WindowSpec) -> list[Column]:
+    """The weight of each class in a window of histogram bars."""
+
+    def of_class(code: int, name: str) -> Column:
+        return F.when(F.col("result") == code, F.col(name)).otherwise(0)
 
-    lot = F.xxhash64(F.lit(settings.seed), "grove", "node", "input")
-    drawn = cuts.withColumn("draw", F.dense_rank().over(Window.partitionBy(*key).orderBy(lot)))
-    candidates = drawn.where(F.col("draw") <= math.isqrt(n_inputs))
-    return first_per_group(candidates, key, [F.desc("gain"), "input", "threshold"]).drop("draw", "is_mixed")
+    return [F.sum(of_class(code, "n")).over(bars) * F.max(of_class(code, "weight")).over(bars) for code in CLASSES]
 
 
-def _purity(class_weights: Sequence[Column]) -> Column:
+def _purity(weights: Sequence[Column]) -> Column:
     """A node's weight times one minus its Gini impurity."""
-    weights = [weight.cast("double") for weight in class_weights]
     return F.try_divide(sum(weight * weight for weight in weights), sum(weights))

@@ -51,10 +51,15 @@ def played(matches: DataFrame) -> DataFrame:
     return _with_goals(keyed(matches).where(scores.is_played(score)), *scores.played_goals(score))
 
 
+def with_season_start(rows: DataFrame) -> DataFrame:
+    """Add ``season_start``, the year in which a row's season begins."""
+    return rows.withColumn("season_start", season_start(F.col("season")))
+
+
 def typed_fixtures(matches: DataFrame) -> DataFrame:
     """All keyed rows, played or not, with results, ``season_start`` and ``match_date`` as a date."""
-    parsed = {"season_start": season_start(F.col("season")), "match_date": dates.match_day(F.col("match_date"))}
-    return with_results(keyed(matches)).withColumns(parsed)
+    dated = keyed(matches).withColumn("match_date", dates.match_day(F.col("match_date")))
+    return with_season_start(with_results(dated))
 
 
 def for_side(home: Column | str, away: Column | str) -> Column:

@@ -5,14 +5,14 @@ fixture counts as a tie and leaves its teams without a position until they play
 ``unplayed_as_tie=False`` it earns nothing and the teams keep their totals.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.scores import AWAY_WIN, HOME_WIN, outcome_counts
 from touchline.functions.seasons import season_start
 from touchline.functions.teams import pairing
-from touchline.operators.cleaning import APPEARANCE_ORDER, appearances, typed_fixtures
-from touchline.operators.standings import FORM_LENGTH, TOTALS, both_sides, tallies, with_points
+from touchline.operators.cleaning import APPEARANCE_ORDER, appearances, typed_fixtures, with_season_start
+from touchline.operators.standings import FORM_LENGTH, TOTALS, tallies, with_points
 from touchline.plans.relational import join_null_safe
 from touchline.plans.windows import Windows, per_group
 
@@ -66,16 +66,18 @@ def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFram
     The plan shuffles the fixtures twice, by pair of teams and by table, and has no join.
     """
     fixtures = typed_fixtures(matches)
-    with_history = _with_head_to_head(fixtures).fillna(NEUTRAL_RATIO, _HISTORY_FEATURES)
+    with_history = _with_head_to_head(fixtures).select(*_FIXTURE_COLUMNS, *_HISTORY_FEATURES)
     # What the table windows do not read rides along as one value, on one of a fixture's two rows.
-    luggage = [name for name in [*_FIXTURE_COLUMNS, *_HISTORY_FEATURES] if name not in [*_SEASON, "match_id"]]
+    luggage = [name for name in with_history.columns if name not in [*_SEASON, "match_id"]]
 
     def calculate(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = appearances(rows).withColumn("fixture", F.when(F.col("is_away"), F.struct(*luggage)))
-        rows = _with_ranking(_with_form(_with_totals(rows, windows, unplayed_as_tie), windows), windows)
-        rows = _with_state_before_matchday(rows, windows)
-        rows = windows.trailing(rows, _SEASON, ["match_id", "is_away"], (-1, -1), {"home": F.lag("before")})
-        return rows.where("is_away").select("match_id", *_SEASON, "fixture.*", "n_teams", "home", F.col("before").alias("away"))
+        rows = _turns(rows, F.when(F.col("is_away"), F.struct(*luggage)).alias("fixture"))
+        rows = _with_totals(rows, windows, unplayed_as_tie).drop("w", "l", "t")
+        rows = _with_form(rows, windows).drop("margin", "points", "n_played")
+        rows = _with_state_before_matchday(_with_ranking(rows, windows), windows)
+        home_then_away = Window.partitionBy(*_TABLE, "match_id").orderBy("is_away")
+        sides = {"home": F.lag("before").over(home_then_away), "away": F.col("before")}
+        return rows.withColumns(sides).where("is_away").select("match_id", *_SEASON, "fixture.*", "n_teams", *sides)
 
     def ranking(side: str) -> Column:
         return F.coalesce(f"{side}.ranking", F.col("n_teams").cast("int"))
@@ -84,6 +86,7 @@ def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFram
         "home_ranking": ranking("home"),
         "away_ranking": ranking("away"),
         **{name: F.coalesce(source, F.lit(0)) for name, source in _STATE_FEATURES.items()},
+        **{name: F.coalesce(name, F.lit(NEUTRAL_RATIO)) for name in _HISTORY_FEATURES},
     }
     features = per_group(with_history, _TABLE, calculate, sized_by=fixtures)
     return features.withColumns(state).select(*_FIXTURE_COLUMNS, *ENGINEERED_FEATURES)
@@ -92,8 +95,7 @@ def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFram
 def features_of(matches: DataFrame, league_years: DataFrame) -> DataFrame:
     """The :func:`match_features` of some leagues and start years, built from only the history they need."""
     needed = shifted_years(league_years, -HISTORY_YEARS, 0)
-    dated = matches.withColumn("season_start", season_start(F.col("season")))
-    history = join_null_safe(dated, needed, LEAGUE_YEAR, "left_semi")
+    history = join_null_safe(with_season_start(matches), needed, LEAGUE_YEAR, "left_semi")
     return join_null_safe(match_features(history), league_years, LEAGUE_YEAR, "left_semi")
 
 
@@ -117,7 +119,7 @@ def running_table(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFrame
     """Each team's season totals and dense rank after each of its fixtures."""
 
     def calculate(fixtures: DataFrame, windows: Windows) -> DataFrame:
-        rows = _with_ranking(_with_totals(appearances(fixtures), windows, unplayed_as_tie), windows)
+        rows = _with_ranking(_with_totals(_turns(fixtures, "side"), windows, unplayed_as_tie), windows)
         return rows.select("match_id", "side", *_TABLE, "matchday", "team", *TOTALS, "ranking")
 
     return per_group(typed_fixtures(matches), _TABLE, calculate)
@@ -127,7 +129,7 @@ def recent_form(matches: DataFrame) -> DataFrame:
     """Each team's mean goal difference and mean points over the five fixtures before each of its own."""
 
     def calculate(fixtures: DataFrame, windows: Windows) -> DataFrame:
-        rows = _with_form(appearances(fixtures), windows)
+        rows = _with_form(_turns(fixtures, "side"), windows)
         n_played = F.col("n_played").cast("int")
         return rows.select("match_id", "side", "league_id", "team", n_played, "goal_form", "points_form")
 
@@ -156,6 +158,12 @@ def outcome_by_ranking_gap(features: DataFrame) -> DataFrame:
     )
 
 
+def _turns(fixtures: DataFrame, extra: Column | str) -> DataFrame:
+    """Appearances with only what the table windows read, and one ``extra`` column."""
+    results = ["gf", "ga", "outcome", "margin", "points"]
+    return appearances(fixtures).select(*_SEASON, "team", *APPEARANCE_ORDER, *results, extra)
+
+
 def _with_form(rows: DataFrame, windows: Windows) -> DataFrame:
     """An unplayed appearance takes one of the five places but is not averaged."""
     form = {"n_played": F.count("points"), "goal_form": F.avg("margin"), "points_form": F.avg("points")}
@@ -164,10 +172,10 @@ def _with_form(rows: DataFrame, windows: Windows) -> DataFrame:
 
 def _with_totals(rows: DataFrame, windows: Windows, unplayed_as_tie: bool) -> DataFrame:
     """Turn each appearance's goals into the team's running totals. Goal totals are null where it has no position."""
-    is_played = F.col("played")
+    is_played = F.col("points").isNotNull()
     if not unplayed_as_tie:
         rows = rows.withColumns({name: F.when(is_played, F.col(name)) for name in ("gf", "ga", "outcome")})
-    rows = with_points(windows.running(rows, _TEAM, APPEARANCE_ORDER, tallies()))
+    rows = with_points(windows.running(rows, _TEAM, APPEARANCE_ORDER, tallies())).drop("outcome")
     if unplayed_as_tie:
         rows = rows.withColumns({name: F.when(is_played, F.col(name)) for name in ("gf", "ga", "gd")})
     return rows
@@ -177,7 +185,7 @@ def _with_ranking(rows: DataFrame, windows: Windows) -> DataFrame:
     """Rank the running totals within each matchday. Equal teams share a rank."""
     rows = rows.withColumn("merit", sum(F.col(name) * weight for name, weight in _RANK_WEIGHTS.items()))
     rows = windows.running(rows, [*_TABLE, "matchday"], [F.desc_nulls_last("merit")], {"ranking": F.dense_rank()})
-    return rows.withColumn("ranking", F.when(F.col("merit").isNotNull(), F.col("ranking")))
+    return rows.withColumn("ranking", F.when(F.col("merit").isNotNull(), F.col("ranking"))).drop("merit")
 
 
 def _with_state_before_matchday(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -218,7 +226,7 @@ def _with_head_to_head(fixtures: DataFrame) -> DataFrame:
             }
         )
 
-    counted = per_group(fixtures.withColumns(pairing()), _PAIR, calculate)
+    counted = per_group(fixtures.select(*_FIXTURE_COLUMNS).withColumns(pairing()), _PAIR, calculate)
     wins = {
         f"{side}_wins": F.when(F.col(f"{side}_team") == F.col("team_a"), F.col("a_wins")).otherwise(F.col("b_wins"))
         for side in ("home", "away")

@@ -54,7 +54,8 @@ def matchday_standings(matches: DataFrame, win_points: int = WIN_POINTS) -> Data
 
     def calculate(results: DataFrame, windows: Windows) -> DataFrame:
         recent = {"last_5": F.collect_list("outcome")}
-        rows = with_points(windows.running(appearances(results), TEAM_SEASON_KEY, APPEARANCE_ORDER, tallies()), win_points)
+        rows = appearances(results).select(*TEAM_SEASON_KEY, *APPEARANCE_ORDER, "gf", "ga", "outcome")
+        rows = with_points(windows.running(rows, TEAM_SEASON_KEY, APPEARANCE_ORDER, tallies()), win_points)
         rows = windows.trailing(rows, TEAM_SEASON_KEY, APPEARANCE_ORDER, (1 - FORM_LENGTH, 0), recent)
         rows = windows.running(rows, MATCHDAY_KEY, table_order(), {"ranking": F.row_number()})
         return rows.select(*MATCHDAY_KEY, "ranking", "team", *TOTALS, F.reverse("last_5").alias("last_5"))
@@ -62,17 +63,6 @@ def matchday_standings(matches: DataFrame, win_points: int = WIN_POINTS) -> Data
     return per_group(played(matches), TABLE_KEY, calculate)
 
 
-def both_sides(rows: DataFrame, fixture_columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Fold two appearances back into one fixture, with ``home_`` and ``away_`` versions of each measure."""
-    return rows.groupBy(*fixture_columns).agg(
-        *(
-            F.max(F.when(F.col("is_away") == is_away, F.col(name))).alias(f"{side}_{name}")
-            for side, is_away in (("home", False), ("away", True))
-            for name in measures
-        )
-    )
-
-
 def table_before_kickoff(matches: DataFrame) -> DataFrame:
     """Both teams' games, points and goal difference from the days before each dated fixture.
 
@@ -83,7 +73,12 @@ def table_before_kickoff(matches: DataFrame) -> DataFrame:
     def calculate(fixtures: DataFrame, windows: Windows) -> DataFrame:
         rows = appearances(fixtures).withColumn("day", F.unix_date("match_date"))
         rows = windows.earlier(rows, TEAM_SEASON_KEY, "day", None, earned)
-        return both_sides(rows, ["match_id", *TABLE_KEY, "match_date"], list(earned)).drop("season", "division")
+        per_side = (
+            F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+            for side in ("home", "away")
+            for name in earned
+        )
+        return rows.groupBy("match_id", *TABLE_KEY, "match_date").agg(*per_side).drop("season", "division")
 
     return per_group(typed_fixtures(matches).where(F.col("match_date").isNotNull()), TABLE_KEY, calculate)
 

@@ -85,8 +85,9 @@ def _solve_with_joins(pairings: DataFrame) -> DataFrame:
         solved.append(state.join(unsolved, "league_id", "left_anti").select(*teams.columns, "rating"))
         turned = residual / diagonal + F.col("energy") / F.col("previous") * direction
         moving = state.join(unsolved, "league_id").withColumn("direction", turned)
+        opponents = moving.select("league_id", F.col("team").alias("opponent"), "direction")
         pull = (
-            pairings.join(moving.select("league_id", F.col("team").alias("opponent"), "direction"), ["league_id", "opponent"])
+            pairings.join(opponents, ["league_id", "opponent"])
             .groupBy(*TEAM_KEY)
             .agg(F.sum(F.col("games") * direction).alias("pull"))
         )

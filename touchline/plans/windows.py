@@ -30,10 +30,10 @@ def _over(rows: DataFrame, measures: Measures, window: WindowSpec) -> DataFrame:
 
 
 class Windows:
-    """Window functions with each group in one task. Every method adds one column per measure."""
+    """Window functions with each group in one task. Every method adds one new column per measure."""
 
     def running(self, rows: DataFrame, keys: Keys, order: Order, measures: Measures) -> DataFrame:
-        """Non-null sums, counts, row numbers or dense ranks from the start of the group to each row."""
+        """Non-null sums, counts, row numbers or dense ranks up to each row. A sum may replace its own column."""
         window = Window.partitionBy(*keys).orderBy(*order)
         return _over(rows, measures, window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
@@ -55,71 +55,57 @@ class Windows:
 
 
 class SplitWindows(Windows):
-    """The same results, with every group free to span many tasks."""
+    """The same results, with every group free to span many tasks. The input is read more than once."""
 
     def running(self, rows: DataFrame, keys: Keys, order: Order, measures: Measures) -> DataFrame:
         """Accumulate within each slice, then add the closing values of the slices before it."""
-        slice_key = [*keys, "_slice"]
-        local = super().running(_sliced(rows, keys, order), slice_key, order, {**measures, "_row": F.row_number()})
-        closing = local.groupBy(*slice_key).agg(*(F.max_by(name, "_row").alias(name) for name in measures))
-        carried = super().earlier(closing, keys, "_slice", None, {f"_before_{name}": F.sum(name) for name in measures})
-        return (
-            join_null_safe(local, carried.drop(*measures), slice_key)
-            .withColumns({name: _add_keeping_type(local, name, f"_before_{name}") for name in measures})
-            .drop("_slice", "_row", *(f"_before_{name}" for name in measures))
-        )
+        slice_key, carries = [*keys, "_slice"], {name: f"_before_{name}" for name in measures}
+        numbered = {**measures, "_row": F.row_number()}
+        local = materialize(super().running(_sliced(rows, keys, order), slice_key, order, numbered))
+        closing = local.groupBy(*slice_key).agg(*(F.max_by(name, "_row").alias(carries[name]) for name in measures))
+        carried = super().earlier(closing, keys, "_slice", None, {carry: F.sum(carry) for carry in carries.values()})
+        totals = {name: (F.col(name) + F.col(carries[name])).cast(local.schema[name].dataType) for name in measures}
+        return _join_summary(local, carried, slice_key).withColumns(totals).drop("_slice", "_row", *carries.values())
 
     def trailing(
         self, rows: DataFrame, keys: Keys, order: Order, frame: tuple[int, int], measures: Measures
     ) -> DataFrame:
-        """Lend each slice's last rows to the slices whose frames can reach them."""
+        """Measure within each slice, then measure its first rows again next to the last rows of the one before."""
         reach, slice_key = -frame[0], [*keys, "_slice"]
-        sliced = _sliced(rows, keys, order)
-        near_end = F.lead(F.lit(False), reach, True).over(Window.partitionBy(*slice_key).orderBy(*order))
-        lent = (
-            sliced.withColumn("_lent", near_end)
-            .where("_lent")
-            .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, F.col("_slice") + reach)))
-        )
-        padded = sliced.withColumn("_lent", F.lit(False)).unionByName(lent)
-        measured = super().trailing(padded, slice_key, order, frame, measures)
-        return measured.where(~F.col("_lent")).drop("_slice", "_lent")
+        ends = {"_is_head": F.lag(F.lit(False), reach, True), "_is_tail": F.lead(F.lit(False), reach, True)}
+        marked = _over(_sliced(rows, keys, order), ends, Window.partitionBy(*slice_key).orderBy(*order))
+        local = materialize(super().trailing(marked, slice_key, order, frame, measures))
+        seams = super().trailing(local.where("_is_head OR _is_tail"), keys, order, frame, measures)
+        return local.where("NOT _is_head").unionByName(materialize(seams.where("_is_head"))).drop("_slice", *ends)
 
     def earlier(self, rows: DataFrame, keys: Keys, period: str, span: int | None, measures: Measures) -> DataFrame:
         """Total each period first, so that the window sees one row per period."""
-        rows = materialize(rows)
         totals = rows.groupBy(*keys, period).agg(*(measure.alias(name) for name, measure in measures.items()))
         before = super().earlier(totals, keys, period, span, {name: F.sum(name) for name in measures})
         return _join_summary(rows, before, [*keys, period])
 
     def overall(self, rows: DataFrame, keys: Keys, measures: Measures) -> DataFrame:
         """Aggregate with map-side combining and join the result back."""
-        rows = materialize(rows)
         totals = rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
         return _join_summary(rows, totals, keys)
 
 
 def _sliced(rows: DataFrame, keys: Keys, order: Order) -> DataFrame:
-    """Cut the ordered rows into consecutively numbered, non-empty slices that never part equal rows.
+    """Cut the ordered rows into numbered slices that never part equal rows.
 
-    The cut points are sampled, so the slices are written down before anything relies on them.
+    Each action samples new cut points, though it keeps them for retried tasks, so only one may read this.
     """
-    ranged = materialize(rows).repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-
-
-def _add_keeping_type(rows: DataFrame, name: str, addend: str) -> Column:
-    return (F.col(name) + F.col(addend)).cast(rows.schema[name].dataType)
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n_slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
+    return ranged.repartitionById(n_slices, "_slice")
 
 
 def _join_summary(rows: DataFrame, summary: DataFrame, keys: Keys) -> DataFrame:
     """Join one summary row per group to its rows.
 
-    Adaptive execution only splits a skewed join whose sides are both plain shuffles, which an
-    aggregate is not until it has been written.
+    Once written, a small summary is broadcast, and the join with a large one is split where it is skewed.
     """
-    replaced = [name for name in summary.columns if name not in keys]
-    return join_null_safe(rows.drop(*replaced), materialize(summary), keys, "left")
+    return join_null_safe(rows, materialize(summary), keys, "left")
 
 
 def hot_groups(rows: DataFrame, keys: Keys) -> DataFrame | None:
@@ -151,5 +137,5 @@ def per_group(
     if hot is None:
         return calculate(rows.repartition(*keys), Windows())
     ordinary = join_null_safe(rows, hot, keys, "left_anti").repartition(*keys)
-    oversized = join_null_safe(rows, hot, keys, "left_semi")
+    oversized = materialize(join_null_safe(rows, hot, keys, "left_semi").hint("rebalance"))
     return calculate(ordinary, Windows()).unionByName(calculate(oversized, SplitWindows()))

@@ -110,6 +110,11 @@ def division_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     return divisions.division_cut(standings.final_standings(load_matches(spark, data_dir)))
 
 
+def current_top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-division teams of each league's latest finished season."""
+    return divisions.current_top_teams(_standings(spark, data_dir))
+
+
 def current_top_team_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank histories of the top-division teams of each league's latest finished season."""
     return divisions.current_top_team_histories(_standings(spark, data_dir))

@@ -74,6 +74,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_split(rows.select("match_id", "league_id", "season", "result"))
 
 
+def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of home wins, away wins and draws in the train rows and in the test rows."""
+    return splitting.class_counts(stratified_split(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that make the three outcomes count equally in the training seasons."""
     return splitting.class_weights(_training_results(load_matches(spark, data_dir)))

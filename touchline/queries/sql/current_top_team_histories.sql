@@ -1,4 +1 @@
-SELECT * FROM rank_histories
-SEMI JOIN (
-    SELECT * FROM rank_histories QUALIFY season_start = max(season_start) OVER (PARTITION BY league_id) AND division = 1
-) USING (league_id, team)
+SELECT * FROM rank_histories SEMI JOIN current_top_teams USING (league_id, team)

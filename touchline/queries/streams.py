@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.jobs.refresh import fill_features
 from touchline.plans.staging import new_folder
 from touchline.queries.forecasts import default_model
 from touchline.sources.schemas import TABLES
@@ -45,5 +46,6 @@ def stream_settle_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_serve_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's answer to every prediction request."""
     requests, folder = _stream(spark, data_dir, "prediction_requests"), new_folder(spark, "stream")
-    places = default_model(spark, data_dir), Store(spark, f"{folder}/predictions"), folder
-    return serving.serve_predictions(requests, load_matches(spark, data_dir), *places).when_done().drop("season")
+    features = fill_features(load_matches(spark, data_dir), Store(spark, f"{folder}/features"))
+    model_path, store = default_model(spark, data_dir), Store(spark, f"{folder}/predictions")
+    return serving.serve_predictions(requests, features, model_path, store, folder).when_done().drop("season")

@@ -23,10 +23,10 @@ _NOT_EMPTY = '(?!,|"",)'
 
 def _record(filled: Collection[str] = ()) -> str:
     """The pattern of a whole line in which the ``filled`` fields are not empty."""
-    fields = (
-        (_NOT_EMPTY if field.name in filled else "") + (_NUMBER_FIELD if field.dataType == IntegerType() else _TEXT_FIELD)
-        for field in SINGLE_LEAGUE
-    )
+    fields = []
+    for field in SINGLE_LEAGUE:
+        pattern = _NUMBER_FIELD if field.dataType == IntegerType() else _TEXT_FIELD
+        fields.append(_NOT_EMPTY + pattern if field.name in filled else pattern)
     return rf"\A{','.join(fields)}\z"
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from touchline.sources import filesystem
 
+_DATA_PREFIX = "data-"
+
 
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/_manifests/{version:010d}.json"
@@ -19,7 +21,12 @@ def _manifest_path(root: str, version: int) -> str:
 
 def new_data_folder() -> str:
     """The name of a data folder that no manifest mentions yet."""
-    return f"data-{uuid.uuid4().hex}"
+    return f"{_DATA_PREFIX}{uuid.uuid4().hex}"
+
+
+def data_folders(spark: SparkSession, root: str) -> list[str]:
+    """The names of all data folders under ``root``, in use or not."""
+    return sorted(name for name in filesystem.list_names(spark, root) if name.startswith(_DATA_PREFIX))
 
 
 def latest(spark: SparkSession, root: str) -> dict | None:

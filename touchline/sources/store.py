@@ -99,6 +99,11 @@ class Store:
             self._commit(manifest, schema=StructType(stored.fields + missing).jsonValue())
         return [field.name for field in missing]
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current rows do not use. They may be cleared away while no job is running."""
+        in_use = {folder for folders in self._manifest()["parts"].values() for folder in folders}
+        return [f"{self.path}/{name}" for name in manifests.data_folders(self.spark, self.path) if name not in in_use]
+
     def _new_layout(self, schema: StructType, period: str, league_buckets: int | None = None) -> dict:
         return {
             "kind": _KIND,

@@ -71,28 +71,35 @@ def live_standings(
     updates: DataFrame, matches: DataFrame, output_dir: str, season: str = RUNNING_SEASON, every: str | None = None
 ) -> LiveTable:
     """Keep one season's tables in ``standings``, from ``matches`` and the results that stream in."""
-    in_season = F.col("season") == season
-    scheduled = matches.where(in_season)
-    Store(updates.sparkSession, f"{output_dir}/standings").start_with(standings.league_tables(scheduled))
+    spark, in_season = updates.sparkSession, F.col("season") == season
+    # Copied once, so that a batch reads the leagues it touches and not the whole archive.
+    scheduled = Store(spark, f"{output_dir}/scheduled").start_with(keyed(matches).where(in_season))
+    Store(spark, f"{output_dir}/standings").start_with(standings.league_tables(scheduled.read()))
 
     def derive(fixtures: DataFrame, tables: DataFrame) -> DataFrame:
         versions = fixtures.select(*FIXTURE_KEY, F.struct(*feed.VERSIONED_VALUES).alias("newest"))
-        return standings.league_tables(feed.merge_versions(scheduled.join(tables, TABLE_KEY, "left_semi"), versions))
+        known = scheduled.read(near=tables).join(tables, TABLE_KEY, "left_semi")
+        return standings.league_tables(feed.merge_versions(known, versions))
 
     return _maintain(updates.where(in_season), "standings", TABLE_KEY, derive, output_dir, every)
 
 
 def team_form(updates: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
     """Keep each team's last five results and current unbeaten run in ``form``."""
-    return _maintain(updates, "form", TABLE_KEY, lambda fixtures, _: standings.current_form(fixtures), output_dir, every)
+
+    def derive(fixtures: DataFrame, _tables: DataFrame) -> DataFrame:
+        return standings.current_form(fixtures)
+
+    return _maintain(updates, "form", TABLE_KEY, derive, output_dir, every)
 
 
 def settle_predictions(updates: DataFrame, stored: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
     """Keep in ``accuracy`` how the ``stored`` predictions fare on each matchday as its results come in."""
+    standing = Store(updates.sparkSession, f"{output_dir}/standing_predictions")
+    standing.write(predictions.standing_predictions(stored))
 
     def derive(fixtures: DataFrame, matchdays: DataFrame) -> DataFrame:
-        standing = predictions.standing_predictions(stored.join(matchdays, MATCHDAY_KEY, "left_semi"))
-        return predictions.matchday_accuracy(fixtures, standing)
+        return predictions.matchday_accuracy(fixtures, standing.read(near=matchdays))
 
     return _maintain(updates, "accuracy", MATCHDAY_KEY, derive, output_dir, every)
 

@@ -1,7 +1,9 @@
 """Open a table as a stream, and start a restartable query on one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,10 @@ from touchline.plans.staging import materialize, staging_scope
 from touchline.sources import filesystem
 from touchline.sources.store import Store
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -53,11 +59,21 @@ def start(
         with staging_scope():
             handle(materialize(batch, spark))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
+    with _state_on_disk(spark):
+        return writer.start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State without a watermark outgrows any heap, so use RocksDB unless the session names a provider."""
+    with _settings_lock, ExitStack() as undo:
+        if spark.conf.get(_STATE_PROVIDER, None) is None:
+            spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+            undo.callback(spark.conf.unset, _STATE_PROVIDER)
+        yield
