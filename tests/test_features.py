@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, fixture, match_table, table, values
-from touchline.operators import features, standings, streaks
+from touchline.operators import features, head_to_head, standings, streaks
 from touchline.operators.features import ENGINEERED_FEATURES
 from touchline.plans.staging import materialize
 from touchline.sources.tables import load_matches
@@ -86,7 +86,7 @@ def test_head_to_head_history_reaches_back_five_seasons_in_any_division(spark):
             fixture("A", "C", season="2020-2021"),
         ],
     )
-    ratios = values(features.head_to_head_ratios(matches), "hist_home_win_ratio", "hist_away_win_ratio", by="match_id")
+    ratios = values(head_to_head.head_to_head_ratios(matches), *head_to_head.RATIOS, by="match_id")
     assert ratios == [(None, None), (0.0, 1.0), (None, None), (None, None)]
 
 

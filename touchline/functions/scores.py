@@ -44,14 +44,13 @@ def symbol(code: Column) -> Column:
     return F.when(code.isNotNull(), F.get(F.lit(list(SYMBOLS)), known_class(code)))
 
 
-def outcome(goals_for: Column, goals_against: Column) -> Column:
-    """``W``, ``L`` or ``T`` for one team. A fixture without both goal counts is a tie."""
-    return F.when(goals_for > goals_against, "W").when(goals_for < goals_against, "L").otherwise("T")
+def outcome(margin: Column) -> Column:
+    """``W``, ``L`` or ``T`` from a team's goal margin. A fixture without one is a tie."""
+    return F.when(margin > 0, "W").when(margin < 0, "L").otherwise("T")
 
 
-def points(goals_for: Column, goals_against: Column) -> Column:
-    """The points one team earned; null without both goal counts."""
-    margin = goals_for - goals_against
+def points(margin: Column) -> Column:
+    """The points that a team's goal margin earns; null without one."""
     return F.when(margin > 0, WIN_POINTS).when(margin == 0, TIE_POINTS).when(margin < 0, 0)
 
 

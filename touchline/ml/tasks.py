@@ -1,0 +1,28 @@
+"""Bring the cells of a forest to Python tasks."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+_TASKS_PER_CORE = 2
+
+
+def spread(rows: DataFrame, key: list[str], min_tasks: int = 0) -> GroupedData:
+    """Group by ``task`` and ``key``, with the groves of one model in different tasks.
+
+    A cell is little data but much work. Left to itself, Spark would merge the shuffle's small
+    partitions, and hashing would put several of a handful of cells into the same one.
+    """
+    n_tasks = max(min_tasks, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    others = [name for name in key if name != "grove"]
+    task = F.pmod(F.hash(*others).cast("bigint") + F.col("grove"), n_tasks).cast("int")
+    # Aliases make the columns distinct from those of the other side of a cogroup.
+    placed = rows.selectExpr(*(f"`{name}` AS `{name}`" for name in rows.columns)).withColumn("task", task)
+    return placed.repartitionById(n_tasks, "task").groupBy("task", *key)
+
+
+def as_matrix(inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as one line per row."""
+    return np.asarray(pc.list_flatten(inputs)).reshape(len(inputs), -1 if len(inputs) else 0)

@@ -1,0 +1,86 @@
+"""The two ways to count a forest's votes: send the trees to the rows, or join the two. They agree exactly."""
+
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchline.functions.scores import CLASSES
+from touchline.ml.settings import ForestSettings
+from touchline.ml.tasks import as_matrix, spread
+from touchline.ml.trees import count_votes
+from touchline.ml.trunks import Trunks
+from touchline.plans.limits import max_broadcast_bytes, max_group_rows
+from touchline.plans.staging import materialize
+
+
+def broadcast_votes(trunks: Trunks, bundles: DataFrame, settings: ForestSettings) -> Callable[[Column], Column] | None:
+    """A function from inputs to votes that needs no shuffle; ``None`` for several forests or a large one.
+
+    Every trunk node leads to bundles, so checking their size bounds the trunks too.
+    """
+    spark = bundles.sparkSession
+    if trunks.by or bundles.agg(F.sum("n_bytes")).first()[0] > max_broadcast_bytes(spark):
+        return None
+    trunk_nodes = trunks.splits.collect() if trunks.depth else []
+    by_cell = defaultdict(list)
+    for row in bundles.select("grove", "node", "n_trees", "nodes").collect():
+        by_cell[row.grove, row.node].append((row.n_trees, bytes(row.nodes)))
+    by_node = {(row.grove, row.node): (row.input, row.threshold) for row in trunk_nodes}
+    shared = spark.sparkContext.broadcast((by_node, by_cell))
+
+    def descend(inputs: np.ndarray, grove: int, node: int) -> np.ndarray:
+        splits, cells = shared.value
+        if (grove, node) not in splits:
+            return sum(count_votes(*bundle, inputs, [settings.max_depth]) for bundle in cells[grove, node])
+        tested, threshold = splits[grove, node]
+        votes, branch = np.zeros((len(CLASSES), len(inputs)), np.int64), inputs[:, tested] > threshold
+        for side in np.unique(branch):
+            votes[:, branch == side] = descend(inputs[branch == side], grove, 2 * node + int(side))
+        return votes
+
+    @F.arrow_udf("array<bigint>")
+    def vote(inputs: pa.Array) -> pa.Array:
+        votes = sum(descend(as_matrix(inputs), grove, 1) for grove in range(settings.n_groves))
+        return pa.FixedSizeListArray.from_arrays(votes.T.ravel(), len(CLASSES)).cast(pa.list_(pa.int64()))
+
+    return vote
+
+
+def joined_votes(
+    routed: DataFrame, bundles: DataFrame, cell_key: list[str], row_key: Sequence[str], depths: Sequence[int]
+) -> DataFrame:
+    """``row_key``, ``max_depth`` and ``votes``: each cell's trees meet its rows, and the groves' counts are added."""
+    counts = {depth: [f"votes_{depth}_{code}" for code in CLASSES] for depth in depths}
+    all_counts = [name for names in counts.values() for name in names]
+
+    def count_batch(rows: pa.Table, trees: pa.Table) -> pa.Table:
+        inputs, own = as_matrix(rows["inputs"]), zip(trees["n_trees"].to_pylist(), trees["nodes"].to_pylist())
+        votes = sum(count_votes(*bundle, inputs, depths) for bundle in own)
+        return pa.table([*rows.select(row_key).columns, *votes], [*row_key, *all_counts])
+
+    voters, copies = (spread(side, [*cell_key, "batch"]) for side in _in_batches(routed, bundles, cell_key, row_key))
+    schema = ", ".join([routed.select(*row_key).schema.toDDL(), *(f"{name} bigint" for name in all_counts)])
+    totals = (F.array(*(F.sum(name) for name in names)) for names in counts.values())
+    return (
+        voters.cogroup(copies)
+        .applyInArrow(count_batch, schema)
+        .groupBy(*row_key)
+        .agg(F.map_from_arrays(F.lit(list(depths)), F.array(*totals)).alias("by_depth"))
+        .select(*row_key, F.explode("by_depth").alias("max_depth", "votes"))
+    )
+
+
+def _in_batches(
+    routed: DataFrame, bundles: DataFrame, cell_key: list[str], row_key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Any number of rows may fall into one cell, so deal them into bounded batches that each get its trees."""
+    limit, n_batches = max_group_rows(routed.sparkSession), F.col("n_batches")
+    demand = materialize(routed.groupBy(*cell_key).agg(F.ceil(F.count("*") / limit).alias("n_batches")))
+    return (
+        routed.join(demand, cell_key).withColumn("batch", F.pmod(F.xxhash64(*row_key), n_batches)),
+        bundles.join(demand, cell_key).withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1))),
+    )

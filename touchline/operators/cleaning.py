@@ -62,32 +62,27 @@ def typed_fixtures(matches: DataFrame) -> DataFrame:
     return with_season_start(with_results(dated))
 
 
-def for_side(home: Column | str, away: Column | str) -> Column:
-    """Of two columns, the one that belongs to the side of an appearance."""
-    home, away = (F.col(value) if isinstance(value, str) else value for value in (home, away))
-    return F.when(F.col("is_away"), away).otherwise(home)
+def for_side(home: str, away: str) -> Column:
+    """Of two SQL expressions, the one that belongs to the side of an appearance."""
+    return F.expr(f"if(is_away, {away}, {home})")
 
 
 def appearances(fixtures: DataFrame) -> DataFrame:
     """Each fixture twice, in one scan: as its ``home`` side and as its ``away`` side saw it.
 
-    ``gf`` and ``ga`` are the team's goals for and against. ``points`` is null if it was not played.
+    ``gf`` and ``ga`` are the team's goals for and against. ``margin`` and ``points`` are null unless it played.
     """
-    sides = fixtures.withColumn("is_away", F.explode(F.array(F.lit(False), F.lit(True))))
+    sides = fixtures.withColumn("is_away", F.expr("explode(array(false, true))"))
     viewpoint = {
-        "side": for_side(F.lit("home"), F.lit("away")),
+        "side": for_side("'home'", "'away'"),
         "team": for_side("home_team", "away_team"),
         "opponent": for_side("away_team", "home_team"),
         "gf": for_side("home_goals", "away_goals"),
         "ga": for_side("away_goals", "home_goals"),
+        "margin": for_side("home_goals - away_goals", "away_goals - home_goals"),
     }
-    gf, ga = F.col("gf"), F.col("ga")
-    verdict = {
-        "played": gf.isNotNull() & ga.isNotNull(),
-        "margin": gf - ga,
-        "outcome": scores.outcome(gf, ga),
-        "points": scores.points(gf, ga),
-    }
+    margin = F.col("margin")
+    verdict = {"played": margin.isNotNull(), "outcome": scores.outcome(margin), "points": scores.points(margin)}
     return sides.withColumns(viewpoint).withColumns(verdict)
 
 

@@ -8,26 +8,22 @@ fixture counts as a tie and leaves its teams without a position until they play
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.scores import AWAY_WIN, HOME_WIN, outcome_counts
+from touchline.functions.scores import HOME_WIN, outcome_counts
 from touchline.functions.seasons import season_start
-from touchline.functions.teams import pairing
 from touchline.operators.cleaning import APPEARANCE_ORDER, appearances, typed_fixtures, with_season_start
+from touchline.operators.head_to_head import HISTORY_YEARS, RATIOS, with_head_to_head
 from touchline.operators.standings import FORM_LENGTH, TOTALS, tallies, with_points
 from touchline.plans.relational import join_null_safe
 from touchline.plans.windows import Windows, per_group
 
-# Head-to-head history covers the current season and this many before it.
-HISTORY_YEARS = 5
-NEUTRAL_RATIO = 0.5
-
 LEAGUE_YEAR = ["league_id", "season_start"]
 _TABLE = [*LEAGUE_YEAR, "division"]
 _SEASON = [*_TABLE, "season"]
 _TEAM = [*_TABLE, "team"]
 _PAIR = ["league_id", "team_a", "team_b"]
 
-# Weights that pack points, goal difference and goals scored into the value that features rank by.
-_RANK_WEIGHTS = {"pts": 1000, "gd": 10, "gf": 1}
+# Points, goal difference and goals scored, packed into the one value that features rank by.
+_MERIT = "pts * 1000 + gd * 10 + gf"
 
 _FIXTURE_COLUMNS = [
     "match_id",
@@ -44,20 +40,23 @@ _FIXTURE_COLUMNS = [
     "result",
     "season_start",
 ]
-_STATE_FEATURES = {
-    "home_pts": "home.pts",
-    "home_gd": "home.gd",
-    "away_pts": "away.pts",
-    "away_gd": "away.gd",
-    "hgd_last5": "home.goal_form",
-    "agd_last5": "away.goal_form",
-    "hpts_last5": "home.points_form",
-    "apts_last5": "away.points_form",
+
+# Each feature with its neutral default. The structs home and away hold the teams' states before the matchday.
+_FEATURES = {
+    "home_ranking": "coalesce(home.ranking, int(n_teams))",
+    "home_pts": "coalesce(home.pts, 0)",
+    "home_gd": "coalesce(home.gd, 0)",
+    "away_ranking": "coalesce(away.ranking, int(n_teams))",
+    "away_pts": "coalesce(away.pts, 0)",
+    "away_gd": "coalesce(away.gd, 0)",
+    "hgd_last5": "coalesce(home.goal_form, 0)",
+    "agd_last5": "coalesce(away.goal_form, 0)",
+    "hpts_last5": "coalesce(home.points_form, 0)",
+    "apts_last5": "coalesce(away.points_form, 0)",
+    "hist_home_win_ratio": "coalesce(hist_home_win_ratio, 0.5)",
+    "hist_away_win_ratio": "coalesce(hist_away_win_ratio, 0.5)",
 }
-_POSITION_FEATURES = ["home_ranking", "home_pts", "home_gd", "away_ranking", "away_pts", "away_gd"]
-_FORM_FEATURES = ["hgd_last5", "agd_last5", "hpts_last5", "apts_last5"]
-_HISTORY_FEATURES = ["hist_home_win_ratio", "hist_away_win_ratio"]
-ENGINEERED_FEATURES = [*_POSITION_FEATURES, *_FORM_FEATURES, *_HISTORY_FEATURES]
+ENGINEERED_FEATURES = list(_FEATURES)
 
 
 def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFrame:
@@ -66,30 +65,21 @@ def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFram
     The plan shuffles the fixtures twice, by pair of teams and by table, and has no join.
     """
     fixtures = typed_fixtures(matches)
-    with_history = _with_head_to_head(fixtures).select(*_FIXTURE_COLUMNS, *_HISTORY_FEATURES)
-    # What the table windows do not read rides along as one value, on one of a fixture's two rows.
-    luggage = [name for name in with_history.columns if name not in [*_SEASON, "match_id"]]
+    with_history = with_head_to_head(fixtures).selectExpr(*_FIXTURE_COLUMNS, *RATIOS)
+    # What the table windows do not read rides along as one value, on the second of a fixture's two rows.
+    passengers = ", ".join(name for name in with_history.columns if name not in [*_SEASON, "match_id"])
 
     def calculate(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = _turns(rows, F.when(F.col("is_away"), F.struct(*luggage)).alias("fixture"))
+        rows = _narrow_appearances(rows, f"if(is_away, struct({passengers}), NULL) AS fixture")
         rows = _with_totals(rows, windows, unplayed_as_tie).drop("w", "l", "t")
         rows = _with_form(rows, windows).drop("margin", "points", "n_played")
         rows = _with_state_before_matchday(_with_ranking(rows, windows), windows)
         home_then_away = Window.partitionBy(*_TABLE, "match_id").orderBy("is_away")
-        sides = {"home": F.lag("before").over(home_then_away), "away": F.col("before")}
-        return rows.withColumns(sides).where("is_away").select("match_id", *_SEASON, "fixture.*", "n_teams", *sides)
-
-    def ranking(side: str) -> Column:
-        return F.coalesce(f"{side}.ranking", F.col("n_teams").cast("int"))
+        paired = rows.withColumn("home", F.lag("before").over(home_then_away)).where("is_away")
+        return paired.selectExpr("match_id", *_SEASON, "fixture.*", "n_teams", "home", "before AS away")
 
-    state = {
-        "home_ranking": ranking("home"),
-        "away_ranking": ranking("away"),
-        **{name: F.coalesce(source, F.lit(0)) for name, source in _STATE_FEATURES.items()},
-        **{name: F.coalesce(name, F.lit(NEUTRAL_RATIO)) for name in _HISTORY_FEATURES},
-    }
-    features = per_group(with_history, _TABLE, calculate, sized_by=fixtures)
-    return features.withColumns(state).select(*_FIXTURE_COLUMNS, *ENGINEERED_FEATURES)
+    states = per_group(with_history, _TABLE, calculate, sized_by=fixtures)
+    return states.selectExpr(*_FIXTURE_COLUMNS, *(f"{value} AS {name}" for name, value in _FEATURES.items()))
 
 
 def features_of(matches: DataFrame, league_years: DataFrame) -> DataFrame:
@@ -101,12 +91,13 @@ def features_of(matches: DataFrame, league_years: DataFrame) -> DataFrame:
 
 def features_of_seasons(matches: DataFrame, seasons: list[str]) -> DataFrame:
     """The :func:`match_features` of the given season labels, built from only the history they need."""
-    year = season_start(F.col("season"))
+    year = F.col("season_start")
     wanted = F.array(*(season_start(F.lit(label)) for label in seasons)).cast("array<int>")
-    is_listed = F.col("season").isin(*seasons)
-    is_history = year.between(F.array_min(wanted) - HISTORY_YEARS, F.array_max(wanted))
-    shares_unknown_year = year.isNull() & (F.size(F.array_compact(wanted)) < len(seasons))
-    return match_features(matches.where(is_history | shares_unknown_year)).where(is_listed)
+    shares_unknown_year = year.isNull() & F.get(F.sort_array(wanted), 0).isNull()
+    is_history = year.between(F.array_min(wanted) - HISTORY_YEARS, F.array_max(wanted)) | shares_unknown_year
+    # Unlike the test of the label, that of the year is pushed below the table windows.
+    is_wanted = (F.array_contains(wanted, year) | shares_unknown_year) & F.col("season").isin(*seasons)
+    return match_features(with_season_start(matches).where(is_history)).where(is_wanted)
 
 
 def shifted_years(league_years: DataFrame, first: int, last: Column | int) -> DataFrame:
@@ -119,7 +110,7 @@ def running_table(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFrame
     """Each team's season totals and dense rank after each of its fixtures."""
 
     def calculate(fixtures: DataFrame, windows: Windows) -> DataFrame:
-        rows = _with_ranking(_with_totals(_turns(fixtures, "side"), windows, unplayed_as_tie), windows)
+        rows = _with_ranking(_with_totals(_narrow_appearances(fixtures, "side"), windows, unplayed_as_tie), windows)
         return rows.select("match_id", "side", *_TABLE, "matchday", "team", *TOTALS, "ranking")
 
     return per_group(typed_fixtures(matches), _TABLE, calculate)
@@ -129,19 +120,13 @@ def recent_form(matches: DataFrame) -> DataFrame:
     """Each team's mean goal difference and mean points over the five fixtures before each of its own."""
 
     def calculate(fixtures: DataFrame, windows: Windows) -> DataFrame:
-        rows = _with_form(_turns(fixtures, "side"), windows)
+        rows = _with_form(_narrow_appearances(fixtures, "side"), windows)
         n_played = F.col("n_played").cast("int")
         return rows.select("match_id", "side", "league_id", "team", n_played, "goal_form", "points_form")
 
     return per_group(typed_fixtures(matches), _TABLE, calculate)
 
 
-def head_to_head_ratios(matches: DataFrame) -> DataFrame:
-    """For each fixture, its teams' recent meetings and the share that each of them won."""
-    rows = _with_head_to_head(typed_fixtures(matches))
-    return rows.select("match_id", "league_id", "meetings", "home_wins", "away_wins", *_HISTORY_FEATURES)
-
-
 def outcome_by_ranking_gap(features: DataFrame) -> DataFrame:
     """Outcomes of played fixtures by how many places the home team stood above the away team."""
     gap = (F.col("away_ranking") - F.col("home_ranking")).alias("ranking_gap")
@@ -158,10 +143,10 @@ def outcome_by_ranking_gap(features: DataFrame) -> DataFrame:
     )
 
 
-def _turns(fixtures: DataFrame, extra: Column | str) -> DataFrame:
+def _narrow_appearances(fixtures: DataFrame, extra: str) -> DataFrame:
     """Appearances with only what the table windows read, and one ``extra`` column."""
     results = ["gf", "ga", "outcome", "margin", "points"]
-    return appearances(fixtures).select(*_SEASON, "team", *APPEARANCE_ORDER, *results, extra)
+    return appearances(fixtures).selectExpr(*_SEASON, "team", *APPEARANCE_ORDER, *results, extra)
 
 
 def _with_form(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -183,7 +168,7 @@ def _with_totals(rows: DataFrame, windows: Windows, unplayed_as_tie: bool) -> Da
 
 def _with_ranking(rows: DataFrame, windows: Windows) -> DataFrame:
     """Rank the running totals within each matchday. Equal teams share a rank."""
-    rows = rows.withColumn("merit", sum(F.col(name) * weight for name, weight in _RANK_WEIGHTS.items()))
+    rows = rows.withColumn("merit", F.expr(_MERIT))
     rows = windows.running(rows, [*_TABLE, "matchday"], [F.desc_nulls_last("merit")], {"ranking": F.dense_rank()})
     return rows.withColumn("ranking", F.when(F.col("merit").isNotNull(), F.col("ranking"))).drop("merit")
 
@@ -201,35 +186,3 @@ def _with_state_before_matchday(rows: DataFrame, windows: Windows) -> DataFrame:
     rows = windows.overall(rows, [*_SEASON, "team", "matchday"], {"before": F.min(state)})
     rows = windows.overall(rows, [*_SEASON, "team"], {"debut": F.min(turn)})
     return windows.overall(rows, _SEASON, {"n_teams": F.count_if(F.col("debut") == turn)})
-
-
-def _with_head_to_head(fixtures: DataFrame) -> DataFrame:
-    """Count earlier meetings as whole past seasons plus this season so far, with no self-join."""
-    result = F.col("result")
-    winner = F.when(result == HOME_WIN, F.col("home_team")).when(result == AWAY_WIN, F.col("away_team"))
-    flags = {
-        "meetings": F.lit(True),
-        "a_wins": winner.eqNullSafe(F.col("team_a")),
-        "b_wins": winner.eqNullSafe(F.col("team_b")),
-    }
-
-    def calculate(rows: DataFrame, windows: Windows) -> DataFrame:
-        past = {f"past_{name}": F.count_if(flag) for name, flag in flags.items()}
-        so_far = {f"season_{name}": F.count_if(flag) for name, flag in flags.items()}
-        rows = windows.running(rows, [*_PAIR, "season_start"], ["matchday", "division", "match_id"], so_far)
-        rows = windows.earlier(rows, _PAIR, "season_start", HISTORY_YEARS, past)
-        has_year = F.col("season_start").isNotNull()
-        return rows.withColumns(
-            {
-                name: F.when(has_year, F.col(f"past_{name}") + F.col(f"season_{name}") - flag.cast("int")).otherwise(0)
-                for name, flag in flags.items()
-            }
-        )
-
-    counted = per_group(fixtures.select(*_FIXTURE_COLUMNS).withColumns(pairing()), _PAIR, calculate)
-    wins = {
-        f"{side}_wins": F.when(F.col(f"{side}_team") == F.col("team_a"), F.col("a_wins")).otherwise(F.col("b_wins"))
-        for side in ("home", "away")
-    }
-    ratios = {ratio: F.try_divide(count, "meetings") for ratio, count in zip(_HISTORY_FEATURES, wins)}
-    return counted.withColumns(wins).withColumns(ratios)

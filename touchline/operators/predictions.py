@@ -41,7 +41,7 @@ def projected_standings(matches: DataFrame, stored: DataFrame, season: str = RUN
 
     home_win, away_win, draw = SYMBOLS
     pred, is_played = F.col("pred"), F.col("played")
-    own_win = for_side(F.lit(home_win), F.lit(away_win))
+    own_win = for_side(f"'{home_win}'", f"'{away_win}'")
     promised = F.when(pred == own_win, WIN_POINTS).when(pred == draw, TIE_POINTS).when(pred.isin(*SYMBOLS), 0)
     per_copy = {
         "pts": F.col("points"),

@@ -23,15 +23,13 @@ def table_order(points: str = "pts") -> list[Column]:
 
 def tallies() -> dict[str, Column]:
     """Aggregates of appearances: goals for and against, wins, losses and ties."""
-    goals = {name: F.sum(F.coalesce(name, F.lit(0))) for name in ("gf", "ga")}
-    return goals | {letter.lower(): F.count_if(F.col("outcome") == letter) for letter in "WLT"}
+    goals = {name: F.expr(f"sum(coalesce({name}, 0))") for name in ("gf", "ga")}
+    return goals | {letter.lower(): F.expr(f"count_if(outcome = '{letter}')") for letter in "WLT"}
 
 
 def with_points(totals: DataFrame, win_points: int = WIN_POINTS) -> DataFrame:
     """Add goal difference ``gd`` and points ``pts`` to :func:`tallies`."""
-    return totals.withColumns(
-        {"gd": F.col("gf") - F.col("ga"), "pts": F.col("w") * win_points + F.col("t") * TIE_POINTS}
-    )
+    return totals.selectExpr("*", "gf - ga AS gd", f"w * {win_points:d} + t * {TIE_POINTS} AS pts")
 
 
 def league_tables(matches: DataFrame, win_points: int = WIN_POINTS) -> DataFrame:

@@ -7,7 +7,8 @@ from touchline.functions.dates import match_day
 from touchline.functions.scores import is_played
 from touchline.keys import FIXTURE_KEY
 from touchline.operators.cleaning import has_full_key, keyed
-from touchline.operators.features import HISTORY_YEARS, LEAGUE_YEAR, shifted_years
+from touchline.operators.features import LEAGUE_YEAR, shifted_years
+from touchline.operators.head_to_head import HISTORY_YEARS
 
 VERSIONED_VALUES = ["match_date", "match_time", "score"]
 

@@ -8,11 +8,16 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources import filesystem
+from touchline import filesystem
 
 _scope: ContextVar[ExitStack] = ContextVar("staging_scope")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
         root = context.getCheckpointDir()

@@ -108,13 +108,19 @@ def _join_summary(rows: DataFrame, summary: DataFrame, keys: Keys) -> DataFrame:
     return join_null_safe(rows, materialize(summary), keys, "left")
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` is read from, which Spark knows without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+
+
 def hot_groups(rows: DataFrame, keys: Keys) -> DataFrame | None:
     """The keys of the groups that look too large for one task, or ``None`` if there are none.
 
     Sizes are estimated. They decide which route a group takes, never its result.
     """
     limit = max_group_rows(rows.sparkSession)
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < limit * _STORED_BYTES_PER_ROW:
+    if _source_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
         return None
     fraction = min(1.0, _PROBE_HITS / limit)
     hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()

@@ -4,12 +4,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import filesystem
 from touchline.defaults import RUNNING_SEASON, TOP_DIVISION
 from touchline.jobs import forecasting, metrics, prediction_store, training
 from touchline.operators import evaluation, predictions, selection, sketches
 from touchline.operators.cleaning import with_results
 from touchline.plans.staging import new_folder, shared_folder
-from touchline.sources import filesystem
 from touchline.sources.store import Store
 from touchline.sources.tables import load, load_matches, table_path
 

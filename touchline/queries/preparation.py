@@ -6,7 +6,7 @@ from touchline.defaults import TRAINING_SEASONS
 from touchline.jobs import refresh, reports
 from touchline.ml import splitting
 from touchline.ml.inputs import CATEGORIES, InputPreparer, TargetEncoder
-from touchline.operators import features, profiling, selection, sketches
+from touchline.operators import features, head_to_head, profiling, selection, sketches
 from touchline.operators.cleaning import keyed, played
 from touchline.plans.staging import materialize, new_folder
 from touchline.sources.store import Store
@@ -40,7 +40,7 @@ def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of their recent meetings that each fixture's teams won."""
-    return features.head_to_head_ratios(load_matches(spark, data_dir))
+    return head_to_head.head_to_head_ratios(load_matches(spark, data_dir))
 
 
 def outcome_by_ranking_gap(spark: SparkSession, data_dir: str) -> DataFrame:

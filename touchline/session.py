@@ -1,10 +1,14 @@
 """A Spark session for the command line and for local work."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    _LOCAL_JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -10,7 +10,7 @@ from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
-from touchline.sources import filesystem
+from touchline import filesystem
 
 _DATA_PREFIX = "data-"
 

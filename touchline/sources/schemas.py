@@ -97,7 +97,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             columns.append(F.col(field.name).cast(declared))
         else:
             raise SchemaError(f"column {field.name} is {found.simpleString()}, not {declared.simpleString()}")
-    return rows.select(*columns)
+    return rows if rows.schema == schema else rows.select(*columns)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from touchline import filesystem
 from touchline.functions.seasons import season_start
 from touchline.plans.relational import join_null_safe
-from touchline.sources import filesystem, manifests
+from touchline.sources import manifests
 from touchline.sources.schemas import conform, empty_table
 
 _KIND = "touchline.store"

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline import filesystem
 from touchline.plans.staging import materialize
-from touchline.sources import filesystem, schemas
+from touchline.sources import schemas
 from touchline.sources.store import Store
 
 # RFC 4180 quoting with no trimming, so that spaces, quotes and line breaks survive a round trip.

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from touchline.plans.staging import materialize, staging_scope
-from touchline.sources import filesystem
+from touchline import filesystem
+from touchline.plans.staging import is_local, materialize, staging_scope
 from touchline.sources.store import Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows any heap.
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _settings_lock = Lock()
 
 
@@ -65,15 +70,20 @@ def start(
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows any heap, so use RocksDB unless the session names a provider."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for as long as a query needs to copy them."""
+    defaults = dict(_ROCKSDB_STATE)
+    if is_local(spark):
+        # State partitions are never coalesced, and each has a fixed cost per batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock, ExitStack() as undo:
-        if spark.conf.get(_STATE_PROVIDER, None) is None:
-            spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-            undo.callback(spark.conf.unset, _STATE_PROVIDER)
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
         yield
