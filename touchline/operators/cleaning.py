@@ -86,12 +86,6 @@ def appearances(fixtures: DataFrame) -> DataFrame:
     return sides.withColumns(viewpoint).withColumns(verdict)
 
 
-def teams_of(matches: DataFrame, keys: list[str]) -> DataFrame:
-    """The distinct names on either side within each group of ``keys``."""
-    names = matches.select(*keys, F.explode(F.array("home_team", "away_team")).alias("team"))
-    return names.where(F.col("team").isNotNull()).distinct()
-
-
 def label_results(matches: DataFrame) -> DataFrame:
     """Every row's goals, whether it was played, and its outcome as a class and as a symbol."""
     result = F.col("result")
@@ -153,6 +147,7 @@ def with_team_codes(teams: DataFrame, exceptions: DataFrame) -> DataFrame:
 
 def abbreviate_teams(matches: DataFrame, exceptions: DataFrame) -> DataFrame:
     """Every team's code, and whether another team of its league has the same one."""
-    coded = with_team_codes(teams_of(matches, ["league_id"]), exceptions)
+    teams = matches.select("league_id", F.explode(F.array("home_team", "away_team")).alias("team")).dropna().distinct()
+    coded = with_team_codes(teams, exceptions)
     sharing = F.count("*").over(Window.partitionBy("league_id", "team_code"))
     return coded.select("league_id", "team", "team_code", (sharing > 1).alias("collides"))

@@ -1,46 +1,62 @@
 """The home-by-away results table of every season and division.
 
-A table of ``n`` teams has ``n * n`` cells by definition, about as many as a double round robin has
-fixtures. Repeated fixtures are reduced to one before the grid is laid out, so they never multiply it.
+A table of ``n`` teams has ``n * n`` cells by definition, about as many as its teams have fixtures. Only
+first results are shuffled, so repeated fixtures never multiply it, and the empty cells are filled in
+after the last shuffle. Nothing collected here is longer than one row of the table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.keys import TABLE_KEY
-from touchline.operators.cleaning import played, teams_of, with_team_codes
-
-_ROW_KEY = [*TABLE_KEY, "home_team"]
-_CELL_KEY = [*_ROW_KEY, "away_team"]
+from touchline.operators.cleaning import appearances, played, with_team_codes
 
 EMPTY_CELL = "-"
 # Shading fades with the margin and stops changing at this many goals.
 _MAX_SHADED_MARGIN = 5
 
 
-def _meetings(matches: DataFrame) -> DataFrame:
-    return played(matches).where(F.col("home_team") != F.col("away_team"))
-
-
-def _cells(meetings: DataFrame, teams: DataFrame) -> DataFrame:
-    """One cell per host and visitor with their first result, and the visitor's other columns in ``teams``."""
-    first_result = meetings.groupBy(*_CELL_KEY).agg(
-        *(F.min_by(goals, "match_id").alias(goals) for goals in ("home_goals", "away_goals"))
+def _hosts(matches: DataFrame) -> DataFrame:
+    """One row per table and ``team``, with the map ``hosted`` from each visitor to their first result."""
+    first_results = (
+        played(matches)
+        .where(F.col("home_team") != F.col("away_team"))
+        .groupBy(*TABLE_KEY, "home_team", "away_team")
+        .agg(*(F.min_by(goals, "match_id").alias(goals) for goals in ("home_goals", "away_goals")))
     )
-    hosts = teams.select(*TABLE_KEY, F.col("team").alias("home_team"))
-    grid = hosts.join(teams.withColumnRenamed("team", "away_team"), TABLE_KEY)
-    home, away = F.col("home_goals"), F.col("away_goals")
-    return grid.join(first_result, _CELL_KEY, "left").withColumns(
-        {
-            "score": F.coalesce(F.concat(home, F.lit(":"), away), F.lit(EMPTY_CELL)),
-            "goal_diff": F.coalesce(home - away, F.lit(0)),
-        }
+    cell = F.struct(F.concat_ws(":", "gf", "ga").alias("score"), "margin")
+    at_home = F.when(~F.col("is_away"), F.struct("opponent", cell))
+    return (
+        appearances(first_results.repartition(*TABLE_KEY))
+        .groupBy(*TABLE_KEY, "team")
+        .agg(F.map_from_entries(F.collect_list(at_home)).alias("hosted"))
     )
 
 
+def _whole_table(value: Column | str) -> Column:
+    """The ordered list of a value of every team in the table."""
+    return F.sort_array(F.collect_list(value).over(Window.partitionBy(*TABLE_KEY)))
+
+
+def _score(visitor: Column) -> Column:
+    return F.coalesce(F.try_element_at("hosted", visitor)["score"], F.lit(EMPTY_CELL))
+
+
+def _goal_diff(visitor: Column) -> Column:
+    return F.coalesce(F.try_element_at("hosted", visitor)["margin"], F.lit(0))
+
+
 def cross_result_cells(matches: DataFrame) -> DataFrame:
     """Every cell as a row, with who won it and how strongly to shade it."""
-    meetings, goal_diff = _meetings(matches), F.col("goal_diff")
+    rows = _hosts(matches).withColumn("visitors", _whole_table("team"))
+    visitor, goal_diff = F.col("away_team"), F.col("goal_diff")
+    cells = rows.withColumn("away_team", F.explode("visitors")).select(
+        *TABLE_KEY,
+        F.col("team").alias("home_team"),
+        visitor,
+        _score(visitor).alias("score"),
+        _goal_diff(visitor).alias("goal_diff"),
+    )
     cell_class = (
         F.when(F.col("score") == EMPTY_CELL, "empty")
         .when(goal_diff > 0, "home")
@@ -49,23 +65,22 @@ def cross_result_cells(matches: DataFrame) -> DataFrame:
     )
     margin = F.least(F.abs(goal_diff), F.lit(_MAX_SHADED_MARGIN))
     intensity = F.when(goal_diff != 0, 0.5 + 0.5 * (1 - margin / _MAX_SHADED_MARGIN))
-    return _cells(meetings, teams_of(meetings, TABLE_KEY)).select(
-        *_CELL_KEY, "score", "goal_diff", cell_class.alias("cell_class"), intensity.alias("intensity")
-    )
+    return cells.withColumns({"cell_class": cell_class, "intensity": intensity})
 
 
 def cross_results_matrix(matches: DataFrame, code_exceptions: DataFrame) -> DataFrame:
     """One row per host, with its cells in the order of the visitors' codes. Shared codes are numbered."""
-    meetings = _meetings(matches)
     same_code = Window.partitionBy(*TABLE_KEY, "team_code")
     suffix = F.when(F.count("*").over(same_code) > 1, F.row_number().over(same_code.orderBy("team")))
-    teams = with_team_codes(teams_of(meetings, TABLE_KEY), code_exceptions)
-    teams = teams.withColumn("heading", F.concat_ws("", "team_code", suffix))
-    cell = F.struct("team_code", "away_team", "heading", "score", "goal_diff")
-    rows = _cells(meetings, teams).groupBy(*_ROW_KEY).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    return rows.select(
-        *_ROW_KEY,
-        F.col("cells.heading").alias("away_codes"),
-        F.col("cells.score").alias("scores"),
-        F.col("cells.goal_diff").alias("goal_diffs"),
+    return (
+        with_team_codes(_hosts(matches), code_exceptions)
+        .withColumn("heading", F.concat_ws("", "team_code", suffix))
+        .withColumn("visitors", _whole_table(F.struct("team_code", "team", "heading")))
+        .select(
+            *TABLE_KEY,
+            F.col("team").alias("home_team"),
+            F.col("visitors.heading").alias("away_codes"),
+            F.transform("visitors.team", _score).alias("scores"),
+            F.transform("visitors.team", _goal_diff).alias("goal_diffs"),
+        )
     )

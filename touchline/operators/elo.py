@@ -1,8 +1,8 @@
 """Elo ratings: every team's current strength after replaying its league's results in date order.
 
 Each match depends on the ones before it, so a replay is sequential. Spark sorts the results and streams
-them through a task that keeps only one rating per team. A league too large for that is replayed one
-football year at a time, during which its divisions never meet and so run side by side.
+them through a task that keeps only one rating per team. A league too large for that is replayed in
+periods as short as one football year, during which its divisions never meet and so run side by side.
 """
 
 from collections import Counter
@@ -19,6 +19,7 @@ from touchline.functions.dates import match_day
 from touchline.keys import TEAM_KEY
 from touchline.operators.cleaning import played
 from touchline.plans.components import connected_teams
+from touchline.plans.limits import max_group_rows
 from touchline.plans.staging import materialize
 from touchline.plans.windows import hot_groups
 from touchline.sources.schemas import empty_table
@@ -28,7 +29,7 @@ K_FACTOR = 20
 # A lead of this many points makes a team's expected score ten times its opponent's.
 _SCALE = 400
 
-_FOOTBALL_YEAR = ["league_id", "year"]
+_LEAGUE_PERIOD = ["league_id", "period"]
 _RATINGS = "league_id bigint, team string, games bigint, rating double"
 
 
@@ -51,7 +52,7 @@ def elo_ratings(matches: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     if large is None:
         return _replay_whole(results, k_factor)
     ordinary = _replay_whole(results.join(large, "league_id", "left_anti"), k_factor)
-    return ordinary.unionByName(_replay_by_year(results.join(large, "league_id", "left_semi"), k_factor))
+    return ordinary.unionByName(_replay_in_periods(results.join(large, "league_id", "left_semi"), k_factor))
 
 
 def _replay_whole(results: DataFrame, k_factor: float) -> DataFrame:
@@ -59,17 +60,19 @@ def _replay_whole(results: DataFrame, k_factor: float) -> DataFrame:
     return _replay(results.withColumns(start), k_factor)
 
 
-def _replay_by_year(results: DataFrame, k_factor: float) -> DataFrame:
-    """Replay July to June, each connected set of teams on its own. Dates span a hundred years at most."""
+def _replay_in_periods(results: DataFrame, k_factor: float) -> DataFrame:
+    """Replay period after period, each connected set of teams on its own, carrying the ratings in a table."""
     results = materialize(results.withColumn("year", F.year(F.add_months("day", -6))))
-    components = materialize(connected_teams(results, _FOOTBALL_YEAR)).withColumnRenamed("team", "home_team")
-    placed = results.join(components, [*_FOOTBALL_YEAR, "home_team"])
-    # Ordered by year on disk, so that each step reads only its own.
-    placed = materialize(placed.repartitionByRange("year", "match_id").sortWithinPartitions("year"))
+    starts = _period_starts(results)
+    results = results.withColumn("period", F.coalesce(*(F.when(F.col("year") >= year, year) for year in starts[::-1])))
+    components = materialize(connected_teams(results, _LEAGUE_PERIOD)).withColumnRenamed("team", "home_team")
+    placed = results.join(components, [*_LEAGUE_PERIOD, "home_team"])
+    # Ordered on disk, so that each step reads only its own period.
+    placed = materialize(placed.repartitionByRange("period", "match_id").sortWithinPartitions("period"))
 
     ratings = empty_table(results.sparkSession, StructType.fromDDL(_RATINGS))
-    for (year,) in sorted(placed.select("year").distinct().collect()):
-        rows = placed.where(F.col("year") == year)
+    for start in starts:
+        rows = placed.where(F.col("period") == start)
         for side in ("home", "away"):
             carried = ratings.drop("games").withColumnsRenamed({"team": f"{side}_team", "rating": f"{side}_start"})
             rows = rows.join(carried, ["league_id", f"{side}_team"], "left").fillna(START_RATING, f"{side}_start")
@@ -82,6 +85,21 @@ def _replay_by_year(results: DataFrame, k_factor: float) -> DataFrame:
     return ratings
 
 
+def _period_starts(results: DataFrame) -> list[int]:
+    """The first year of each period. Years run from July to June, and small ones are joined up to a task's size.
+
+    Dates span a century, which bounds the number of periods.
+    """
+    limit = max_group_rows(results.sparkSession)
+    starts, room = [], 0
+    for year, n_rows in sorted(results.groupBy("year").count().collect()):
+        if n_rows > room:
+            starts.append(year)
+            room = limit
+        room -= n_rows
+    return starts
+
+
 def _replay(results: DataFrame, k_factor: float) -> DataFrame:
     """Replay each league's ``component``. A team enters with the start rating on its first row."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions import dates
 from touchline.functions.seasons import season_start
 from touchline.keys import TABLE_KEY
-from touchline.operators.cleaning import keyed, played, teams_of, with_kickoff
+from touchline.operators.cleaning import keyed, played, with_kickoff
 from touchline.plans.components import connected_teams
 
 
@@ -30,13 +30,17 @@ def _timed(matches: DataFrame) -> DataFrame:
 
 def season_calendar(matches: DataFrame) -> DataFrame:
     """Every season and division with its start year, its matchdays and its numbers of teams and fixtures."""
-    fixtures = keyed(matches)
-    sizes = teams_of(fixtures, TABLE_KEY).groupBy(*TABLE_KEY).agg(F.count("*").alias("n_teams"))
-    calendars = fixtures.groupBy(*TABLE_KEY).agg(
-        F.sort_array(F.collect_set("matchday")).alias("matchdays"), F.count("*").alias("n_fixtures")
+    teams = F.array_union(F.collect_set("home_team"), F.collect_set("away_team"))
+    return (
+        keyed(matches)
+        .groupBy(*TABLE_KEY)
+        .agg(
+            season_start(F.col("season")).alias("season_start"),
+            F.sort_array(F.collect_set("matchday")).alias("matchdays"),
+            F.size(teams).cast("bigint").alias("n_teams"),
+            F.count("*").alias("n_fixtures"),
+        )
     )
-    year = season_start(F.col("season")).alias("season_start")
-    return calendars.join(sizes, TABLE_KEY).select(*TABLE_KEY, year, "matchdays", "n_teams", "n_fixtures")
 
 
 def division_groups(matches: DataFrame) -> DataFrame:
