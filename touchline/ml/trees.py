@@ -62,7 +62,10 @@ class Cell:
             yield self._grow_bundle(draws << self.labels * _TALLY_BITS, max_depth, min_leaf, random)
 
     def _grow_bundle(self, sample: np.ndarray, max_depth: int, min_leaf: int, random: np.random.Generator) -> Bundle:
-        """Split all nodes of a level at once. ``node``, ``row`` and ``tally`` describe the rows still in play."""
+        """Split all nodes of a level at once. ``sample`` has one line per tree, with each row's draws as a tally.
+
+        ``node``, ``row`` and ``tally`` describe the drawn rows that have not yet reached a leaf.
+        """
         node, row = np.nonzero(sample)
         tally, row, totals = sample[node, row], row * self.n_inputs, sample.sum(1)
         levels, gains = [], np.zeros(self.n_inputs)
@@ -105,6 +108,7 @@ class Cell:
         for inputs in candidates:
             histogram = np.zeros(n_nodes * _N_BINS, int)
             np.add.at(histogram, first_bar + self._bins_of(row, node, inputs), tally)
+            # Every filled bar is a possible cut, with its own and the node's earlier bars on the left.
             bars = np.flatnonzero(histogram != 0)
             owner = bars // _N_BINS
             left = histogram.take(bars).cumsum() - earlier.take(owner)
@@ -116,6 +120,7 @@ class Cell:
             cut = np.flatnonzero(purity == best.take(owner))
             owner = owner.take(cut)
             chosen[owner], best_left[owner] = inputs.take(owner), left.take(cut)
+            # The threshold lies half way to the next filled bar.
             last_bin[owner] = (bars.take(cut) + bars.take(cut + 1) - 1) // 2 - owner * _N_BINS
         return best, chosen, last_bin, best_left
 

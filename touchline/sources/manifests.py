@@ -38,6 +38,8 @@ def latest(spark: SparkSession, root: str) -> dict | None:
     def is_missing(version: int) -> bool:
         return not filesystem.is_file(spark, _manifest_path(root, version))
 
+    if filesystem.is_file(spark, root):
+        return None
     beyond = 1
     while not is_missing(beyond):
         beyond *= 2
