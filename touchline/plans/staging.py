@@ -38,7 +38,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, **parquet_options) -> DataFrame:
     """Compute ``rows`` once and return them as a table that is removed when the application ends.
 
     Besides cutting lineage, this gives the planner the table's true size, so that it is broadcast
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
     system, location = filesystem.locate(spark, path)
     scope = _scope.get(None)
     if scope is None:
