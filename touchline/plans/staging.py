@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import filesystem
 
 _scope: ContextVar[ExitStack] = ContextVar("staging_scope")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -28,8 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-        root = context.getCheckpointDir()
+        root = tempfile.gettempdir()
     return f"{root.rstrip('/')}/touchline-{context.applicationId}"
 
 
@@ -53,7 +54,16 @@ def materialize(rows: DataFrame, session: SparkSession | None = None, **parquet_
         system.deleteOnExit(location)
     else:
         scope.callback(system.delete, location, True)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        system, location = filesystem.locate(table.sparkSession, _folders.pop(table))
+        system.delete(location, True)
 
 
 @contextmanager
