@@ -18,8 +18,9 @@ from touchline.llm.resources import stage, use_small_batches
 
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 _LENGTH_MASK = 2**16 - 1
-# Cuts are this many times rarer before a chunk has its usual size, and as many times likelier after it.
-_NORMALISATION = 4
+# Cuts are this many times rarer before a chunk has its usual size, and as many times likelier after it. More would
+# even out the sizes further, but the cuts would take longer to fall back into step after an edit.
+_NORMALISATION = 2
 
 
 def fingerprint(text: Column | str, chunk_bytes: int = 64) -> Column:
@@ -79,7 +80,9 @@ def _length(chunk: Column) -> Column:
     return chunk.bitwiseAND(_LENGTH_MASK)
 
 
-def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerprint", chunk_bytes: int = 64) -> DataFrame:
+def with_fingerprint(
+    rows: DataFrame, text: str = "text", name: str = "fingerprint", chunk_bytes: int = 64
+) -> DataFrame:
     """Every row with the :func:`fingerprint` of column ``text`` as column ``name``, which replaces one so named."""
     use_small_batches(rows.sparkSession)
     return rows.withColumn(name, fingerprint(text, chunk_bytes))
