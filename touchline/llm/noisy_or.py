@@ -18,6 +18,8 @@ def fit_noisy_or(bags: pa.Table, n_cues: int, sparsity: float) -> tuple[float, n
     that explain many documents win, and those that merely stood near them drop to zero.
     """
     labels, cued = bags["label"].to_numpy(), bags["cued"].combine_chunks()
+    if not labels.any():
+        return _LOWEST_BIAS, np.zeros(n_cues)
     bag_of, sentences = cued.value_parent_indices().to_numpy(), cued.flatten()
     sentence_of, cues = sentences.value_parent_indices().to_numpy(), sentences.flatten().to_numpy()
     plain = bags["n_sentences"].to_numpy() - cued.value_lengths().to_numpy()
