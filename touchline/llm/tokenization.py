@@ -81,12 +81,13 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     This undoes :func:`encode`, except that SentencePiece reads its own space mark as a space. Control ids give
     nothing, ids that the model lacks give its unknown sign, and bytes that are not UTF-8 give U+FFFD.
     """
-    surfaces, unknown_id, space_byte = pa.array(model.surfaces, pa.binary()), model.unknown_id, model.byte_ids[32]
+    surfaces, unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
     silent = {number for number, surface in enumerate(model.surfaces) if not surface}
+    word_starts = {number for piece, (number, _) in model.pieces.items() if piece.startswith(" ")}
 
     def readable(spelled: bytes, row: pa.ListScalar) -> str:
         first = next((number.as_py() for number in row.values if number.as_py() not in silent), None)
-        return (spelled if first == space_byte else spelled.removeprefix(b" ")).decode(errors="replace")
+        return (spelled[1:] if first in word_starts else spelled).decode(errors="replace")
 
     @F.arrow_udf("string")
     def spell(rows: pa.Array) -> pa.Array:
