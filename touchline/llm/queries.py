@@ -74,7 +74,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = toxicity.train(documents, spark.read.parquet(table_path(data_dir, "labels")).where(~held_out))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "offending")
+    scored = toxicity.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "offending")
 
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
