@@ -21,6 +21,14 @@ def pack(documents: DataFrame, *key_columns: str) -> DataFrame:
     return documents.select(document_key(*key_columns), F.struct("*").alias("row"))
 
 
+def attach(rows: DataFrame, findings: DataFrame, on: str = "key", how: str = "left") -> DataFrame:
+    """Join a table that grows with the corpus, by the same sort-merge join at every size.
+
+    Spark would broadcast it while its compressed files are small, but their size does not bound the memory it takes.
+    """
+    return rows.join(findings.hint("merge"), on, how)
+
+
 def one_row_each(packed: DataFrame) -> DataFrame:
     """One row for each key, the same one in every run."""
     return first_per_group(packed, ["key"], [F.to_json(F.col("row").dropFields("text"))])

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import document_key
+from touchline.llm.documents import attach, document_key
 from touchline.llm.expressions import or_empty, total
 from touchline.llm.resources import stage, use_small_batches
 
@@ -103,4 +103,4 @@ def containment_in_corpus(documents: DataFrame, corpus: DataFrame, chunk_bytes:
         .agg(total(F.collect_set("chunk"), _length).alias("bytes_found"))
     )
     share = F.coalesce(F.try_divide("bytes_found", total("fingerprint", _length)), F.lit(0.0))
-    return prints.join(stage(found), "key", "left").select("key.doc_id", share.alias("containment"))
+    return attach(prints, stage(found)).select("key.doc_id", share.alias("containment"))

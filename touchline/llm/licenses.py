@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import document_key
+from touchline.llm.documents import attach, document_key
 from touchline.llm.expressions import constant, indexes_where, let, or_empty, words
 from touchline.llm.license_templates import PHRASES, TEMPLATES
 from touchline.llm.resources import stage
@@ -47,7 +47,7 @@ def scan_licenses(
     )
     mentioned = documents.select(document_key(), _mentions(F.col("text"), phrases).alias("found"))
     starts, named = F.col("found.places.start"), F.array_sort(F.array_distinct("found.places.label"))
-    return mentioned.join(stage(quoted), "key", "left").select(
+    return attach(mentioned, stage(quoted)).select(
         "key.doc_id",
         "found.n_words",
         F.size(starts).cast("long").alias("n_mentions"),

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import document_key, one_row_each, pack, unpack
+from touchline.llm.documents import attach, document_key, one_row_each, pack, unpack
 from touchline.llm.expressions import word_count
 from touchline.llm.knapsack import fit_budget
 from touchline.llm.resources import stage
@@ -43,7 +43,7 @@ def mix(
 ) -> DataFrame:
     """Each document, with all its columns, as many times as :func:`plan_mixture` takes it."""
     plan = _plan(documents, weights, budget_share, max_epochs, seed)
-    taken = one_row_each(pack(documents, "source")).join(stage(plan.select("key", "copies")), "key")
+    taken = attach(one_row_each(pack(documents, "source")), stage(plan.select("key", "copies")), how="inner")
     return unpack(taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import document_key, pack, unpack, with_text
+from touchline.llm.documents import attach, document_key, pack, unpack, with_text
 from touchline.llm.expressions import indexes_where, let, or_empty, words
 from touchline.llm.resources import stage
 from touchline.plans.staging import release
@@ -121,7 +121,7 @@ def _with_boilerplate(keyed: DataFrame, documents: DataFrame, rules: QualityRule
         .agg(numbers.alias("boilerplate"), (1 - lost / F.max("all_letters")).alias("letters_left"))
     )
     release(lines, frequent)
-    judged = keyed.join(losses, "key", "left").withColumn("letters_left", F.coalesce("letters_left", F.lit(1.0)))
+    judged = attach(keyed, losses).withColumn("letters_left", F.coalesce("letters_left", F.lit(1.0)))
     return judged.withColumn("depleted", F.col("letters_left") < rules.min_letters_left)
 
 
