@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import data_folder, run_sql, values
 from touchline.operators.features import ENGINEERED_FEATURES
+from touchline.operators.sketches import season_coverage
 from touchline.queries import forecasts, matches, preparation
 from touchline.queries.definitions import definition
 
@@ -57,5 +58,20 @@ def test_season_coverage(spark, data_dir):
         assert found[3:] == pytest.approx(expected[3:], rel=0.05, abs=2)
 
 
+def test_coverage_estimates_ignore_repeats_order_and_partitioning(spark):
+    # Seasons of 1, 2, 4, ... 32,768 pairings take a sketch through all of its forms.
+    rows = spark.range(1, 2**16, numPartitions=1).selectExpr(
+        "id % 7 league_id",
+        "string(floor(log2(id))) season",
+        "1 division",
+        "1 matchday",
+        "string(id % 2003) home_team",
+        "string(-id div 1999) away_team",
+    )
+    expected = values(season_coverage(rows))
+    for altered in (rows.union(rows).repartition(5), rows.sortWithinPartitions("home_team"), rows.repartition(40)):
+        assert [row[3:] for row in values(season_coverage(altered))] == [row[3:] for row in expected]
+
+
 def test_an_empty_archive_has_a_total_of_nothing(spark, empty_dir):
     assert values(matches.approx_season_coverage(spark, empty_dir)) == [(True, "all", 0, 0, 0)]

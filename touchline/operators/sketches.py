@@ -43,6 +43,15 @@ def feature_quantiles(features: DataFrame) -> DataFrame:
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A distinct count that depends on the set of values alone.
+
+    A sketch that was never merged reports a running estimate, which depends on the order of the rows. Merging it with
+    itself changes no register and makes it estimate from the registers.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def season_coverage(matches: DataFrame) -> DataFrame:
     """The numbers of fixtures, teams and pairings per season, and in a total row over all seasons."""
 
@@ -60,8 +69,8 @@ def season_coverage(matches: DataFrame) -> DataFrame:
     )
     estimates = [
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_fixtures"),
-        F.hll_sketch_estimate(F.hll_union_agg("teams")).alias("approx_teams"),
-        F.hll_sketch_estimate(F.hll_union_agg("pairings")).alias("approx_pairings"),
+        _estimate(F.hll_union_agg("teams")).alias("approx_teams"),
+        _estimate(F.hll_union_agg("pairings")).alias("approx_pairings"),
     ]
     each = seasons.groupBy(F.lit(False).alias("is_total"), "season").agg(*estimates)
     return each.unionByName(seasons.agg(F.lit(True).alias("is_total"), F.lit("all").alias("season"), *estimates))
