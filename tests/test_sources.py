@@ -76,6 +76,40 @@ def test_leagues_in_other_buckets_are_not_read(spark, folder):
     assert (7,) in nearby and len(nearby) < 20
 
 
+def many_leagues(spark, first: int, last: int):
+    return spark.range(first, last).selectExpr("id", "id % 300 league_id", "string(2005 + id % 17 div 16 * 16) season")
+
+
+def rewritten_by_one_upsert(store: Store) -> int:
+    before = set(store.read().inputFiles())
+    store.upsert(many_leagues(store.spark, 7, 8), ["league_id", "season", "id"])
+    return store.spark.read.parquet(*set(store.read().inputFiles()) - before).count()
+
+
+def test_a_one_row_upsert_rewrites_a_small_share_of_the_store(spark, folder):
+    store = Store(spark, folder).start_with(many_leagues(spark, 0, 200_000))
+    assert rewritten_by_one_upsert(store) < 0.06 * 200_000
+    opened = spark.read.parquet(*store.read_period("2021").inputFiles())
+    assert values(opened.select("season").distinct()) == [("2021",)]
+
+
+def test_a_season_gets_more_buckets_as_it_grows(spark, folder):
+    store = Store(spark, folder).start_with(many_leagues(spark, 0, 300))
+    store.append(many_leagues(spark, 300, 60_000))
+    assert rewritten_by_one_upsert(store) < 0.12 * 60_000
+    assert_same_rows(store.read(), many_leagues(spark, 0, 60_000))
+
+
+def test_retention_removes_only_superseded_folders_that_this_writer_made(spark, store, folder):
+    later = Store(spark, folder)
+    for match_id in (8, 9):
+        later.upsert(match_table(spark, [fixture(match_id=match_id)]), FIXTURE_KEY)
+    superseded, (removed,) = later.superseded_folders(), later.remove_superseded()
+    assert len(superseded) == 2 and not Path(removed).exists()
+    assert later.superseded_folders() == [name for name in superseded if name != removed]
+    assert values(later.read(), "match_id") == [(3,), (4,), (9,)]
+
+
 def test_a_stop_before_the_commit_loses_nothing(spark, store, two_seasons, monkeypatch):
     def stop(*args, **kwargs):
         raise KeyboardInterrupt

@@ -1,7 +1,7 @@
 """Numbered JSON files that say which Parquet folders make up a table or a model.
 
 Data is always written to a new folder and takes effect when the next manifest names it. A job that
-stops half way therefore changes nothing, and nothing that was stored is ever deleted.
+stops half way therefore changes nothing.
 """
 
 import json

@@ -5,8 +5,10 @@ wrong moment. A store is divided into parts by season and league; an update writ
 the parts it touches and then switches to them with one manifest.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +17,31 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from touchline import filesystem
 from touchline.functions.seasons import season_start
 from touchline.plans.relational import join_null_safe
+from touchline.plans.staging import materialize, staging_scope
 from touchline.sources import manifests
 from touchline.sources.schemas import conform, empty_table
 
 _KIND = "touchline.store"
 
-# Periods are dealt to this many slots in turn, which bounds the number of parts whatever the
-# labels are and keeps the running season apart from the recent ones.
-_TIME_SLOTS = 16
+# A period of n rows gets sqrt(n / 256) league buckets, so the number of files and the rows that one change rewrites
+# grow equally slowly: 8 buckets for 16,000 rows, 2,000 for a billion.
+_BUCKET_SCALE = 256
+_MAX_BUCKETS = 100_000
+# Periods outside these years share one slot, so stray labels cannot multiply the parts.
+_FIRST_YEAR, _LAST_YEAR = 1850, 2100
 
 
 @dataclass(frozen=True)
 class Store:
     """The store at ``path``, to which one job writes at a time.
 
-    Rows are placed by ``league_id`` and by a period column, which is named when the store is created:
-    a season label, a start year or a day.
+    Rows are placed by a period column, which is named when the store is created (a season label, a start year or a
+    day), and within each period by ``league_id``. A period is dealt into more buckets as it grows.
     """
 
     spark: SparkSession
     path: str
+    _written: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def exists(self) -> bool:
         """Whether a store has been written here."""
@@ -47,13 +54,21 @@ class Store:
         With ``near``, only the parts that hold its leagues and periods are scanned.
         """
         manifest = self._manifest()
-        return self._scan(manifest, manifest["parts"] if near is None else _parts_of(near, manifest))
+        return self._scan(manifest, manifest["parts"] if near is None else _count_by_part(near, manifest))
 
-    def write(self, rows: DataFrame, period: str = "season", league_buckets: int | None = None) -> None:
-        """Make ``rows`` the whole content. By default there is about one part per core of the cluster."""
+    def read_period(self, period: object) -> DataFrame:
+        """The current rows of one period, for which no other period's files are opened."""
+        manifest = self._manifest()
+        asked = self.spark.range(1).select(F.lit(period).alias(manifest["period"]))
+        slot = asked.select(_slot(asked, manifest)).first()[0]
+        rows = self._scan(manifest, [part for part in manifest["parts"] if _slot_of(part) == str(slot)])
+        return rows.where(F.col(manifest["period"]) == period)
+
+    def write(self, rows: DataFrame, period: str = "season", league_buckets: int = 1) -> None:
+        """Make ``rows`` the whole content. No period gets fewer than ``league_buckets`` buckets."""
         previous = manifests.latest(self.spark, self.path) and self._manifest()
-        layout = self._new_layout(rows.schema, period, league_buckets)
-        manifests.commit(self.spark, self.path, layout | {"parts": self._write_parts(rows, layout)}, previous)
+        layout = _new_layout(rows.schema, period, league_buckets=league_buckets)
+        manifests.commit(self.spark, self.path, self._with_rows(layout, rows), previous)
 
     def start_with(self, rows: DataFrame, period: str = "season") -> "Store":
         """Write ``rows`` unless the store already exists."""
@@ -61,17 +76,16 @@ class Store:
             self.write(rows, period)
         return self
 
-    def start_empty(self, schema: StructType, period: str = "season") -> "Store":
-        """Create the store without rows unless it already exists."""
+    def start_empty(self, schema: StructType, period: str = "season", order: Sequence[str] = ()) -> "Store":
+        """Create the store without rows unless it already exists. Its files will be sorted by ``order``."""
         if not self.exists():
-            manifests.commit(self.spark, self.path, self._new_layout(schema, period), after=None)
+            manifests.commit(self.spark, self.path, _new_layout(schema, period, order), after=None)
         return self
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without reading or rewriting any stored ones."""
+        """Add ``rows``. Stored ones are rewritten only where a period outgrows its buckets."""
         manifest = self._manifest()
-        stored, added = manifest["parts"], self._write_parts(rows, manifest)
-        self._commit(manifest, parts=stored | {part: stored.get(part, []) + new for part, new in added.items()})
+        manifests.commit(self.spark, self.path, self._with_rows(manifest, rows), manifest)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Swap the stored rows that match a row of ``scope`` for ``rows``, which all lie in that scope.
@@ -79,13 +93,12 @@ class Store:
         ``scope`` holds key columns, among them ``league_id`` and the period column.
         """
         manifest = self._manifest()
-        touched = _parts_of(scope, manifest)
+        touched = _count_by_part(scope, manifest)
         if not touched:
             return
         kept = join_null_safe(self._scan(manifest, touched), scope, scope.columns, "left_anti")
-        rewritten = self._write_parts(kept.unionByName(rows), manifest)
-        untouched = {part: folders for part, folders in manifest["parts"].items() if part not in touched}
-        self._commit(manifest, parts=untouched | rewritten)
+        updated = self._with_rows(_without(manifest, touched), kept.unionByName(rows))
+        manifests.commit(self.spark, self.path, updated, manifest)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` replace every stored row with the same ``keys``, or join the store if there is none."""
@@ -95,24 +108,32 @@ class Store:
         """Add the columns of ``schema`` that the store lacks, and name them. Stored rows read them as null."""
         manifest = self._manifest()
         stored = StructType.fromJson(manifest["schema"])
-        missing = [StructField(field.name, field.dataType) for field in schema if field.name not in stored.names]
+        missing = [StructField(column.name, column.dataType) for column in schema if column.name not in stored.names]
         if missing:
-            self._commit(manifest, schema=StructType(stored.fields + missing).jsonValue())
-        return [field.name for field in missing]
+            wider = manifest | {"schema": StructType(stored.fields + missing).jsonValue()}
+            manifests.commit(self.spark, self.path, wider, manifest)
+        return [column.name for column in missing]
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the current rows do not use. They may be cleared away while no job is running."""
-        in_use = {folder for folders in self._manifest()["parts"].values() for folder in folders}
-        return [f"{self.path}/{name}" for name in manifests.data_folders(self.spark, self.path) if name not in in_use]
-
-    def _new_layout(self, schema: StructType, period: str, league_buckets: int | None = None) -> dict:
-        return {
-            "kind": _KIND,
-            "schema": schema.toNullable().jsonValue(),
-            "period": period,
-            "league_buckets": league_buckets or max(1, self.spark.sparkContext.defaultParallelism // _TIME_SLOTS),
-            "parts": {},
-        }
+        """The folders that the current rows do not use. They may be cleared away while no job is running."""
+        found = (
+            f"{self.path}/{folder}/{part}"
+            for folder in manifests.data_folders(self.spark, self.path)
+            for part in self._parts_in(folder)
+        )
+        return sorted(set(found) - self._folders_in_use())
+
+    def remove_superseded(self) -> list[str]:
+        """Delete the superseded folders that this very object wrote, and name them.
+
+        Call it once nothing reads an older state. What other runs left is only listed, by :meth:`superseded_folders`.
+        """
+        unused = sorted(self._written - self._folders_in_use())
+        for folder in unused:
+            system, location = filesystem.locate(self.spark, folder)
+            system.delete(location, True)
+            self._written.remove(folder)
+        return unused
 
     def _manifest(self) -> dict:
         manifest = manifests.latest(self.spark, self.path)
@@ -120,34 +141,88 @@ class Store:
             raise ValueError(f"{self.path} is not a store")
         return manifest
 
-    def _commit(self, manifest: dict, **changes) -> None:
-        manifests.commit(self.spark, self.path, manifest | changes, after=manifest)
+    def _folders(self, manifest: dict, parts: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{folder}/{part}" for part in parts for folder in manifest["parts"].get(part, {})]
+
+    def _folders_in_use(self) -> set[str]:
+        manifest = self._manifest()
+        return set(self._folders(manifest, manifest["parts"]))
+
+    def _parts_in(self, folder: str) -> list[str]:
+        return [name for name in filesystem.list_names(self.spark, f"{self.path}/{folder}") if name.startswith("part=")]
 
-    def _scan(self, manifest: dict, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [f"{self.path}/{folder}/{part}" for part in parts for folder in manifest["parts"].get(part, [])]
+    def _scan(self, manifest: dict, parts: Iterable[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(manifest["schema"]), self._folders(manifest, parts)
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def _write_parts(self, rows: DataFrame, manifest: dict) -> dict[str, list[str]]:
+    def _with_rows(self, manifest: dict, rows: DataFrame) -> dict:
+        """Write ``rows`` to a new folder, and return the manifest that adds them to the store."""
         folder = manifests.new_data_folder()
-        rows = conform(rows, StructType.fromJson(manifest["schema"]))
-        # Rebalancing spreads a large part over many writers and gives a small one a single file.
-        placed = rows.withColumn("part", _part_number(rows, manifest)).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
-        return {name: [folder] for name in names if name.startswith("part=")}
+        with staging_scope():
+            rows = materialize(conform(rows, StructType.fromJson(manifest["schema"])))
+            sizes = _count_by_part(rows, manifest)
+            if grown := _outgrown(manifest, sizes):
+                moved = [part for part in manifest["parts"] if _slot_of(part) in grown]
+                rows = rows.unionByName(self._scan(manifest, moved))
+                manifest = _without(manifest, moved) | {"buckets": manifest["buckets"] | grown}
+                sizes = _count_by_part(rows, manifest)
+            # Rebalancing spreads a large part over many writers and gives a small one a single file.
+            placed = rows.withColumn("part", _part_number(rows, manifest)).hint("rebalance", "part")
+            ordered = placed.sortWithinPartitions("part", *manifest["order"])
+            ordered.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        self._written.update(f"{self.path}/{folder}/{part}" for part in sizes)
+        stored = manifest["parts"]
+        return manifest | {"parts": stored | {part: stored.get(part, {}) | {folder: n} for part, n in sizes.items()}}
+
+
+def _new_layout(schema: StructType, period: str, order: Sequence[str] = (), league_buckets: int = 1) -> dict:
+    """``buckets`` will hold the bucket count of each period that grew, and ``parts`` the rows in each folder."""
+    return {
+        "kind": _KIND,
+        "schema": schema.toNullable().jsonValue(),
+        "period": period,
+        "order": list(order),
+        "league_buckets": league_buckets,
+        "buckets": {},
+        "parts": {},
+    }
+
+
+def _without(manifest: dict, parts: Iterable[str]) -> dict:
+    return manifest | {"parts": {part: manifest["parts"][part] for part in manifest["parts"].keys() - set(parts)}}
+
+
+def _outgrown(manifest: dict, added: dict[str, int]) -> dict[str, int]:
+    """New bucket counts for the periods that need at least twice as many as they have, so that rows seldom move."""
+    totals = Counter()
+    for part, n_rows in [*added.items(), *((part, sum(sizes.values())) for part, sizes in manifest["parts"].items())]:
+        totals[_slot_of(part)] += n_rows
+    wanted = {slot: min(_MAX_BUCKETS, round(math.sqrt(n_rows / _BUCKET_SCALE))) for slot, n_rows in totals.items()}
+    return {slot: n for slot, n in wanted.items() if n >= 2 * manifest["buckets"].get(slot, manifest["league_buckets"])}
+
+
+def _slot(rows: DataFrame, manifest: dict) -> Column:
+    """A row's start year, or its year and day of the year in one number; 0 if it has no plausible one."""
+    period, kind = F.col(manifest["period"]), rows.schema[manifest["period"]].dataType
+    if isinstance(kind, DateType):
+        year, slot = F.year(period), F.year(period) * 1000 + F.dayofyear(period)
+    else:
+        year = slot = season_start(period) if isinstance(kind, StringType) else period
+    return F.when(year.between(_FIRST_YEAR, _LAST_YEAR), slot).otherwise(0).cast("bigint")
+
+
+def _slot_of(part: str) -> str:
+    return str(int(part.removeprefix("part=")) // _MAX_BUCKETS)
 
 
 def _part_number(rows: DataFrame, manifest: dict) -> Column:
-    period, kind = F.col(manifest["period"]), rows.schema[manifest["period"]].dataType
-    if isinstance(kind, StringType):
-        period = season_start(period)
-    elif isinstance(kind, DateType):
-        period = F.unix_date(period)
-    bucket = F.pmod(F.xxhash64(F.col("league_id").cast("bigint")), manifest["league_buckets"])
-    return bucket * _TIME_SLOTS + F.pmod(F.coalesce(period, F.lit(0)), _TIME_SLOTS)
+    slot, usual = _slot(rows, manifest), manifest["league_buckets"]
+    counts = ", ".join(f"{period}L, {n_buckets}" for period, n_buckets in ({"0": usual} | manifest["buckets"]).items())
+    n_buckets = F.coalesce(F.try_element_at(F.expr(f"map({counts})"), slot), F.lit(usual))
+    return slot * _MAX_BUCKETS + F.pmod(F.xxhash64(F.col("league_id").cast("bigint")), n_buckets)
 
 
-def _parts_of(rows: DataFrame, manifest: dict) -> set[str]:
-    """The parts that ``rows`` belong to. The layout bounds their number."""
-    return {f"part={number}" for (number,) in rows.select(_part_number(rows, manifest)).distinct().collect()}
+def _count_by_part(rows: DataFrame, manifest: dict) -> dict[str, int]:
+    """How many of ``rows`` belong to each part. The layout bounds the number of parts."""
+    counts = rows.groupBy(_part_number(rows, manifest).alias("part")).count()
+    return {f"part={number}": n_rows for number, n_rows in counts.collect()}
