@@ -1,62 +1,62 @@
 """The home-by-away results table of every season and division.
 
-A table of ``n`` teams has ``n * n`` cells by definition, about as many as its teams have fixtures. Only
-first results are shuffled, so repeated fixtures never multiply it, and the empty cells are filled in
-after the last shuffle. Nothing collected here is longer than one row of the table.
+A table of ``n`` teams has ``n * n`` cells by definition, about as many as its teams have fixtures. Only first results
+are joined to them, so repeated fixtures never multiply it, and the hosts of a large table are dealt to several tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.keys import TABLE_KEY
-from touchline.operators.cleaning import appearances, played, with_team_codes
+from touchline.operators.cleaning import played, with_team_codes
+from touchline.plans.limits import max_group_rows
+from touchline.plans.relational import spread
+from touchline.plans.staging import materialize
 
 EMPTY_CELL = "-"
 # Shading fades with the margin and stops changing at this many goals.
 _MAX_SHADED_MARGIN = 5
+_CELL_KEY = [*TABLE_KEY, "home_team", "away_team"]
 
 
-def _hosts(matches: DataFrame) -> DataFrame:
-    """One row per table and ``team``, with the map ``hosted`` from each visitor to their first result."""
-    first_results = (
-        played(matches)
-        .where(F.col("home_team") != F.col("away_team"))
-        .groupBy(*TABLE_KEY, "home_team", "away_team")
-        .agg(*(F.min_by(goals, "match_id").alias(goals) for goals in ("home_goals", "away_goals")))
-    )
-    cell = F.struct(F.concat_ws(":", "gf", "ga").alias("score"), "margin")
-    at_home = F.when(~F.col("is_away"), F.struct("opponent", cell))
-    return (
-        appearances(first_results.repartition(*TABLE_KEY))
-        .groupBy(*TABLE_KEY, "team")
-        .agg(F.map_from_entries(F.collect_list(at_home)).alias("hosted"))
-    )
+def _results(matches: DataFrame) -> DataFrame:
+    return played(matches).where(F.col("home_team") != F.col("away_team"))
 
 
-def _whole_table(value: Column | str) -> Column:
-    """The ordered list of a value of every team in the table."""
-    return F.sort_array(F.collect_list(value).over(Window.partitionBy(*TABLE_KEY)))
+def _teams(matches: DataFrame) -> DataFrame:
+    return _results(matches).select(*TABLE_KEY, F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
 
 
-def _score(visitor: Column) -> Column:
-    return F.coalesce(F.try_element_at("hosted", visitor)["score"], F.lit(EMPTY_CELL))
+def empty_cells(teams: DataFrame) -> DataFrame:
+    """Each table's teams as ``home_team`` against each as ``away_team``, with the visitor's other columns.
+
+    The hosts are dealt into as many shares as keep each share's cells within one task's limit.
+    """
+    n_cells = F.pow(F.count("*").over(Window.partitionBy(*TABLE_KEY)), 2)
+    sized = materialize(teams.withColumn("n_shares", F.ceil(n_cells / max_group_rows(teams.sparkSession))))
+    n_shares, share_key = F.col("n_shares"), [*TABLE_KEY, "share"]
+    hosts = sized.withColumn("share", F.pmod(F.xxhash64("team"), n_shares)).select(*share_key, "team")
+    visitors = sized.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return (
+        spread(hosts.withColumnRenamed("team", "home_team"), share_key)
+        .join(spread(visitors.withColumnRenamed("team", "away_team"), share_key), share_key)
+        .drop("share", "n_shares")
+    )
 
 
-def _goal_diff(visitor: Column) -> Column:
-    return F.coalesce(F.try_element_at("hosted", visitor)["margin"], F.lit(0))
+def _filled(cells: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add the ``score`` and ``goal_diff`` of each cell's first result."""
+    goals = (F.min_by(name, "match_id").alias(name) for name in ("home_goals", "away_goals"))
+    home, away = F.col("home_goals"), F.col("away_goals")
+    score = F.when(home.isNull(), EMPTY_CELL).otherwise(F.concat_ws(":", home, away))
+    joined = cells.join(_results(matches).groupBy(*_CELL_KEY).agg(*goals), _CELL_KEY, "left")
+    return joined.withColumns({"score": score, "goal_diff": F.coalesce(home - away, F.lit(0))})
 
 
 def cross_result_cells(matches: DataFrame) -> DataFrame:
     """Every cell as a row, with who won it and how strongly to shade it."""
-    rows = _hosts(matches).withColumn("visitors", _whole_table("team"))
-    visitor, goal_diff = F.col("away_team"), F.col("goal_diff")
-    cells = rows.withColumn("away_team", F.explode("visitors")).select(
-        *TABLE_KEY,
-        F.col("team").alias("home_team"),
-        visitor,
-        _score(visitor).alias("score"),
-        _goal_diff(visitor).alias("goal_diff"),
-    )
+    cells = _filled(empty_cells(_teams(matches)), matches).select(*_CELL_KEY, "score", "goal_diff")
+    goal_diff = F.col("goal_diff")
     cell_class = (
         F.when(F.col("score") == EMPTY_CELL, "empty")
         .when(goal_diff > 0, "home")
@@ -72,15 +72,17 @@ def cross_results_matrix(matches: DataFrame, code_exceptions: DataFrame) -> Data
     """One row per host, with its cells in the order of the visitors' codes. Shared codes are numbered."""
     same_code = Window.partitionBy(*TABLE_KEY, "team_code")
     suffix = F.when(F.count("*").over(same_code) > 1, F.row_number().over(same_code.orderBy("team")))
+    coded = with_team_codes(_teams(matches), code_exceptions)
+    cell = F.struct("team_code", "away_team", "heading", "score", "goal_diff")
     return (
-        with_team_codes(_hosts(matches), code_exceptions)
-        .withColumn("heading", F.concat_ws("", "team_code", suffix))
-        .withColumn("visitors", _whole_table(F.struct("team_code", "team", "heading")))
+        _filled(empty_cells(coded.withColumn("heading", F.concat_ws("", "team_code", suffix))), matches)
+        .groupBy(*TABLE_KEY, "home_team")
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         .select(
             *TABLE_KEY,
-            F.col("team").alias("home_team"),
-            F.col("visitors.heading").alias("away_codes"),
-            F.transform("visitors.team", _score).alias("scores"),
-            F.transform("visitors.team", _goal_diff).alias("goal_diffs"),
+            "home_team",
+            F.col("cells.heading").alias("away_codes"),
+            F.col("cells.score").alias("scores"),
+            F.col("cells.goal_diff").alias("goal_diffs"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions import dates
 from touchline.functions.seasons import season_start
 from touchline.keys import TABLE_KEY
-from touchline.operators.cleaning import keyed, played, with_kickoff
+from touchline.operators.cleaning import appearances, keyed, played, with_kickoff, with_results
 from touchline.plans.components import connected_teams
 
 
@@ -30,15 +30,14 @@ def _timed(matches: DataFrame) -> DataFrame:
 
 def season_calendar(matches: DataFrame) -> DataFrame:
     """Every season and division with its start year, its matchdays and its numbers of teams and fixtures."""
-    teams = F.array_union(F.collect_set("home_team"), F.collect_set("away_team"))
     return (
-        keyed(matches)
+        appearances(with_results(keyed(matches)))
         .groupBy(*TABLE_KEY)
         .agg(
             season_start(F.col("season")).alias("season_start"),
             F.sort_array(F.collect_set("matchday")).alias("matchdays"),
-            F.size(teams).cast("bigint").alias("n_teams"),
-            F.count("*").alias("n_fixtures"),
+            F.count_distinct("team").alias("n_teams"),
+            F.count_if("is_away").alias("n_fixtures"),
         )
     )
 

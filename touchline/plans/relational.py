@@ -33,3 +33,8 @@ def top_per_group(
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal groups to all shuffle partitions, which Spark would merge if few bytes stand for much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
