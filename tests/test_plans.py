@@ -2,6 +2,8 @@
 
 import os
 import re
+from collections import Counter
+from itertools import product
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -9,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, fixture, match_table, values
-from touchline.operators import features, results, standings
+from touchline.operators import cross_tables, features, results, standings
+from touchline.operators.selection import chosen
+from touchline.plans import windows
 from touchline.plans.components import connected_teams
 from touchline.plans.concurrency import run_together
-from touchline.plans.staging import materialize, shared_folder, staging_scope
+from touchline.plans.staging import materialize, release, shared_folder, staging_scope
 from touchline.plans.windows import SplitWindows, Windows, hot_groups
 from touchline.sources.tables import load_matches
 
@@ -74,6 +78,15 @@ def test_a_staging_scope_removes_only_its_own_tables(spark):
     assert kept.count() == 3
 
 
+def test_only_a_staged_table_can_be_released(spark):
+    staged = materialize(spark.range(3))
+    files = staged.inputFiles()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*files))
+    release(staged)
+    assert not any(os.path.exists(urlparse(file).path) for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.configure_mock(master="yarn", applicationId="app-1", **{"getCheckpointDir.return_value": None})
@@ -90,6 +103,31 @@ def test_features_take_one_scan_two_shuffles_and_no_join_or_python(spark, suppli
     assert not [name for name in operators if "Join" in name or "Python" in name]
 
 
+def test_with_hot_groups_features_probe_once_and_compute_once(cramped, awkward_dir, capsys, monkeypatch):
+    staged = []
+    monkeypatch.setattr(windows, "materialize", lambda rows: staged.append(rows) or materialize(rows))
+    built = features.match_features(load_matches(cramped, awkward_dir))
+    assert len(staged) > 10
+    assert sum(plan_of(rows, capsys).count("league_matches.parquet") for rows in [*staged, built]) == 2
+
+
+def test_one_leagues_season_is_built_from_a_pruned_scan(spark, supplied_dir, capsys):
+    matches = load_matches(spark, supplied_dir)
+    league = matches.groupBy("league_id").count().orderBy(F.desc("count")).first().league_id
+    built = features.features_of_seasons(chosen(matches, league), ["2021-2022"])
+    pushed = re.search("PushedFilters: .*", plan_of(built, capsys))[0]
+    assert f"EqualTo(league_id,{league})" in pushed
+    assert "In(season, [2016-2017," in pushed and "2015-2016" not in pushed
+    assert_same_rows(built, chosen(features.match_features(matches), league, ["2021-2022"]))
+
+
+def test_the_cells_of_one_large_table_are_made_by_several_tasks(cramped):
+    teams = cramped.range(40).selectExpr("1 league_id", "'s' season", "1 division", "string(id) team")
+    cells = cross_tables.empty_cells(teams).select("home_team", "away_team", F.spark_partition_id()).collect()
+    assert sorted(cell[:2] for cell in cells) == sorted(product(map(str, range(40)), repeat=2))
+    assert max(Counter(cell[2] for cell in cells).values()) < len(cells) * 0.7
+
+
 def test_standings_push_filters_and_columns_down_to_the_scan(spark, supplied_dir, capsys):
     plan = plan_of(standings.final_standings(load_matches(spark, supplied_dir)), capsys)
     assert "Not(EqualTo(season,2021-2022))" in plan

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scores import HOME_WIN, outcome_counts
 from touchline.functions.seasons import season_start
+from touchline.functions.teams import pairing
 from touchline.operators.cleaning import APPEARANCE_ORDER, appearances, typed_fixtures, with_season_start
 from touchline.operators.head_to_head import HISTORY_YEARS, RATIOS, with_head_to_head
 from touchline.operators.standings import FORM_LENGTH, TOTALS, tallies, with_points
 from touchline.plans.relational import join_null_safe
-from touchline.plans.windows import Windows, per_group
+from touchline.plans.windows import Probe, Windows, per_group
 
 LEAGUE_YEAR = ["league_id", "season_start"]
 _TABLE = [*LEAGUE_YEAR, "division"]
 _SEASON = [*_TABLE, "season"]
 _TEAM = [*_TABLE, "team"]
-_PAIR = ["league_id", "team_a", "team_b"]
+# A filter names at most this many season labels.
+_MAX_LISTED_LABELS = 1000
 
 # Points, goal difference and goals scored, packed into the one value that features rank by.
 _MERIT = "pts * 1000 + gd * 10 + gf"
@@ -65,7 +67,8 @@ def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFram
     The plan shuffles the fixtures twice, by pair of teams and by table, and has no join.
     """
     fixtures = typed_fixtures(matches)
-    with_history = with_head_to_head(fixtures).selectExpr(*_FIXTURE_COLUMNS, *RATIOS)
+    probe = Probe(fixtures.withColumns(pairing()), [*_TABLE, *pairing()])
+    with_history = with_head_to_head(fixtures, probe).selectExpr(*_FIXTURE_COLUMNS, *RATIOS)
     # What the table windows do not read rides along as one value, on the second of a fixture's two rows.
     passengers = ", ".join(name for name in with_history.columns if name not in [*_SEASON, "match_id"])
 
@@ -78,7 +81,7 @@ def match_features(matches: DataFrame, unplayed_as_tie: bool = True) -> DataFram
         paired = rows.withColumn("home", F.lag("before").over(home_then_away)).where("is_away")
         return paired.selectExpr("match_id", *_SEASON, "fixture.*", "n_teams", "home", "before AS away")
 
-    states = per_group(with_history, _TABLE, calculate, sized_by=fixtures)
+    states = per_group(with_history, _TABLE, calculate, probe)
     return states.selectExpr(*_FIXTURE_COLUMNS, *(f"{value} AS {name}" for name, value in _FEATURES.items()))
 
 
@@ -90,13 +93,19 @@ def features_of(matches: DataFrame, league_years: DataFrame) -> DataFrame:
 
 
 def features_of_seasons(matches: DataFrame, seasons: list[str]) -> DataFrame:
-    """The :func:`match_features` of the given season labels, built from only the history they need."""
+    """The :func:`match_features` of the given season labels, built from only the history they need.
+
+    The labels of that history are looked up first, so the scan gets a plain filter by which it can skip files.
+    """
     year = F.col("season_start")
     wanted = F.array(*(season_start(F.lit(label)) for label in seasons)).cast("array<int>")
     shares_unknown_year = year.isNull() & F.get(F.sort_array(wanted), 0).isNull()
     is_history = year.between(F.array_min(wanted) - HISTORY_YEARS, F.array_max(wanted)) | shares_unknown_year
     # Unlike the test of the label, that of the year is pushed below the table windows.
     is_wanted = (F.array_contains(wanted, year) | shares_unknown_year) & F.col("season").isin(*seasons)
+    labels = with_season_start(matches.select("season").distinct()).where(is_history).take(_MAX_LISTED_LABELS + 1)
+    if len(labels) <= _MAX_LISTED_LABELS:
+        is_history = F.col("season").isin([row.season for row in labels])
     return match_features(with_season_start(matches).where(is_history)).where(is_wanted)
 
 

@@ -1,5 +1,6 @@
 """Choose fixtures: by season spec, by cut-off date or by request."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,26 @@ from touchline.functions.seasons import season_labels, spec_seasons
 from touchline.keys import TABLE_KEY
 from touchline.operators.cleaning import keyed, played, typed_fixtures
 from touchline.plans.relational import join_null_safe
-from touchline.plans.windows import Windows, per_group
+from touchline.plans.windows import Probe, Windows, per_group
 
 # What a request asks for: one matchday of a table or, where that is null, all of them.
 _SELECTION = [*TABLE_KEY, "asked_matchday"]
 
 
+def chosen(
+    rows: DataFrame,
+    league_id: int | None = None,
+    seasons: Sequence[str] | None = None,
+    division: int | None = None,
+    matchday: int | None = None,
+) -> DataFrame:
+    """The rows of a league, some seasons, a division and a matchday; ``None`` takes all. The filters reach the scan."""
+    for name, value in {"league_id": league_id, "division": division, "matchday": matchday}.items():
+        if value is not None:
+            rows = rows.where(F.col(name) == value)
+    return rows if seasons is None else rows.where(F.col("season").isin(*seasons))
+
+
 def in_training_seasons(fixtures: DataFrame, spec: str) -> DataFrame:
     """The fixtures with a result in the seasons that ``spec`` names."""
     return fixtures.where(F.col("season").isin(*season_labels(spec)) & F.col("result").isNotNull())
@@ -81,7 +96,8 @@ def requested_fixtures(requests: DataFrame, matches: DataFrame) -> DataFrame:
         return windows.running(offers, _SELECTION, ["matchday", "match_id"], {"fixture_no": F.row_number()})
 
     offered = _offered(keyed(matches))
-    numbered = per_group(join_null_safe(offered, asked, _SELECTION, "left_semi"), _SELECTION, number, sized_by=offered)
+    wanted = join_null_safe(offered, asked, _SELECTION, "left_semi")
+    numbered = per_group(wanted, _SELECTION, number, Probe(offered, _SELECTION))
     return join_null_safe(asked, numbered, _SELECTION, "left").select(
         "request_id",
         F.coalesce("fixture_no", F.lit(0)).alias("fixture_no"),

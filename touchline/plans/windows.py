@@ -114,34 +114,43 @@ def _source_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
 
 
-def hot_groups(rows: DataFrame, keys: Keys) -> DataFrame | None:
-    """The keys of the groups that look too large for one task, or ``None`` if there are none.
+class Probe:
+    """A thin sample of some key columns, read once, that tells which groups look too large for one task.
 
     Sizes are estimated. They decide which route a group takes, never its result.
     """
-    limit = max_group_rows(rows.sparkSession)
-    if _source_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _PROBE_HITS / limit)
-    hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot = materialize(hits.where(F.col("count") > limit * fraction).select(*keys))
-    return None if hot.isEmpty() else hot
+
+    def __init__(self, rows: DataFrame, columns: Keys):
+        limit = max_group_rows(rows.sparkSession)
+        self._most_hits, self._sample = min(limit, _PROBE_HITS), None
+        if _source_bytes(rows) >= limit * _STORED_BYTES_PER_ROW:
+            self._sample = materialize(rows.select(*columns).sample(self._most_hits / limit, seed=0))
+
+    def hot_groups(self, keys: Keys) -> DataFrame | None:
+        """The keys of the oversized groups, or ``None`` if there are none."""
+        if self._sample is None:
+            return None
+        hot = materialize(self._sample.groupBy(*keys).count().where(F.col("count") > self._most_hits).select(*keys))
+        return None if hot.isEmpty() else hot
+
+
+def hot_groups(rows: DataFrame, keys: Keys) -> DataFrame | None:
+    """The keys of the groups that look too large for one task, or ``None`` if there are none."""
+    return Probe(rows, keys).hot_groups(keys)
 
 
 def per_group(
-    rows: DataFrame,
-    keys: Keys,
-    calculate: Callable[[DataFrame, Windows], DataFrame],
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, keys: Keys, calculate: Callable[[DataFrame, Windows], DataFrame], probe: Probe | None = None
 ) -> DataFrame:
     """Run a calculation that never looks beyond one group of ``keys``.
 
-    Ordinary groups are shuffled once, however many windows and aggregates within ``keys`` follow.
-    ``sized_by`` is a cheaper table with the same groups, on which to look for oversized ones.
+    Ordinary groups are shuffled once, however many windows and aggregates within ``keys`` follow. ``probe`` may come
+    from a cheaper table with the same groups; ``rows`` is then computed only once, whichever routes are taken.
     """
-    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    hot = (probe or Probe(rows, keys)).hot_groups(keys)
     if hot is None:
         return calculate(rows.repartition(*keys), Windows())
+    rows = materialize(rows)
     ordinary = join_null_safe(rows, hot, keys, "left_anti").repartition(*keys)
     oversized = materialize(join_null_safe(rows, hot, keys, "left_semi").hint("rebalance"))
     return calculate(ordinary, Windows()).unionByName(calculate(oversized, SplitWindows()))
