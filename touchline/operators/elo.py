@@ -1,16 +1,14 @@
 """Elo ratings: every team's current strength after replaying its league's results in date order.
 
 Each match depends on the ones before it, so a replay is sequential. Spark sorts the results and streams
-them through a task that keeps only one rating per team. A league too large for that is replayed in
-periods as short as one football year, during which its divisions never meet and so run side by side.
+them through a task that keeps only one rating per team. Where one football year of a league is too large for
+that, it is replayed as a period of its own, during which its divisions never meet and so run side by side.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, groupby
-from operator import itemgetter
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +18,7 @@ from touchline.keys import TEAM_KEY
 from touchline.operators.cleaning import played
 from touchline.plans.components import connected_teams
 from touchline.plans.limits import max_group_rows
-from touchline.plans.staging import materialize
+from touchline.plans.staging import materialize, release
 from touchline.plans.windows import hot_groups
 from touchline.sources.schemas import empty_table
 
@@ -64,6 +62,8 @@ def _replay_in_periods(results: DataFrame, k_factor: float) -> DataFrame:
     """Replay period after period, each connected set of teams on its own, carrying the ratings in a table."""
     results = materialize(results.withColumn("year", F.year(F.add_months("day", -6))))
     starts = _period_starts(results)
+    if not starts:
+        return _replay_whole(results, k_factor)
     results = results.withColumn("period", F.coalesce(*(F.when(F.col("year") >= year, year) for year in starts[::-1])))
     components = materialize(connected_teams(results, _LEAGUE_PERIOD)).withColumnRenamed("team", "home_team")
     placed = results.join(components, [*_LEAGUE_PERIOD, "home_team"])
@@ -76,48 +76,56 @@ def _replay_in_periods(results: DataFrame, k_factor: float) -> DataFrame:
         for side in ("home", "away"):
             carried = ratings.drop("games").withColumnsRenamed({"team": f"{side}_team", "rating": f"{side}_start"})
             rows = rows.join(carried, ["league_id", f"{side}_team"], "left").fillna(START_RATING, f"{side}_start")
-        ratings = materialize(
+        spent, ratings = ratings, materialize(
             ratings.withColumn("is_new", F.lit(False))
             .unionByName(_replay(rows, k_factor).withColumn("is_new", F.lit(True)))
             .groupBy(*TEAM_KEY)
             .agg(F.sum("games").alias("games"), F.max_by("rating", "is_new").alias("rating"))
         )
+        if start != starts[0]:
+            release(spent)
     return ratings
 
 
 def _period_starts(results: DataFrame) -> list[int]:
-    """The first year of each period. Years run from July to June, and small ones are joined up to a task's size.
+    """The first year of each period: every oversized year, and every stretch of years between such. Maybe none.
 
-    Dates span a century, which bounds the number of periods.
+    Years run from July to June. Dates span a century, which bounds their number.
     """
     limit = max_group_rows(results.sparkSession)
-    starts, room = [], 0
-    for year, n_rows in sorted(results.groupBy("year").count().collect()):
-        if n_rows > room:
-            starts.append(year)
-            room = limit
-        room -= n_rows
-    return starts
+    years = sorted(results.groupBy("league_id", "year").count().groupBy("year").agg(F.max("count") > limit).collect())
+    oversized = [is_large for _, is_large in years]
+    starts = [year for (year, is_large), follows_large in zip(years, [True, *oversized]) if is_large or follows_large]
+    return starts if any(oversized) else []
 
 
 def _replay(results: DataFrame, k_factor: float) -> DataFrame:
-    """Replay each league's ``component``. A team enters with the start rating on its first row."""
+    """Replay each league's ``component``. A team enters with the start rating on its first row.
 
-    def replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
-        for (league, _), sequence in groupby(rows, itemgetter(0, 1)):
-            rating, games = {}, Counter()
-            for _, _, home, away, home_start, away_start, score in sequence:
+    Teams are numbered first, so that only numbers are sorted and streamed.
+    """
+    names = results.select("league_id", F.explode(F.array("home_team", "away_team")).alias("team"))
+    counted = names.groupBy(*TEAM_KEY).agg(F.count("*").alias("games"))
+    teams = materialize(counted.withColumn("code", F.monotonically_increasing_id()))
+    for side in ("home", "away"):
+        codes = teams.select("league_id", F.col("team").alias(f"{side}_team"), F.col("code").alias(side))
+        results = results.join(codes, ["league_id", f"{side}_team"])
+
+    def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rating = {}
+        for batch in batches:
+            columns = (column.to_numpy().tolist() for column in batch.columns)
+            for home, away, home_start, away_start, score in zip(*columns):
                 home_rating, away_rating = rating.get(home, home_start), rating.get(away, away_start)
                 change = k_factor * (score - 1 / (1 + 10 ** ((away_rating - home_rating) / _SCALE)))
                 rating[home], rating[away] = home_rating + change, away_rating - change
-                games[home] += 1
-                games[away] += 1
-            yield pd.DataFrame([(league, team, games[team], value) for team, value in rating.items()])
+        yield pa.record_batch({"code": np.fromiter(rating, np.int64), "rating": np.fromiter(rating.values(), float)})
 
     return (
         results.repartition("league_id", "component")
-        .sortWithinPartitions("league_id", "component", "day", "match_id")
-        .select("league_id", "component", "home_team", "away_team", "home_start", "away_start", "home_score")
-        .mapInPandas(replay_partition, _RATINGS)
+        .sortWithinPartitions("day", "match_id")
+        .select("home", "away", "home_start", "away_start", "home_score")
+        .mapInArrow(replay_partition, "code bigint, rating double")
+        .join(teams, "code")
+        .select(*TEAM_KEY, "games", "rating")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.keys import TEAM_KEY
 from touchline.operators.cleaning import appearances, played
 from touchline.plans.relational import union_all
-from touchline.plans.staging import materialize
+from touchline.plans.staging import materialize, release
 from touchline.plans.windows import hot_groups
 
 _MEAN_RATING = 0.5
@@ -82,7 +82,7 @@ def _solve_with_joins(pairings: DataFrame) -> DataFrame:
             .agg(F.sum(residual * residual / diagonal).alias("energy"), F.max(F.abs(residual)).alias("worst"))
             .where(F.col("worst") > _MAX_RESIDUAL)
         )
-        solved.append(state.join(unsolved, "league_id", "left_anti").select(*teams.columns, "rating"))
+        solved.append(materialize(state.join(unsolved, "league_id", "left_anti").select(*teams.columns, "rating")))
         turned = residual / diagonal + F.col("energy") / F.col("previous") * direction
         moving = state.join(unsolved, "league_id").withColumn("direction", turned)
         opponents = moving.select("league_id", F.col("team").alias("opponent"), "direction")
@@ -98,5 +98,6 @@ def _solve_with_joins(pairings: DataFrame) -> DataFrame:
             "residual": residual - F.col("step") * image,
             "previous": F.col("energy"),
         }
-        state = materialize(moving.join(steps, "league_id").withColumns(moved).select(*state.columns))
+        spent, state = state, materialize(moving.join(steps, "league_id").withColumns(moved).select(*state.columns))
+        release(spent, moving)
     return union_all(solved)

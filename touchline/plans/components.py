@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.plans.staging import materialize
+from touchline.plans.staging import materialize, release
 
 
 def connected_teams(fixtures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_teams(fixtures: DataFrame, keys: Sequence[str]) -> DataFrame:
         else:
             membership = _follow(membership, merges, keys, "component")
         merged = _follow(_follow(edges, merges, keys, "a"), merges, keys, "b")
-        edges = materialize(_distinct_edges(merged.where(F.col("a") != F.col("b")), keys, "a", "b"))
+        spent, edges = edges, materialize(_distinct_edges(merged.where(F.col("a") != F.col("b")), keys, "a", "b"))
+        release(spent)
         if edges.isEmpty():
             return membership
 
