@@ -46,7 +46,12 @@ def _with_goals(rows: DataFrame, home: Column, away: Column) -> DataFrame:
 
 
 def played(matches: DataFrame) -> DataFrame:
-    """The keyed rows with a readable score, and their results. League reports are built on these."""
+    """The keyed rows with a readable score, and their results. League reports are built on these.
+
+    Rows that already have their goals and result are not parsed again.
+    """
+    if {"home_goals", "away_goals", "result"} <= set(matches.columns):
+        return keyed(matches).dropna(subset="result")
     score = F.col("score")
     return _with_goals(keyed(matches).where(scores.is_played(score)), *scores.played_goals(score))
 

@@ -1,5 +1,7 @@
 """All-time reports on played matches: outcomes, goals, big wins and rivalries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,12 +74,12 @@ def top_goal_teams(matches: DataFrame, n: int = 10, division: int = TOP_DIVISION
     return top.select("league_id", "measure", "ranking", "team", "goals")
 
 
-def biggest_wins(matches: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` wins of each league with the largest margin; the row loaded first wins a tie."""
+def biggest_wins(matches: DataFrame, n: int = 10, within: Sequence[str] = ("league_id",)) -> DataFrame:
+    """The ``n`` wins of each league, or other group, with the largest margin; the row loaded first wins a tie."""
     wins = played(matches).where(F.col("result") != DRAW)
     wins = wins.withColumn("goal_diff", F.abs(F.col("home_goals") - F.col("away_goals")))
     home_won, home, away = F.col("result") == HOME_WIN, F.col("home_team"), F.col("away_team")
-    return top_per_group(wins, ["league_id"], [F.desc("goal_diff"), "match_id"], n).select(
+    return top_per_group(wins, within, [F.desc("goal_diff"), "match_id"], n).select(
         "league_id",
         "ranking",
         "match_id",
@@ -123,6 +125,6 @@ def rivalry_records(matches: DataFrame) -> DataFrame:
     )
 
 
-def rivalry(matches: DataFrame, one: str, other: str) -> DataFrame:
-    """The :func:`rivalry_records` of two named teams, with the names pushed down to the scan."""
-    return rivalry_records(matches.where(F.col("home_team").isin(one, other) & F.col("away_team").isin(one, other)))
+def rivalry(matches: DataFrame, *teams: str) -> DataFrame:
+    """The :func:`rivalry_records` among two or more named teams, with the names pushed down to the scan."""
+    return rivalry_records(matches.where(F.col("home_team").isin(*teams) & F.col("away_team").isin(*teams)))
