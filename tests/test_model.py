@@ -1,24 +1,24 @@
 """The steps of the outcome model, on made-up features with a planted signal."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table, values
 from touchline.ml.explanation import explain_errors
-from touchline.ml.forest import Forest
 from touchline.ml.inputs import RangeScaler, TargetEncoder
-from touchline.ml.model import PROBABILITIES, NotAModelError, OutcomeModel, with_predictions
+from touchline.ml.model import PROBABILITIES, NotAModelError, OutcomeModel
+from touchline.ml.responses import response_curves
 from touchline.ml.settings import ForestSettings
-from touchline.ml.splitting import stratified_split, train_rows
+from touchline.ml.splitting import balanced_sample, stratified_split, train_rows
 from touchline.ml.tuning import Grid, tune
-from touchline.plans.limits import MAX_GROUP_ROWS
 from touchline.plans.staging import materialize
 from touchline.sources.store import Store
 
 INPUTS = ["season", "home_team", "home_pts", "away_pts"]
-SMALL = ForestSettings(max_depth=6, n_trees=30, trees_per_grove=12)
+SMALL = ForestSettings(max_depth=6, n_trees=30)
 
 
 def planted(spark, first: int, last: int):
@@ -53,13 +53,6 @@ def unseen(spark):
     return planted(spark, 5000, 5400)
 
 
-@pytest.fixture(scope="module")
-def small_tasks(spark):
-    session = spark.newSession()
-    session.conf.set(MAX_GROUP_ROWS, 400)
-    return session
-
-
 def test_a_split_is_exact_and_ignores_how_rows_are_stored(spark):
     rows = planted(spark, 0, 1003).select("match_id", "league_id", "result")
     split = stratified_split(rows, by=["league_id"])
@@ -107,12 +100,11 @@ def test_unknown_names_and_missing_inputs_are_still_scored(model, unseen):
         assert row.pred == "12X"[row.prediction]
 
 
-def test_a_loaded_model_scores_the_same_whether_broadcast_or_joined(spark, cramped, model, unseen, folder):
+def test_a_loaded_model_scores_the_same(spark, model, unseen, folder):
     model.save(folder)
-    expected = values(model.score(unseen), "match_id", *PROBABILITIES)
-    for session in (spark, cramped):
-        scored = OutcomeModel.load(session, folder).score(planted(session, 5000, 5400))
-        assert values(scored, "match_id", *PROBABILITIES) == expected
+    loaded = OutcomeModel.load(spark, folder)
+    assert values(loaded.score(unseen)) == values(model.score(unseen))
+    assert values(loaded.importances()) == values(model.importances())
 
 
 def test_only_a_model_loads_and_only_a_model_is_saved_over(spark, model, unseen, folder):
@@ -140,36 +132,60 @@ def test_a_leagues_model_depends_on_that_league_alone(spark, unseen, folder):
     assert values(together.score(lone_draw), "pred", "confidence") == [("X", 1.0)]
 
 
-def test_rows_too_many_for_a_task_are_split_by_trunks(small_tasks, cramped, folder):
-    model = OutcomeModel.fit(planted(small_tasks, 0, 900), SMALL, inputs=INPUTS)
-    trunks = model.forest.trunks
-    cells = trunks.route(model.preparer.transform(planted(small_tasks, 0, 900)), SMALL.n_groves)
-    assert trunks.depth >= 2
-    assert max(values(cells.groupBy(*trunks.cell_key).count(), "count")) <= (400,)
+def test_the_forest_is_the_same_whatever_the_task_limit_and_layout(spark, cramped):
+    bounded = replace(SMALL, max_training_rows=500)
+    one, other = (
+        OutcomeModel.fit(rows, bounded, inputs=INPUTS).score(rows)
+        for rows in (planted(spark, 0, 900), planted(cramped, 0, 900).repartition(7))
+    )
+    assert values(one) == values(other)
+    assert one.count() == 900 and hit_rate(one) > 0.85
+
+
+def test_a_sample_keeps_class_shares_and_weighs_classes_equally(spark):
+    rows = spark.range(20_000).selectExpr("id match_id", "id < 30 small", "if(id = 76, 2, int(id % 4 = 0)) result")
+    sample = balanced_sample(rows, 103, by=["small"]).groupBy("small", "result")
+    assert values(sample.agg(F.count("*").alias("n"), F.round(F.sum("weight"), 6).alias("weight"))) == [
+        (False, 0, 76, 34),
+        (False, 1, 25, 34),
+        (False, 2, 1, 34),
+        (True, 0, 22, 15),
+        (True, 1, 8, 15),
+    ]
+
+
+def test_rows_of_one_class_still_give_three_probabilities(spark, unseen):
+    model = OutcomeModel.fit(planted(spark, 0, 20).withColumn("result", F.lit(0)), SMALL, inputs=INPUTS)
+    assert set(values(model.score(unseen), *PROBABILITIES)) == {(1, 0, 0)}
 
-    broadcast = materialize(model.score(planted(small_tasks, 5000, 5400)))
-    assert hit_rate(broadcast) > 0.85
-    assert {name for (name,) in values(model.importances(), "feature", by="ranking")[:2]} == {"home_pts", "away_pts"}
-    model.save(folder)
-    joined = OutcomeModel.load(cramped, folder).score(planted(cramped, 5000, 5400))
-    assert values(joined, "match_id", *PROBABILITIES) == values(broadcast, "match_id", *PROBABILITIES)
+
+def test_a_league_above_the_bound_is_scored_in_full_and_changes_no_other(spark, cramped):
+    def scored(session, n_extra: int):
+        extra = planted(session, 1000, 1000 + n_extra).withColumn("league_id", F.lit(0))
+        settings = replace(SMALL, max_training_rows=300)
+        model = OutcomeModel.fit(planted(session, 0, 600).unionByName(extra), settings, ["league_id"], INPUTS)
+        return materialize(model.score(planted(session, 5000, 5400)))
+
+    before, after = scored(spark, 0), scored(cramped, 3000)
+    assert values(after.where("league_id > 0")) == values(before.where("league_id > 0"))
+    assert after.count() == 400 and hit_rate(after.where("league_id = 0")) > 0.85
 
 
-def test_a_mass_of_identical_rows_becomes_one_leaf_with_all_their_weight(small_tasks):
-    copies = small_tasks.range(900).selectExpr("id match_id", "int(id % 3 = 0) result", "array(0.5D) inputs")
-    others = small_tasks.range(900, 1200).selectExpr("id match_id", "1 result", "array(1D) inputs")
-    forest = Forest.fit(copies.unionByName(others), 1, SMALL)
-    voted = with_predictions(forest.vote(copies.limit(1).unionByName(others.limit(1))))
-    assert values(voted, *PROBABILITIES) == [(0, 1, 0), pytest.approx((2 / 3, 1 / 3, 0), abs=1e-4)]
+def test_response_curves_are_means_over_all_rows_at_exact_percentiles(model, unseen):
+    curves = {(row.feature, row.percentile): row for row in response_curves(model, unseen).collect()}
+    points = values(unseen, "home_pts")[279][0]
+    means = model.score(unseen.withColumn("home_pts", F.lit(points))).agg(*map(F.avg, PROBABILITIES)).first()
+    assert len(curves) == 5 * len(INPUTS)
+    assert curves["home_pts", 70][2:] == pytest.approx((400, points / 29, *means))
+    assert curves["away_pts", 10].p_home > curves["away_pts", 90].p_home
 
 
-@pytest.mark.parametrize("session", ["spark", "small_tasks"])
-def test_tuning_prefers_the_candidate_that_can_learn_the_signal(request, session):
+def test_tuning_prefers_the_candidate_that_can_learn_the_signal(spark):
     # The result depends on two inputs together and on neither alone, which no sum of single splits can express.
     together = F.expr("int((home_pts < 15) = (away_pts < 15))")
-    rows = planted(request.getfixturevalue(session), 0, 1500).withColumn("result", together)
+    rows = planted(spark, 0, 1500).withColumn("result", together)
     train = materialize(train_rows(stratified_split(rows, n_folds=3)))
-    tuning = tune(train, Grid(max_depths=(1, 6), min_leaves=(1, 500), base=SMALL), n_folds=3)
+    tuning = tune(train, Grid(max_depths=(1, 6), min_leaves=(1, 500), base=SMALL))
     scores = tuning.scores.collect()
     assert [(row.max_depth, row.min_leaf, row.is_best) for row in scores] == [
         (1, 1, False),

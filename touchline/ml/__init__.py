@@ -1,5 +1,5 @@
 """The outcome model: splitting, encoding, scaling, the random forest, tuning and explanation.
 
-Every step takes ``by``, the columns that tell one model from another. With ``by=["league_id"]`` or
-``by=["fold"]`` one Spark job fits all the models side by side.
+Most steps take ``by``, the columns that tell one model from another. With ``by=["league_id"]`` one Spark job
+fits every league's model side by side.
 """

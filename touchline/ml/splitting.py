@@ -1,13 +1,15 @@
-"""Exact stratified splits and class weights."""
+"""Exact stratified splits and samples, and class weights."""
 
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.defaults import SEED
 from touchline.functions.scores import outcome_counts
+from touchline.plans.limits import max_group_rows
+from touchline.plans.staging import materialize
 from touchline.plans.windows import Windows
 
 TEST_SHARE = 0.2
@@ -29,7 +31,7 @@ def stratified_split(
     """
     stratum, windows = [*by, "result"], Windows()
     bucket = [*stratum, "_bucket"]
-    bucket_bits = (4 * rows.sparkSession.sparkContext.defaultParallelism).bit_length()
+    bucket_bits = (4 + rows.count() // max_group_rows(rows.sparkSession)).bit_length()
     lot = F.xxhash64(F.lit(seed), "match_id")
     drawn = rows.withColumns({"_lot": lot, "_bucket": F.shiftright(lot, 64 - bucket_bits)})
 
@@ -47,6 +49,27 @@ def stratified_split(
     )
 
 
+def balanced_sample(rows: DataFrame, max_rows: int, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
+    """At most ``max_rows`` rows for each model, with the ``weight`` that makes all their results count equally.
+
+    Every result keeps its share, and at least one row. Rows are drawn by a hash of ``match_id``; all but about twice
+    the quota are ruled out before the shuffle, so no window is large.
+    """
+    stratum, model = [*by, "result"], Window.partitionBy(F.struct(F.lit(0), *by))
+    n, total, n_classes = F.col("_n"), F.sum("_n").over(model), F.count("*").over(model)
+    quota = F.when(total <= max_rows, n).otherwise(F.least(n, F.floor((max_rows - n_classes) * (n / total)) + 1))
+    quotas = rows.groupBy(*stratum).agg(F.count("*").alias("_n")).withColumn("_quota", quota)
+    weighted = materialize(quotas.withColumn("weight", F.avg("_quota").over(model) / F.col("_quota")))
+    lot = F.xxhash64(F.lit("sample"), F.lit(seed), "match_id") / 2.0**64 + 0.5
+    return (
+        rows.join(weighted, stratum)
+        .where(lot * n < 2 * F.col("_quota") + 100)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, "match_id")))
+        .where(F.col("_place") <= F.col("_quota"))
+        .select(*rows.columns, "weight")
+    )
+
+
 def train_rows(split: DataFrame) -> DataFrame:
     """The rows of a :func:`stratified_split` that a model may learn from."""
     return split.where(F.col("subset") == "train")

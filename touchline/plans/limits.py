@@ -3,14 +3,8 @@
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.touchline.maxGroupRows"
-MAX_BROADCAST_BYTES = "spark.touchline.maxBroadcastBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
-
-
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The size of the largest forest that is sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
