@@ -1,11 +1,14 @@
 """What the batch jobs write, and that running them again changes nothing."""
 
+from itertools import product
+
+import pandas as pd
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, fixture, match_table, run_sql, table, values
-from touchline.jobs import ingest, metrics, prediction_store, refresh, reports
+from touchline.jobs import ingest, metrics, prediction_store, refresh, reports, reviews
 from touchline.queries.definitions import definition
 from touchline.sources.schemas import MATCHES, UPDATES, SchemaError
 from touchline.sources.store import Store
@@ -65,6 +68,39 @@ def test_a_report_that_stopped_midway_is_completed_by_running_it_again(spark, gi
         assert_same_rows(spark.read.parquet(f"{folder}/{name}"), expected(name))
 
 
+def test_standings_are_published_in_order(given, folder):
+    reports.publish_final_standings(given("league_matches"), folder)
+    reports.publish_matchday_standings(given("league_matches"), folder)
+    final, by_matchday = (pd.read_parquet(f"{folder}/{name}_standings") for name in ("final", "matchday"))
+    keys = ["league_id", "season", "division"]
+    assert final.sort_values([*keys, "ranking"], ascending=[True, False, True, True]).index.is_monotonic_increasing
+    assert by_matchday.sort_values([*keys, "matchday", "ranking"]).index.is_monotonic_increasing
+
+
+def test_a_rerun_replaces_only_the_chosen_reviews(spark, folder):
+    def archive(score: str):
+        tables = product([1, 2], ["2019-2020", "2020-2021"], [1, 2])
+        rows = (fixture(score=score, league_id=league, season=season, division=n) for league, season, n in tables)
+        return match_table(spark, rows)
+
+    reviews.publish_reviews(archive("1:0"), folder)
+    again = reviews.publish_reviews(archive("0:4"), folder, league_id=2, seasons=["2019-2020"], division=1)
+    assert values(again, "league_id", "season", "division", "champion") == [(2, "2019-2020", 1, "B")]
+    final = reviews.read_review(spark, folder, "final_standings").collect()
+    assert "".join(row.team for row in final) == "AB" * 6 + "BA" + "AB"
+    wins = reviews.read_review(spark, folder, "biggest_wins", "2019-2020")
+    assert [row.goal_diff for row in wins.collect()] == [1, 1, 4, 1] and len(wins.inputFiles()) == 1
+
+
+def test_cleaning_a_cleaned_archive_changes_nothing(spark, given, folder):
+    matches = given("league_matches")
+    statuses = ingest.clean_archive(matches, f"{folder}/once").select("match_id", "status")
+    rejected = matches.join(statuses.where("status <> 'kept'"), "match_id")
+    assert_same_rows(spark.read.parquet(f"{folder}/once/quarantine"), rejected)
+    cleaned = load(spark, f"{folder}/once", "league_matches")
+    assert_same_rows(ingest.clean_archive(cleaned, f"{folder}/twice"), cleaned.withColumn("status", F.lit("kept")))
+
+
 def test_refreshed_standings_equal_a_full_rebuild(spark, given, expected, folder):
     store = Store(spark, folder)
     for _ in range(2):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, in_background, run_sql, values
 from touchline import cli
@@ -12,9 +13,11 @@ from touchline.jobs import forecasting, training
 from touchline.keys import FIXTURE_KEY
 from touchline.ml.inputs import MODEL_INPUTS
 from touchline.ml.model import PROBABILITIES, NotAModelError, OutcomeModel
+from touchline.ml.settings import ForestSettings
 from touchline.ml.tuning import Grid
+from touchline.operators.features import ENGINEERED_FEATURES
 from touchline.operators.predictions import prediction_records
-from touchline.queries import models
+from touchline.queries import models, preparation
 from touchline.queries.definitions import definition
 from touchline.sources.store import Store
 from touchline.sources.tables import load, load_matches, table_path
@@ -82,7 +85,7 @@ def test_the_saved_model_is_the_best_of_six_candidates(spark, result_of, root):
     assert len(scores) == 6 and best.mean_accuracy == scores.mean_accuracy.max() >= 0.40
     forest = OutcomeModel.load(spark, f"{root}/model").forest
     assert (forest.settings.max_depth, forest.settings.min_leaf) == (best.max_depth, best.min_leaf)
-    assert forest.bundles.selectExpr("sum(n_trees)").first()[0] == 200
+    assert forest.trees.getNumTrees == 200
 
 
 def test_a_matchday_equals_its_part_of_the_season_and_is_stored_once(spark, result_of, supplied_dir, root, folder):
@@ -100,6 +103,56 @@ def test_a_matchday_equals_its_part_of_the_season_and_is_stored_once(spark, resu
     assert Path(folder, "predictions_season-2021-2022_division-1_matchday-3", "_SUCCESS").exists()
 
 
+def test_one_league_can_be_predicted_with_its_features(spark, result_of, supplied_dir, root, folder):
+    result_of("train")
+    expected = run_sql(f"{definition('match_features')} WHERE season = '2021-2022' AND division = 1", supplied_dir)
+    league = expected["league_id"][0].as_py()
+    paths = ["--matches", table_path(supplied_dir, "league_matches"), "--model-path", f"{root}/model"]
+    options = ["--league-id", str(league), "--with-features", "--store", f"{folder}/store", "--output", folder]
+    cli.main(["predict-season", "2021-2022", "1", *paths, *options])
+    path = f"{folder}/predictions_league-{league}_season-2021-2022_division-1"
+    exported = spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
+    columns = ["match_id", *ENGINEERED_FEATURES]
+    own = [tuple(row[name] for name in columns) for row in expected.to_pylist() if row["league_id"] == league]
+    assert values(exported, *columns) == [pytest.approx(row) for row in sorted(own)]
+    assert set(values(Store(spark, f"{folder}/store").read(), "league_id")) == {(league,)}
+
+
+def test_refreshing_one_league_repeats_its_rows_and_leaves_the_others(spark, result_of, supplied_dir, root, folder):
+    result_of("train")
+    tables = load_matches(spark, supplied_dir), load(spark, supplied_dir, "match_updates")
+    store = Store(spark, f"{folder}/store")
+    refresh = partial(forecasting.refresh_predictions, *tables, "2021-2022", f"{root}/model", store, folder)
+    everything, columns = refresh(), ["match_id", "match_date", *ENGINEERED_FEATURES]
+    remaining = preparation.refresh_features(spark, supplied_dir).where("season = '2021-2022' AND result IS NULL")
+    assert_same_rows(everything.select(*columns), remaining.select(*columns))
+
+    league, stored, files = everything.first().league_id, store.read(), set(Path(folder).rglob("*.csv"))
+    assert_same_rows(refresh(league), everything.where(F.col("league_id") == league))
+    assert_same_rows(store.read(), stored)
+    others = {file for file in files if f"league_id={league}" not in file.parts}
+    assert {file for file in files if file.exists()} == others != set()
+
+
+def test_a_backtest_never_learns_from_the_season_that_it_predicts(spark, supplied_dir, folder):
+    def forecast(matches):
+        scored = training.walk_forward(matches, folder, [2019], settings=ForestSettings(n_trees=10))
+        return values(scored.where("matchday = 1 AND division = 1"), "match_id", *PROBABILITIES)
+
+    # Opening fixtures have the same features either way, so only a different model could change their forecasts.
+    matches = load_matches(spark, supplied_dir)
+    altered = matches.withColumn("score", F.expr("if(season >= '2019' AND matchday > 1, '0:9', score)"))
+    assert forecast(altered) == forecast(matches) != []
+
+
+def test_every_league_and_season_has_its_share_of_the_hold_out(spark, data_dir):
+    split = preparation.stratified_split(spark, data_dir)
+    for key in ("league_id", "season"):
+        groups = split.groupBy(key).agg(F.count("*").alias("n"), F.expr("avg(int(subset = 'test')) share"))
+        shares = [share for (share,) in values(groups.where("n >= 1000"), "share")]
+        assert shares and 0.15 <= min(shares) <= max(shares) <= 0.25
+
+
 def test_prediction_needs_a_model_and_a_fixture(spark, result_of, supplied_dir, root, folder):
     result_of("train")
     arguments = ["--matches", table_path(supplied_dir, "league_matches"), "--store", folder, "--output", folder]

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators import repair
 from touchline.operators import updates as feed
 from touchline.operators.cleaning import keyed, unkeyed
 from touchline.plans.concurrency import run_together
@@ -55,3 +56,21 @@ def merge_updates(matches: DataFrame, updates: DataFrame, output_dir: str) -> Da
     publish(unkeyed(updates), output_dir, "rejected_updates")
     store.write(feed.merge_versions(matches, materialize(feed.newest_versions(updates))))
     return store.read()
+
+
+def clean_archive(matches: DataFrame, output_dir: str) -> DataFrame:
+    """Repair the match table, and return every repaired row with its ``status``.
+
+    The kept rows become ``league_matches.parquet``, so ``output_dir`` is a data folder for the other jobs. The rest go
+    to ``quarantine`` as they were, and the changes are listed in ``renamed_teams`` and ``relabelled_seasons``.
+    """
+    matches = conform(matches, MATCHES)
+    names = publish(repair.name_repairs(matches), output_dir, "renamed_teams")
+    rows, is_kept = materialize(repair.repaired(matches, names)), F.col("status") == "kept"
+    outputs = {
+        "league_matches.parquet": rows.where(is_kept).select(*MATCHES.names),
+        "quarantine": rows.where(~is_kept).select("raw.*", "status"),
+        "relabelled_seasons": repair.season_repairs(rows.select("raw.*")),
+    }
+    run_together(matches.sparkSession, (partial(publish, table, output_dir, name) for name, table in outputs.items()))
+    return rows.drop("raw")

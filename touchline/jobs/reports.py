@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.keys import MATCHDAY_KEY
 from touchline.operators import cross_tables, divisions, results, schedules, standings, streaks
-from touchline.operators.cleaning import unkeyed
+from touchline.operators.cleaning import played, unkeyed
 from touchline.operators.features import match_features
 from touchline.plans.concurrency import run_together
 from touchline.plans.relational import union_all
+from touchline.plans.staging import materialize, staging_scope
 from touchline.sources.schemas import MATCHES, conform
 from touchline.sources.tables import export_csv, publish
 
@@ -31,13 +33,15 @@ _STANDINGS_REPORTS = {
 
 
 def publish_final_standings(matches: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the table ``final_standings``."""
-    return publish(standings.final_standings(matches), output_dir, "final_standings")
+    """Publish the table ``final_standings``, each league's with the latest season first."""
+    rows = standings.final_standings(matches).orderBy("league_id", F.desc("season"), "division", "ranking")
+    return publish(rows, output_dir, "final_standings")
 
 
 def publish_matchday_standings(matches: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the table ``matchday_standings``."""
-    return publish(standings.matchday_standings(matches), output_dir, "matchday_standings")
+    """Publish the table ``matchday_standings``, each league's in playing order."""
+    rows = standings.matchday_standings(matches).orderBy(*MATCHDAY_KEY, "ranking")
+    return publish(rows, output_dir, "matchday_standings")
 
 
 def export_features(matches: DataFrame, output_dir: str) -> DataFrame:
@@ -56,23 +60,21 @@ def export_features(matches: DataFrame, output_dir: str) -> DataFrame:
 def league_report(matches: DataFrame, output_dir: str) -> DataFrame:
     """Publish all twelve report tables, and ``contents``: each league's number of rows in each of them.
 
-    The match table is read once. Every table is replaced whole and ``contents`` is written last, so a
+    The scores are parsed once. Every table is replaced whole and ``contents`` is written last, so a
     run that stopped is simply started again.
     """
-    matches = conform(matches, MATCHES).persist()
-    try:
-        tables = {"final_standings": publish_final_standings(matches, output_dir)}
+    with staging_scope():
+        parsed = materialize(played(conform(matches, MATCHES)))
+        tables = {"final_standings": publish_final_standings(parsed, output_dir)}
 
         def write(name: str) -> DataFrame:
             if name in _MATCH_REPORTS:
-                return publish(_MATCH_REPORTS[name](matches), output_dir, name)
+                return publish(_MATCH_REPORTS[name](parsed), output_dir, name)
             return publish(_STANDINGS_REPORTS[name](tables["final_standings"]), output_dir, name)
 
         names = [*_STANDINGS_REPORTS, *_MATCH_REPORTS]
         tables.update(zip(names, run_together(matches.sparkSession, (partial(write, name) for name in names))))
         return publish(_row_counts(tables, matches.select("league_id").distinct()), output_dir, "contents")
-    finally:
-        matches.unpersist()
 
 
 def _row_counts(tables: dict[str, DataFrame], leagues: DataFrame) -> DataFrame:

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import filesystem
 from touchline.defaults import RUNNING_SEASON, TOP_DIVISION
 from touchline.jobs import forecasting, metrics, prediction_store, training
+from touchline.keys import FIXTURE_KEY, MATCHDAY_KEY
+from touchline.ml.tuning import Grid
 from touchline.operators import evaluation, predictions, selection, sketches
 from touchline.operators.cleaning import with_results
+from touchline.operators.features import ENGINEERED_FEATURES
+from touchline.operators.finish_odds import finish_odds
 from touchline.plans.staging import new_folder, shared_folder
 from touchline.sources.store import Store
 from touchline.sources.tables import load, load_matches, table_path
@@ -50,9 +54,22 @@ def predict_season(
     return forecasting.predict_season(load_matches(spark, data_dir), season, division, *places)
 
 
-def predict_unplayed(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_predictions(
+    spark: SparkSession, data_dir: str, season: str = RUNNING_SEASON, league_id: int | None = None
+) -> DataFrame:
+    """Predict a season's remaining fixtures again after the feed's results, next to what was stored for them."""
+    tables = load_matches(spark, data_dir), load(spark, data_dir, "match_updates")
+    places = default_model(spark, data_dir), _store_copy(spark, data_dir), new_folder(spark, "forecast")
+    fresh = forecasting.refresh_predictions(*tables, season, *places, league_id)
+    old = predictions.standing_predictions(load(spark, data_dir, "stored_predictions"))
+    fixture = ["match_id", *MATCHDAY_KEY, "match_date", "home_team", "away_team"]
+    compared = fresh.join(old.withColumnRenamed("pred", "old_pred"), FIXTURE_KEY, "left")
+    return compared.select(*fixture, *ENGINEERED_FEATURES, "old_pred", "pred", "confidence")
+
+
+def predict_unplayed(spark: SparkSession, data_dir: str, grid: Grid = Grid()) -> DataFrame:
     """Train on everything played before the cut-off date and predict the fixtures still pending."""
-    return forecasting.predict_unplayed(load_matches(spark, data_dir), new_folder(spark, "forecast"))
+    return forecasting.predict_unplayed(load_matches(spark, data_dir), new_folder(spark, "forecast"), grid=grid)
 
 
 def select_requested_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +95,11 @@ def projected_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.projected_standings(load_matches(spark, data_dir), load(spark, data_dir, "stored_predictions"))
 
 
+def season_finish_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's chance of ending the running season in each position, given the stored predictions."""
+    return finish_odds(load_matches(spark, data_dir), load(spark, data_dir, "stored_predictions"))
+
+
 def publish_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each model's accuracy, confusion matrix and class report; return the accuracies."""
     scored, specs = load(spark, data_dir, "scored_fixtures"), load(spark, data_dir, "model_specs")

@@ -1,9 +1,14 @@
 """Standings, histories, records and ratings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.jobs import refresh, reports
+from touchline.defaults import TOP_DIVISION
+from touchline.jobs import refresh, reports, reviews
 from touchline.operators import cross_tables, divisions, elo, results, schedules, standings, streaks, strengths
+from touchline.operators.mini_leagues import mini_leagues
+from touchline.operators.selection import chosen
 from touchline.plans.staging import materialize, new_folder
 from touchline.sources.store import Store
 from touchline.sources.tables import load, load_matches
@@ -40,6 +45,24 @@ def league_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.league_report(load_matches(spark, data_dir), new_folder(spark, "report"))
 
 
+def season_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: int | None = None,
+    seasons: Sequence[str] | None = None,
+    division: int | None = None,
+    top_n: int = 10,
+) -> DataFrame:
+    """Publish a review of each finished season and division, and return how its title race went."""
+    folder = new_folder(spark, "reviews")
+    return reviews.publish_reviews(load_matches(spark, data_dir), folder, league_id, seasons, division, top_n)
+
+
+def watchlist_mini_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time table of the matches that the teams of each watchlist played among themselves."""
+    return mini_leagues(load_matches(spark, data_dir), load(spark, data_dir, "team_watchlists"))
+
+
 def result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's shares of home wins, away wins and draws."""
     return results.result_distribution(load_matches(spark, data_dir))
@@ -55,39 +78,61 @@ def team_goal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.team_goal_totals(load_matches(spark, data_dir))
 
 
-def top_goal_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's ten top-division teams that scored most, and ten that conceded most."""
-    return results.top_goal_teams(load_matches(spark, data_dir))
+def top_goal_teams(
+    spark: SparkSession, data_dir: str, league_id: int | None = None, division: int = TOP_DIVISION, top_n: int = 10
+) -> DataFrame:
+    """Each league's teams that scored most in a division, and those that conceded most."""
+    return results.top_goal_teams(chosen(load_matches(spark, data_dir), league_id), top_n, division)
 
 
-def biggest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's ten wins with the largest margin."""
-    return results.biggest_wins(load_matches(spark, data_dir))
+def biggest_wins(spark: SparkSession, data_dir: str, league_id: int | None = None, top_n: int = 10) -> DataFrame:
+    """Each league's wins with the largest margin."""
+    return results.biggest_wins(chosen(load_matches(spark, data_dir), league_id), top_n)
 
 
-def rivalry_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time record of every pair of teams that met."""
-    return results.rivalry_records(load_matches(spark, data_dir))
+def rivalry_records(
+    spark: SparkSession, data_dir: str, league_id: int | None = None, teams: Sequence[str] | None = None
+) -> DataFrame:
+    """The all-time record of every pair of teams that met, or of those among the named ones."""
+    matches = chosen(load_matches(spark, data_dir), league_id)
+    return results.rivalry_records(matches) if teams is None else results.rivalry(matches, *teams)
 
 
-def weekday_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_distribution(
+    spark: SparkSession, data_dir: str, league_id: int | None = None, seasons: Sequence[str] | None = None
+) -> DataFrame:
     """Matches per season and weekday."""
-    return schedules.weekday_distribution(load_matches(spark, data_dir))
+    return schedules.weekday_distribution(chosen(load_matches(spark, data_dir), league_id, seasons))
 
 
-def kickoff_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def kickoff_distribution(
+    spark: SparkSession, data_dir: str, league_id: int | None = None, seasons: Sequence[str] | None = None
+) -> DataFrame:
     """Matches per season and kickoff time."""
-    return schedules.kickoff_distribution(load_matches(spark, data_dir))
+    return schedules.kickoff_distribution(chosen(load_matches(spark, data_dir), league_id, seasons))
 
 
-def cross_results_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_results_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: int | None = None,
+    seasons: Sequence[str] | None = None,
+    division: int | None = None,
+) -> DataFrame:
     """The home-by-away results of every season and division, one row per host."""
-    return cross_tables.cross_results_matrix(load_matches(spark, data_dir), load(spark, data_dir, "team_codes"))
+    matches = chosen(load_matches(spark, data_dir), league_id, seasons, division)
+    return cross_tables.cross_results_matrix(matches, load(spark, data_dir, "team_codes"))
 
 
-def cross_result_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_result_cells(
+    spark: SparkSession,
+    data_dir: str,
+    league_id: int | None = None,
+    seasons: Sequence[str] | None = None,
+    division: int | None = None,
+) -> DataFrame:
     """The home-by-away results of every season and division, one row per cell."""
-    return cross_tables.cross_result_cells(load_matches(spark, data_dir))
+    return cross_tables.cross_result_cells(chosen(load_matches(spark, data_dir), league_id, seasons, division))
 
 
 def unbeaten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +140,17 @@ def unbeaten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks.unbeaten_streaks(load_matches(spark, data_dir))
 
 
-def longest_unbeaten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each league's fifteen teams with the longest run without defeat."""
-    return streaks.longest_unbeaten_streaks(load_matches(spark, data_dir))
+def longest_unbeaten_streaks(
+    spark: SparkSession, data_dir: str, league_id: int | None = None, top_n: int = 15
+) -> DataFrame:
+    """Each league's teams with the longest run without defeat."""
+    return streaks.longest_unbeaten_streaks(chosen(load_matches(spark, data_dir), league_id), top_n)
 
 
-def ranking_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final positions, season by season, of the teams on each watchlist."""
+def ranking_evolution(spark: SparkSession, data_dir: str, teams: Sequence[str] | None = None) -> DataFrame:
+    """The final positions, season by season, of the named teams, or else of the teams on each watchlist."""
+    if teams is not None:
+        return divisions.rank_histories(_standings(spark, data_dir), teams)
     return divisions.watchlist_histories(_standings(spark, data_dir), load(spark, data_dir, "team_watchlists"))
 
 
@@ -130,9 +179,9 @@ def promotions_relegations(spark: SparkSession, data_dir: str) -> DataFrame:
     return divisions.promotions_relegations(_standings(spark, data_dir))
 
 
-def elevator_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank histories of each league's five teams that went up and down most often."""
-    return divisions.elevator_teams(_standings(spark, data_dir))
+def elevator_teams(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
+    """The rank histories of each league's teams that went up and down most often."""
+    return divisions.elevator_teams(_standings(spark, data_dir), top_n)
 
 
 def top_division_spells(spark: SparkSession, data_dir: str) -> DataFrame:

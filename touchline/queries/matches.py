@@ -13,6 +13,12 @@ def load_and_export_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.export_matches(load_matches(spark, data_dir), new_folder(spark, "export"))
 
 
+def clean_match_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each team one spelling, each season one label and each fixture one row; say what became of every row."""
+    rows = ingest.clean_archive(load_matches(spark, data_dir), new_folder(spark, "archive"))
+    return rows.drop("match_date", "match_time")
+
+
 def import_matches_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read lines of CSV exports into a match table, setting aside those that are broken or lack a key."""
     return ingest.import_csv_lines(load(spark, data_dir, "match_csv_lines"), new_folder(spark, "import"))

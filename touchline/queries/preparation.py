@@ -6,7 +6,7 @@ from touchline.defaults import TRAINING_SEASONS
 from touchline.jobs import refresh, reports
 from touchline.ml import splitting
 from touchline.ml.inputs import CATEGORIES, InputPreparer, TargetEncoder
-from touchline.operators import features, head_to_head, profiling, selection, sketches
+from touchline.operators import drift, features, head_to_head, profiling, selection, sketches
 from touchline.operators.cleaning import keyed, played
 from touchline.plans.staging import materialize, new_folder
 from touchline.sources.store import Store
@@ -28,6 +28,13 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_features(load_matches(spark, data_dir), load(spark, data_dir, "match_updates"), store)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each league's pending fixtures differ, feature by feature, from the rows that the model learns from."""
+    rows = materialize(features.match_features(load_matches(spark, data_dir)))
+    baseline = selection.in_training_seasons(rows, TRAINING_SEASONS)
+    return drift.feature_drift(baseline, rows.where(selection.is_pending()))
+
+
 def running_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's totals and dense rank after every fixture, by the rules of the features."""
     return features.running_table(load_matches(spark, data_dir))

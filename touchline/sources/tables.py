@@ -1,5 +1,7 @@
 """Read and publish whole tables as Parquet or CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,6 +81,13 @@ def export_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
 
 
+def export_csv_parts(rows: DataFrame, output_dir: str, name: str, by: Sequence[str]) -> None:
+    """Write a CSV export with a folder for each value of ``by``. Only the folders of these rows are replaced."""
+    options = {"lineSep": "\n", "maxRecordsPerFile": _CSV_ROWS_PER_FILE, "partitionOverwriteMode": "dynamic"}
+    writer = rows.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
+    writer.options(**_CSV_DIALECT, **options).csv(f"{output_dir}/{name}")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
     """CSV files whose header and values must fit ``schema``. Line ends are detected unless given."""
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
