@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import document_key, pack, unpack, with_text
+from touchline.llm.documents import attach, document_key, pack, unpack, with_text
 from touchline.llm.expressions import indexes_where, let, or_empty
 from touchline.llm.resources import stage
 from touchline.plans.staging import release
@@ -41,15 +41,15 @@ def remove_repeated_chunks(
     )
     repeated = stage(chunks.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
     suspects = (
-        chunks.join(repeated, "digest", "left_semi")
+        attach(chunks, repeated, "digest", "left_semi")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("first", "n_lines"))).alias("suspects"))
     )
-    marked = stage(pack(documents).join(stage(suspects), "key", "left"))
+    marked = stage(attach(pack(documents), stage(suspects)))
     release(chunks, repeated)
 
     touched = marked.where(F.isnotnull("suspects"))
-    edited = _without_repeats(touched.join(stage(_first_occurrences(touched)), "key", "left"), drop_emptied)
+    edited = _without_repeats(attach(touched, stage(_first_occurrences(touched))), drop_emptied)
     untouched = marked.where(F.isnull("suspects")).select("row", F.coalesce("suspects", F.array()).alias("report"))
     return unpack(untouched.unionByName(edited.select("row", "report")), report)
 
