@@ -36,7 +36,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     spark = fingerprints.sparkSession
     nodes = fingerprints.select(F.col("fingerprint").alias("node")).distinct()
-    halves = _halves(nodes.repartition(shuffle_partitions(spark), "node"))
+    # The few bytes of the fingerprints are about to multiply, so they are dealt out again to all partitions.
+    halves = _halves(nodes.repartition(shuffle_partitions(spark), F.xxhash64("node")))
     # Two neighbours are within reach of each other's homes, so it is enough that they meet at the lower one.
     visitors = (
         halves.join(F.broadcast(_ways_to_anchors(spark, max_distance)), ["half", "syndrome"])
