@@ -36,9 +36,11 @@ def root(tmp_path_factory) -> Path:
 @pytest.fixture(scope="module")
 def result_of(spark, data_dir, awkward_dir, root):
     matches = load_matches(spark, data_dir)
+    # Tuning fits dozens of forests, so they get a small sample and must meet the same bars with it.
+    brief = ForestSettings(max_training_rows=250)
     jobs = {
-        "train": partial(training.train, matches, f"{root}/model", f"{root}/train"),
-        "unplayed": partial(forecasting.predict_unplayed, matches, f"{root}/unplayed", grid=Grid((5, 10), (4,))),
+        "train": partial(training.train, matches, f"{root}/model", f"{root}/train", grid=Grid(base=brief)),
+        "unplayed": partial(forecasting.predict_unplayed, matches, f"{root}/unplayed", grid=Grid((5, 10), (4,), brief)),
         "leagues": partial(training.train_per_league, matches, f"{root}/league-models", f"{root}/leagues"),
         "backtest": partial(training.walk_forward, matches, f"{root}/backtest"),
         "comparison": partial(models.compare_classifiers, spark, data_dir),
