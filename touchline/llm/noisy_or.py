@@ -9,15 +9,15 @@ _FIRST_BIAS = -6.0
 _LOWEST_BIAS = -16.0
 
 
-def fit_noisy_or(bags: pa.Table, n_cues: int, sparsity: float) -> tuple[float, np.ndarray]:
-    """The bias and cue weights of greatest penalised likelihood, by projected Adam (Kingma and Ba, 2015).
+def fit_noisy_or(bags: pa.Table, spreads: np.ndarray) -> tuple[float, np.ndarray]:
+    """The most probable bias and cue weights, found by projected Adam (Kingma and Ba, 2015).
 
     Each row of ``bags`` is a document: its ``label``, its ``n_sentences``, and ``cued``, the cue numbers of each
     sentence that has any. A sentence offends with probability sigmoid(bias + its cues' weights). Weights are never
-    negative, since harmless words do not undo an insult, and each unit of weight costs ``sparsity``. So the cues
-    that explain many documents win, and those that merely stood near them drop to zero.
+    negative, since harmless words do not undo an insult, and each has a normal prior with its own spread. So the cues
+    that explain many documents win, and those that merely stood near them fade.
     """
-    labels, cued = bags["label"].to_numpy(), bags["cued"].combine_chunks()
+    labels, cued, n_cues = bags["label"].to_numpy(), bags["cued"].combine_chunks(), len(spreads)
     if not labels.any():
         return _LOWEST_BIAS, np.zeros(n_cues)
     bag_of, sentences = cued.value_parent_indices().to_numpy(), cued.flatten()
@@ -32,7 +32,7 @@ def fit_noisy_or(bags: pa.Table, n_cues: int, sparsity: float) -> tuple[float, n
         blame = 1 - labels / np.maximum(chances, 1e-12)
         pulls = blame[bag_of] * -np.expm1(-hazards)
         on_bias = pulls.sum() + (blame * plain).sum() * -np.expm1(-plain_hazard)
-        return np.append(on_bias, np.bincount(cues, pulls[sentence_of], n_cues) + sparsity)
+        return np.append(on_bias, np.bincount(cues, pulls[sentence_of], n_cues) + weights / spreads**2)
 
     values, lowest = np.append(_FIRST_BIAS, np.zeros(n_cues)), np.append(_LOWEST_BIAS, np.zeros(n_cues))
     mean = square = np.zeros_like(values)

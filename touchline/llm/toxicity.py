@@ -6,7 +6,7 @@ A sentence is scored by its *cues*: its words in lower case, and their stems, so
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 from itertools import chain
@@ -53,14 +53,15 @@ def train(
     labels: DataFrame,
     max_training_rows: int = 20_000,
     max_cues: int = 4096,
-    sparsity: float = 0.1,
+    prior_scale: float = 0.6,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
     The fit uses a seeded sample of at most ``max_training_rows`` labelled ids, and the ``max_cues`` cues that lean
-    most to its toxic documents. Null ids, texts and labels teach nothing. A repeated id counts once, as toxic if any
-    of its labels says so, with the greatest of its texts. Without toxic examples the model finds nothing toxic.
+    most to its toxic documents. A cue's weight is expected within ``prior_scale`` times that lean, in standard
+    deviations. Null ids, texts and labels teach nothing. A repeated id counts once, as toxic if any of its labels says
+    so, with the greatest of its texts. Without toxic examples the model finds nothing toxic.
     """
     spark = documents.sparkSession
     use_small_batches(spark)
@@ -77,7 +78,7 @@ def train(
     cues = _candidate_cues(spread, examples.agg(F.avg("label")).first()[0] or 0.0, max_cues)
     bags = spread.select("doc_id", "label", _as_bag(cues).alias("bag")).select("doc_id", "label", "bag.*").toArrow()
     release(examples)
-    bias, weights = fit_noisy_or(bags.sort_by("doc_id"), len(cues), sparsity)
+    bias, weights = fit_noisy_or(bags.sort_by("doc_id"), prior_scale * np.array(list(cues.values())))
     return ToxicityModel(bias, {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight})
 
 
@@ -123,7 +124,9 @@ def _cues(word: str) -> list[str]:
     return [word, *[word[:length] + "-" for length in _STEM_LENGTHS if length <= len(word)]]
 
 
-def _candidate_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> list[str]:
+def _candidate_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> dict[str, float]:
+    """The cues that lean most to toxic documents, each with how far it does."""
+
     @F.arrow_udf("array<string>")
     def distinct_cues(texts: pa.Array) -> pa.Array:
         found = [list(set(chain.from_iterable(map(_cues, set(_words(text)))))) for text in texts.to_pylist()]
@@ -138,10 +141,10 @@ def _candidate_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> l
         .where((F.col("n_toxic") > 1) & (F.col("surprise") >= _MIN_SURPRISE))
         .orderBy(F.desc("surprise"), "cue")
     )
-    return [row.cue for row in best.take(max_cues)]
+    return {row.cue: row.surprise for row in best.take(max_cues)}
 
 
-def _as_bag(cues: list[str]) -> Column:
+def _as_bag(cues: Iterable[str]) -> Column:
     """All that the fit needs of a text: how many sentences it has, and the cues of those that have any."""
     numbers = {cue: number for number, cue in enumerate(cues)}
 
