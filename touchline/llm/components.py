@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from touchline.llm.resources import stage
 
-_NODES_IN_MEMORY = 250_000
 # 2**64 divided by the golden ratio. It is odd, so multiplying by one of its powers shuffles 64-bit numbers.
 _SHUFFLER = 0x9E3779B97F4A7C15
 
@@ -41,25 +40,28 @@ def connected_components(adjacency: DataFrame) -> DataFrame:
 
 
 def _label_nodes(batches: Iterator[pa.RecordBatch], shuffler: np.int64) -> Iterator[pa.RecordBatch]:
-    nodes = labels = nothing = np.empty(0, np.int64)
+    """Label the nodes of one partition. The labels do not depend on the order of its rows, so a retry repeats them.
+
+    Links are merged as soon as they outnumber the nodes seen so far, so memory follows the nodes and not the links.
+    """
+    labelled, waiting, n_waiting = np.empty((2, 0), np.int64), [], 0
     for batch in batches:
-        ones = np.repeat(batch["node"].to_numpy(), batch["neighbours"].value_lengths().to_numpy())
-        others = batch["neighbours"].flatten().to_numpy()
-        nodes, labels = _merge(np.concatenate([nodes, ones]), np.concatenate([labels, others]), shuffler)
-        if len(nodes) > _NODES_IN_MEMORY:
-            yield pa.record_batch({"node": nodes, "label": labels, "order": labels * shuffler})
-            nodes = labels = nothing
+        nodes = np.repeat(batch["node"].to_numpy(), batch["neighbours"].value_lengths().to_numpy())
+        waiting.append(np.stack([nodes, batch["neighbours"].flatten().to_numpy()]))
+        n_waiting += len(nodes)
+        if n_waiting > labelled.shape[1]:
+            labelled, waiting, n_waiting = _merge(np.hstack([labelled, *waiting]), shuffler), [], 0
+    nodes, labels = _merge(np.hstack([labelled, *waiting]), shuffler)
     yield pa.record_batch({"node": nodes, "label": labels, "order": labels * shuffler})
 
 
-def _merge(ones: np.ndarray, others: np.ndarray, shuffler: np.int64) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of some links, each with the node of its component that comes first in the shuffled order."""
-    ends = np.concatenate([ones, others])
-    _, first_seen, numbers = np.unique(ends * shuffler, return_index=True, return_inverse=True)
-    nodes, links, root = ends[first_seen], numbers.reshape(2, -1), np.arange(len(first_seen))
+def _merge(ends: np.ndarray, shuffler: np.int64) -> np.ndarray:
+    """Replace links by one from each node to the node of its component that comes first in the shuffled order."""
+    _, first_seen, numbers = np.unique(ends.ravel() * shuffler, return_index=True, return_inverse=True)
+    nodes, links, root = ends.ravel()[first_seen], numbers.reshape(2, -1), np.arange(len(first_seen))
     while (links := links[:, links[0] != links[1]]).size:
         np.minimum.at(root, links.max(axis=0), links.min(axis=0))
         while not np.array_equal(higher := root[root], root):
             root = higher
         links = root[links]
-    return nodes, nodes[root]
+    return np.stack([nodes, nodes[root]])
