@@ -97,7 +97,7 @@ def test_cleaning_a_cleaned_archive_changes_nothing(spark, given, folder):
     statuses = ingest.clean_archive(matches, f"{folder}/once").select("match_id", "status")
     rejected = matches.join(statuses.where("status <> 'kept'"), "match_id")
     assert_same_rows(spark.read.parquet(f"{folder}/once/quarantine"), rejected)
-    cleaned = load(spark, f"{folder}/once", "league_matches")
+    cleaned = load(spark, f"{folder}/once/clean", "league_matches")
     assert_same_rows(ingest.clean_archive(cleaned, f"{folder}/twice"), cleaned.withColumn("status", F.lit("kept")))
 
 

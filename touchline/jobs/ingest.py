@@ -13,7 +13,7 @@ from touchline.plans.staging import materialize
 from touchline.sources.csv_lines import parse_csv_lines
 from touchline.sources.schemas import MATCHES, conform
 from touchline.sources.store import Store
-from touchline.sources.tables import export_csv, publish
+from touchline.sources.tables import export_csv, publish, table_path
 
 
 def export_matches(matches: DataFrame, output_dir: str) -> DataFrame:
@@ -61,14 +61,14 @@ def merge_updates(matches: DataFrame, updates: DataFrame, output_dir: str) -> Da
 def clean_archive(matches: DataFrame, output_dir: str) -> DataFrame:
     """Repair the match table, and return every repaired row with its ``status``.
 
-    The kept rows become ``league_matches.parquet``, so ``output_dir`` is a data folder for the other jobs. The rest go
+    The kept rows become the match table of the data folder ``clean``, which the other jobs can read. The rest go
     to ``quarantine`` as they were, and the changes are listed in ``renamed_teams`` and ``relabelled_seasons``.
     """
     matches = conform(matches, MATCHES)
     names = publish(repair.name_repairs(matches), output_dir, "renamed_teams")
     rows, is_kept = materialize(repair.repaired(matches, names)), F.col("status") == "kept"
     outputs = {
-        "league_matches.parquet": rows.where(is_kept).select(*MATCHES.names),
+        table_path("clean", "league_matches"): rows.where(is_kept).select(*MATCHES.names),
         "quarantine": rows.where(~is_kept).select("raw.*", "status"),
         "relabelled_seasons": repair.season_repairs(rows.select("raw.*")),
     }

@@ -63,6 +63,7 @@ def _maintain(
         fixtures.upsert(changed, FIXTURE_KEY)
         touched = changed.select(*scope).distinct()
         derived.replace(touched, derive(fixtures.read(near=changed).join(touched, scope, "left_semi"), touched))
+        fixtures.remove_superseded()
 
     return LiveTable(start(versions, handle, output_dir, every), derived)
 
