@@ -56,7 +56,7 @@ def odd_documents() -> list[dict]:
         document(9001, ""),
         document(9002, " \t\r\n\x0b\x0c\n"),
         document(9003, prose(9003, 30_000, 12), None),
-        document(9004, "Tab\tand no-break em\x85next \x00 nul \U0001f600 K İ É.\r\n" + prose(9004, 60)),
+        document(9004, "Tab\tand\u00a0no-break\u2003em\x85next \x00 nul \U0001f600 \u212a İ É.\r\n" + prose(9004, 60)),
         repeated,
         repeated,
         document(9006, prose(9006, 70, 7)),

@@ -65,7 +65,7 @@ def test_mentions_and_quotations_are_labelled(spark, plans_behind):
     texts = [
         f"{prose(1, 40)}.\n{wrapped}",
         "MIT License; mit-license, CC BY-NC and the GNU General\nPublic License",
-        "MİT license, commit license, mit licensed, mit license, cc",
+        "MİT license, commit license, mit licensed, mit\u00a0license, cc",
         "All rights reserved.",
     ]
     rows = numbered(texts) + odd_documents()

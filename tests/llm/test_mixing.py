@@ -89,7 +89,7 @@ def test_odd_rows_are_mixed_as_planned(spark):
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(scattered):
-    sources = [*sorted(["Z", "a", "é", "￿", "\U0001f600", "", *(f"s{number}" for number in range(40))]), None]
+    sources = [*sorted(["Z", "a", "é", "\uffff", "\U0001f600", "", *(f"s{number}" for number in range(40))]), None]
     documents = corpus(scattered, [document(1, "word", source) for source in reversed(sources)])
     assert dict(repeating_weights(documents, [3, 1, 2]).collect()) == dict(zip(sources, cycle([3, 1, 2])))
 

@@ -97,7 +97,7 @@ def score(documents: DataFrame, model: ToxicityModel, min_sentence_score: float
         def weight(word: str) -> float:
             return sum(model.weights.get(cue, 0.0) for cue in _cues(word))
 
-        def judge(text: str) -> tuple[float, list]:
+        def assess(text: str) -> tuple[float, list]:
             sentences = list(_SENTENCE.finditer(text))
             odds = [sum(map(weight, _words(sentence[0])), model.bias) for sentence in sentences]
             hazards = np.logaddexp(0, odds)
@@ -106,7 +106,7 @@ def score(documents: DataFrame, model: ToxicityModel, min_sentence_score: float
             return -np.expm1(-hazards.sum()), [(*sentences[at].span(), scores[at]) for at in offending]
 
         for texts in batches:
-            verdicts = list(map(judge, texts.to_pylist()))
+            verdicts = list(map(assess, texts.to_pylist()))
             yield pa.array(verdicts, pa.struct({"score": pa.float64(), "offending": pa.list_(place)}))
 
     return documents.select("doc_id", toxicity(_readable_text()).alias("verdict")).select("doc_id", "verdict.*")
