@@ -85,11 +85,11 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_verify(documents: DataFrame, model: PieceModel) -> DataFrame:
     """For each row ``doc_id``, ``n_tokens``, ``token_ids`` (null for a null text) and ``round_trip``."""
-    return tokenization.encode(documents.select("doc_id", "text"), model).select(
+    return tokenization.encode_and_decode(documents, model).select(
         "doc_id",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
         "token_ids",
-        tokenization.decode("token_ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
     )
 
 

@@ -5,7 +5,7 @@ Each distinct word of the corpus goes through :mod:`touchline.llm.lattice` once.
 frequent words are then broadcast, which also takes the hot keys out of the join that fetches those of all the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,12 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import document_key, pack, unpack
+from touchline.llm.documents import attach, document_key, pack, unpack
 from touchline.llm.lattice import segment_words
 from touchline.llm.pieces import SPACE_MARK, PieceModel
 from touchline.llm.resources import stage, use_small_batches
 from touchline.plans.staging import release
 
+FREQUENT_WORDS = 2**18
 _MAX_FREQUENT_WORD_BYTES = 48
 
 
@@ -49,30 +50,39 @@ class WordSplitter:
         return pa.ListArray.from_arrays(np.searchsorted(word_starts, text_starts).astype(np.int32), words)
 
 
-def encode(documents: DataFrame, model: PieceModel, name: str = "token_ids", frequent_words: int = 2**18) -> DataFrame:
-    """Every row with all its columns, and the ids that SentencePiece gives its text as column ``name``.
+class Speller:
+    """Turns arrays of a model's ids back into texts."""
 
-    An empty text has no ids and a null text gives null. No start or end token is added. Ids do not matter and
-    repeated rows stay. ``frequent_words`` bounds the broadcast and has no effect on the result.
-    """
-    spark = documents.sparkSession
-    use_small_batches(spark)
-    split = WordSplitter(model)
-    texts = documents.select(document_key(), _normalised("text").alias("text"))
-    words = stage(_word_counts(texts, split).withColumn("word_id", F.monotonically_increasing_id()))
-    lexicon = stage(segment_words(words, model).select("word", "count", "ids"))
-    release(words)
-    frequent = spark.sparkContext.broadcast(_most_frequent(lexicon, frequent_words))
-    rare = stage(_rare_words(texts, lexicon, split, frequent))
-    release(lexicon)
+    def __init__(self, model: PieceModel):
+        self._surfaces, self._unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
+        self._silent = {number for number, surface in enumerate(model.surfaces) if not surface}
+        self._word_starts = {number for piece, (number, _) in model.pieces.items() if piece.startswith(" ")}
+
+    def __call__(self, rows: pa.Array) -> pa.Array:
+        """The text of each row."""
+        ids = rows.flatten().fill_null(self._unknown_id).to_numpy()
+        pieces = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id))
+        spelled = pc.binary_join(_lists(rows.value_lengths().fill_null(0), pieces), b"").to_pylist()
+        return pa.array(list(map(self._readable, spelled, rows)), pa.string())
+
+    def _readable(self, spelled: bytes, row: pa.ListScalar) -> str | None:
+        if not row.is_valid:
+            return None
+        first = next((number.as_py() for number in row.values if number.as_py() not in self._silent), None)
+        return (spelled[1:] if first in self._word_starts else spelled).decode(errors="replace")
 
-    @F.arrow_udf("array<int>")
-    def assemble(normalised: pa.Array, rare_ids: pa.Array, rare_sizes: pa.Array) -> pa.Array:
-        return _assemble(split(normalised), frequent.value, rare_ids.flatten(), rare_sizes.flatten())
 
-    joined = pack(documents).join(rare, "key", "left")
-    ids = F.when(F.isnotnull("row.text"), assemble(_normalised("row.text"), "rare_ids", "rare_sizes"))
-    return unpack(joined.withColumn("report", ids), name)
+def encode(
+    documents: DataFrame, model: PieceModel, name: str = "token_ids", frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
+    """Every row with all its columns, and the ids that SentencePiece gives its text as column ``name``.
+
+    An empty text has no ids and a null text gives null. No start or end token is added. Document ids do not matter
+    and repeated rows stay. ``frequent_words`` bounds the broadcast and has no effect on the result.
+    """
+    packed, to_ids = _look_up_words(documents, model, frequent_words)
+    ids = F.arrow_udf(to_ids, "array<int>")(_normalised("row.text"), "rare_ids", "rare_sizes")
+    return unpack(packed.withColumn("report", F.when(F.isnotnull("row.text"), ids)), name)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -81,24 +91,51 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     This undoes :func:`encode`, except that SentencePiece reads its own space mark as a space. Control ids give
     nothing, ids that the model lacks give its unknown sign, and bytes that are not UTF-8 give U+FFFD.
     """
-    surfaces, unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
-    silent = {number for number, surface in enumerate(model.surfaces) if not surface}
-    word_starts = {number for piece, (number, _) in model.pieces.items() if piece.startswith(" ")}
-
-    def readable(spelled: bytes, row: pa.ListScalar) -> str:
-        first = next((number.as_py() for number in row.values if number.as_py() not in silent), None)
-        return (spelled[1:] if first in word_starts else spelled).decode(errors="replace")
+    speller = Speller(model)
 
     @F.arrow_udf("string")
     def spell(rows: pa.Array) -> pa.Array:
-        numbers = rows.flatten().fill_null(unknown_id).to_numpy()
-        pieces = surfaces.take(np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown_id))
-        spelled = pc.binary_join(_lists(rows.value_lengths().fill_null(0), pieces), b"").to_pylist()
-        return pa.array([readable(*one) if one[1].is_valid else None for one in zip(spelled, rows)], pa.string())
+        return speller(rows)
 
     return spell(ids)
 
 
+def encode_and_decode(documents: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    """For each row ``doc_id``, ``text``, the ``token_ids`` of :func:`encode` and the text ``decoded`` from them.
+
+    Doing both in one step takes half as many Python workers as :func:`decode` after :func:`encode`.
+    """
+    packed, to_ids = _look_up_words(documents.select("doc_id", "text"), model, frequent_words)
+    speller = Speller(model)
+
+    @F.arrow_udf("struct<token_ids array<int>, decoded string>")
+    def there_and_back(texts: pa.Array, rare_ids: pa.Array, rare_sizes: pa.Array) -> pa.Array:
+        ids = to_ids(texts, rare_ids, rare_sizes)
+        return pa.StructArray.from_arrays([ids, speller(ids)], ["token_ids", "decoded"])
+
+    both = F.when(F.isnotnull("row.text"), there_and_back(_normalised("row.text"), "rare_ids", "rare_sizes"))
+    return packed.select("row.*", both.alias("both")).select("doc_id", "text", "both.*")
+
+
+def _look_up_words(documents: DataFrame, model: PieceModel, frequent_words: int) -> tuple[DataFrame, Callable]:
+    """The packed documents with the ids of their rare words, and a function that puts all of a text's ids together."""
+    spark = documents.sparkSession
+    use_small_batches(spark)
+    split = WordSplitter(model)
+    texts = documents.select(document_key(), _normalised("text").alias("text"))
+    words = stage(_word_counts(texts, split).withColumn("word_id", F.monotonically_increasing_id()))
+    lexicon = stage(segment_words(words, model).select("word", "count", "ids"))
+    release(words)
+    frequent = spark.sparkContext.broadcast(_most_frequent(lexicon, frequent_words))
+    rare = stage(_rare_words(texts, lexicon, split, frequent))
+    release(lexicon)
+
+    def to_ids(normalised: pa.Array, rare_ids: pa.Array, rare_sizes: pa.Array) -> pa.Array:
+        return _assemble(split(normalised), frequent.value, rare_ids.flatten(), rare_sizes.flatten())
+
+    return attach(pack(documents), rare), to_ids
+
+
 def _normalised(text: str) -> Column:
     """SentencePiece puts a space before every text that is not empty."""
     spaced = F.concat(F.lit(" "), F.replace(F.make_valid_utf8(text), F.lit(SPACE_MARK), F.lit(" ")))
