@@ -8,6 +8,7 @@ What survives depends on the model. For a unigram model it is the edge that ends
 a BPE model it is the edge that the order of merges leaves standing.
 """
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from touchline.llm.expressions import constant, indexes_where, let
 from touchline.llm.pieces import PieceModel
 
-_EDGE = "struct<end int, length int, id int, score double>"
 _CHARACTERS_PER_TASK = 400_000
 _STEPS_PER_BLOCK = 512
 
@@ -69,40 +69,60 @@ def _best_path(edges: Column, by_merges: bool) -> Column:
         return F.transform(firsts, arriving)
 
     arrivals = let(indexes_where(edges, lambda edge, _: edge["length"] == 1), by_position)
-    survivors = _scan(arrivals, _survivors_by_merges if by_merges else _survivors_by_score, f"array<{_EDGE}>")
-    return let(F.transform(survivors, lambda here: F.element_at(here, -1)), _trace_back)
+    return let(let(arrivals, _survivors_by_merges if by_merges else _survivors_by_score), _trace_back)
 
 
-def _survivors_by_score(before: Column, arriving: Column) -> Column:
-    """The edge that ends the best path to here, carrying that path's score. The longer edge wins a tie."""
+def _survivors_by_score(arrivals: Column) -> Column:
+    """For each position, the arriving edge that ends the path of highest score. The longer edge wins a tie."""
 
-    def extended(edge: Column) -> Column:
-        score = edge["score"] + F.coalesce(F.try_element_at(before, -edge["length"])[0]["score"], F.lit(0.0))
-        return F.struct(score.alias("score"), edge.withField("score", score).alias("edge"))
+    def best(arriving: Column, score_before: Callable[[Column], Column]) -> Column:
+        def extended(edge: Column) -> Column:
+            score = edge["score"] + F.coalesce(score_before(edge), F.lit(0.0))
+            return F.struct(score.alias("score"), edge.alias("edge"))
 
-    return F.array(F.array_max(F.transform(arriving, extended))["edge"])
+        return F.array_max(F.transform(arriving, extended))
 
+    def step(before: Column, arriving: Column) -> Column:
+        return best(arriving, lambda edge: F.try_element_at(before, -edge["length"]))["score"]
 
-def _survivors_by_merges(before: Column, arriving: Column) -> Column:
-    """What the last symbol of the text up to here is, from its last character through each merge that lengthens it.
+    def survivor(arriving: Column, scores: Column) -> Column:
+        return best(arriving, lambda edge: F.get(scores, edge["end"] - edge["length"] - 1))["edge"]
 
-    A longer edge joins that symbol to its left neighbour, and survives if the neighbour has the right length when
-    the merge is due. Until then the text to the left merges as if it stood alone, so the neighbour is read from the
-    survivors there. Among merges of equal score the leftmost comes first.
+    return let(_scan(arrivals, step, "double"), lambda scores: F.transform(arrivals, lambda one: survivor(one, scores)))
+
+
+def _survivors_by_merges(arrivals: Column) -> Column:
+    """For each position, the arriving edge that is the last symbol when merging the text up to there has ended.
+
+    That symbol starts as one character. A longer edge joins it to its left neighbour, and survives if the neighbour
+    has the right length when the merge is due. Until then the text to the left merges as if it stood alone, so the
+    state is the set of lengths that the last symbol went through, as bits. Of equal merges the leftmost comes first.
     """
 
-    def consider(grown: Column, edge: Column) -> Column:
-        symbol = F.element_at(grown, -1)
-        due = F.when(F.size(grown) == 1, edge["score"]).otherwise(F.least(edge["score"], symbol["score"]))
-        neighbour = F.aggregate(
-            F.element_at(before, -symbol["length"]),
-            F.lit(1),
-            lambda length, left: F.when(left["score"] >= due, left["length"]).otherwise(length),
-        )
-        survives = F.when(edge["length"] == 1, True).otherwise(neighbour + symbol["length"] == edge["length"])
-        return F.when(survives, F.array_append(grown, edge)).otherwise(grown)
+    def among(lengths: Column, edge: Column) -> Column:
+        return F.getbit(lengths, edge["length"]) == 1
+
+    def grown(length: Column, score: Column, lengths: Column) -> Column:
+        with_own = lengths + F.call_function("shiftleft", F.lit(1).cast("long"), length)
+        return F.struct(length.alias("length"), score.alias("score"), with_own.alias("lengths"))
+
+    def step(before: Column, arriving: Column) -> Column:
+        def consider(symbol: Column, edge: Column) -> Column:
+            def longer_if_due(length: Column, left: Column) -> Column:
+                made = among(F.element_at(before, -symbol["length"]), left)
+                in_time = left["score"] >= F.least(edge["score"], symbol["score"])
+                return F.when(in_time & made, left["length"]).otherwise(length)
+
+            neighbour = F.aggregate(F.element_at(arrivals, edge["end"] - symbol["length"]), F.lit(1), longer_if_due)
+            survives = (edge["length"] > 1) & (neighbour + symbol["length"] == edge["length"])
+            return F.when(survives, grown(edge["length"], edge["score"], symbol["lengths"])).otherwise(symbol)
+
+        return F.aggregate(arriving, grown(F.lit(1), F.lit(math.inf), F.lit(0)), consider)["lengths"]
+
+    def survivor(arriving: Column, lengths: Column) -> Column:
+        return F.element_at(F.filter(arriving, lambda edge: among(lengths, edge)), -1)
 
-    return F.aggregate(arriving, F.array().cast(f"array<{_EDGE}>"), consider)
+    return F.zip_with(arrivals, _scan(arrivals, step, "long"), survivor)
 
 
 def _trace_back(last_edges: Column) -> Column:
@@ -120,7 +140,8 @@ def _trace_back(last_edges: Column) -> Column:
 def _scan(items: Column, step: Callable[[Column, Column], Column], state_type: str) -> Column:
     """The state after each item, where ``step(before, item)`` sees the latest states, up to a block of them.
 
-    Appending copies an array, so states are gathered block by block. Otherwise a long word would take quadratic time.
+    Spark copies the accumulator at every step, so a state is one number and states are gathered block by block.
+    Otherwise a long word would take quadratic time.
     """
 
     def over(values: Column) -> Column:

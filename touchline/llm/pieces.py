@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import sentencepiece
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+MAX_PIECE_LENGTH = 62
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -48,6 +49,8 @@ class PieceModel:
         # User-defined symbols have the score 0, which otherwise only the first merge of a BPE model has.
         if sum(score == 0 for _, score in pieces.values()) > 1 or not set("".join(pieces)) <= pieces.keys():
             raise ValueError(f"{path} has user-defined symbols")
+        if max(map(len, pieces)) > MAX_PIECE_LENGTH:
+            raise ValueError(f"{path} has a piece of more than {MAX_PIECE_LENGTH} characters")
         return cls(pieces, [byte_ids[byte] for byte in sorted(byte_ids)], surfaces, model.unk_id(), _merges(model))
 
 
