@@ -31,9 +31,10 @@ def anchor_hits(texts: DataFrame, block_words: int) -> DataFrame:
     none is missed. Buckets grow in number with the corpus, not in size.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(4 * shuffle_partitions(texts.sparkSession), size // _TEXT_BYTES_PER_BUCKET)
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    n_buckets = max(4 * n_tasks, size // _TEXT_BYTES_PER_BUCKET)
     send = partial(_send_probes, block_words=block_words, n_buckets=n_buckets)
-    parcels = texts.mapInArrow(send, "bucket long, n_probes long, probes binary")
+    parcels = texts.mapInArrow(send, "bucket int, n_probes long, probes binary").repartitionById(n_tasks, "bucket")
     return parcels.groupBy("bucket").applyInArrow(_probe_bucket, "tag long, position int")
 
 
@@ -57,7 +58,7 @@ def _send_probes(batches: Iterator[pa.RecordBatch], block_words: int, n_buckets:
 
         order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
         probes = np.column_stack([tags, hashes << 32 | positions << 2 | flags]).take(order, axis=0)
-        used, counts = np.unique(buckets, return_counts=True)
+        used, counts = np.unique(buckets.astype(np.int32), return_counts=True)
         parcels = [_compress(parcel) for parcel in np.split(probes, np.cumsum(counts)[:-1])]
         yield pa.record_batch({"bucket": used, "n_probes": counts, "probes": pa.array(parcels, pa.binary())})
 
