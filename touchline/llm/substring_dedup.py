@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.block_index import anchor_hits
-from touchline.llm.documents import unpack, with_text
+from touchline.llm.documents import attach, unpack, with_text
 from touchline.llm.expressions import or_empty
 from touchline.llm.resources import stage, use_small_batches
 from touchline.plans.staging import release
@@ -42,12 +42,12 @@ def remove_repeated_substrings(documents: DataFrame, min_words: int = 35, report
     tag = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("tag")
     found = anchor_hits(documents.select(tag, _utf8("text")), _block_words(min_words))
     hits = stage(found.groupBy("tag").agg(F.sort_array(F.collect_set("position")).alias("hits")))
-    joined = documents.select(tag, F.struct("*").alias("row")).join(hits, "tag", "left")
+    joined = attach(documents.select(tag, F.struct("*").alias("row")), hits, "tag")
     marked = stage(joined.select(F.monotonically_increasing_id().alias("serial"), "row", "hits"))
     release(hits)
 
     touched = marked.where(F.isnotnull("hits"))
-    judged = touched.join(stage(_unmatched_runs(touched, min_words)), "serial", "left")
+    judged = attach(touched, stage(_unmatched_runs(touched, min_words)), "serial")
     cut = judged.select("row", _cut_repeats(min_words).alias("cut"))
     edited = with_text(cut, F.nullif(F.col("cut.text").cast("string"), or_empty("row.text")))
     untouched = marked.where(F.isnull("hits")).select("row", F.array().cast(_SPANS).alias("report"))
