@@ -1,6 +1,7 @@
 """Archives round-trip exactly, and damage costs only the records that it touches."""
 
 import gzip
+import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -79,6 +80,18 @@ def test_an_archive_gzipped_as_a_whole_is_read():
     assert [entry.block for entry in salvage(gzip.compress(b"".join(map(record, BLOCKS))))] == BLOCKS
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_an_archive_gzipped_as_a_whole_and_cut_short_gives_its_whole_records(level):
+    whole = gzip.compress(b"".join(map(record, BLOCKS)), level, mtime=0)
+    for size in range(1, len(whole)):
+        # Deliberate damage: a download that broke off.
+        entries, readable = list(salvage(whole[:size])), zlib.decompressobj(wbits=31).decompress(whole[:size])
+        assert [e.block for e in entries if not e.problem] == [block for block in BLOCKS if record(block) in readable]
+        stretches = sorted({(entry.offset, entry.offset + entry.length) for entry in entries})
+        assert [0, *(end for _, end in stretches)] == [*(start for start, _ in stretches), size]
+        assert any(entry.problem for entry in entries)
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_round_trip(spark, folder, compress):
     rows = [*odd_pages(), page(None, "<p>hot</p>"), page(None, "<p>alone</p>"), page(2, prose(2, 50_000))]

@@ -16,6 +16,7 @@ _NEXT_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _MAX_HEADER_BYTES = 2**20
 _INFLATE_STEP = 2**14
+_CUT_SHORT = "truncated gzip member"
 
 
 class Entry(NamedTuple):
@@ -49,6 +50,7 @@ def salvage(archive: bytes, inside_member: bool = False) -> Iterator[Entry]:
 
     After a failed check, the search goes on at the next gzip member or version line, and what lies before the next
     record that passes all checks is one gap. Entries within a sound gzip member have the member's offset and length.
+    If the archive breaks off within a member, the whole records before the break are kept as well.
     """
     position, gap = 0, None
     while position < len(archive):
@@ -69,16 +71,30 @@ def salvage(archive: bytes, inside_member: bool = False) -> Iterator[Entry]:
         for entry in entries:
             yield entry._replace(offset=position, length=end - position)
         position, gap = end, None
-    if gap:
+    if gap and gap.problem == _CUT_SHORT:
+        yield from _up_to_the_break(archive[gap.offset :], gap.offset)
+    elif gap:
         yield gap._replace(length=position - gap.offset)
 
 
+def _up_to_the_break(member: bytes, offset: int) -> Iterator[Entry]:
+    """The entries of a member that lacks its end. The gap is the bytes after its last whole record, maybe none."""
+    entries = list(salvage(zlib.decompressobj(wbits=31).decompress(member), inside_member=True))
+    intact, used = max((entry.offset + entry.length for entry in entries if not entry.problem), default=0), 0
+    if intact:
+        inflater = zlib.decompressobj(wbits=31)
+        inflater.decompress(member, max_length=intact)
+        used = len(member) - len(inflater.unconsumed_tail)
+    yield from (entry._replace(offset=offset, length=used) for entry in entries if entry.offset < intact)
+    yield Entry(offset + used, len(member) - used, _CUT_SHORT)
+
+
 def _inflate(archive: bytes, position: int) -> tuple[bytes, int]:
     inflater, content = zlib.decompressobj(wbits=31), bytearray()
     while not inflater.eof:
         step = archive[position : position + _INFLATE_STEP]
         if not step:
-            raise _Damaged("truncated gzip member")
+            raise _Damaged(_CUT_SHORT)
         try:
             content += inflater.decompress(step)
         except zlib.error:
