@@ -43,6 +43,17 @@ def test_the_offending_sentence_of_an_unseen_text_is_located(spark, model):
     assert found[1].offending == []
 
 
+def test_a_harmless_word_is_told_from_the_insults_that_start_with_it(spark):
+    # A made-up word that offends only with an ending, and never has the same ending twice.
+    planted = [f"snarf{prose(number, 1)}" if number < 40 else "snarf" * (number % 2) for number in range(200)]
+    rows = numbered(story(number, 12, word) for number, word in enumerate(planted))
+    labels = [{"doc_id": number, "toxic": int(number < 40)} for number in range(200)]
+    learned = train(corpus(spark, rows), table(spark, LABELS, labels))
+    unseen = corpus(spark, numbered([story(300, 12, "snarfling"), story(301, 12, "snarf")]))
+    insulting, harmless = (row.score for row in sorted(score(unseen, learned).collect()))
+    assert insulting > 0.9 > 0.1 > harmless
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark):
     halves = ToxicityModel(-math.log(9), {"bad": math.log(9)})
     found = score(corpus(spark, numbered(["Bad day! Version 2.0 is fine\nbad"])), halves, 0.4).first()

@@ -2,6 +2,7 @@
 
 A document is toxic if any of its sentences is, so its score is the noisy-or of theirs (Viola, Platt and Zhang, 2005).
 A sentence is scored by its *cues*: its words in lower case, and their stems, so that inflected forms share weight.
+A stem stands only for the words that go on after it, since the bare word may well be harmless.
 """
 
 import json
@@ -53,15 +54,16 @@ def train(
     labels: DataFrame,
     max_training_rows: int = 20_000,
     max_cues: int = 4096,
-    prior_scale: float = 0.6,
+    prior_scale: float = 0.08,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1 in ``labels``.
 
     The fit uses a seeded sample of at most ``max_training_rows`` labelled ids, and the ``max_cues`` cues that lean
-    most to its toxic documents. A cue's weight is expected within ``prior_scale`` times that lean, in standard
-    deviations. Null ids, texts and labels teach nothing. A repeated id counts once, as toxic if any of its labels says
-    so, with the greatest of its texts. Without toxic examples the model finds nothing toxic.
+    most to its toxic documents. A cue's weight is expected within ``prior_scale`` times the square of that lean in
+    standard deviations, so a well-attested stem outweighs its rare forms. Null ids, texts and labels teach nothing.
+    A repeated id counts once, as toxic if any of its labels says so, with the greatest of its texts. Without toxic
+    examples the model finds nothing toxic.
     """
     spark = documents.sparkSession
     use_small_batches(spark)
@@ -78,7 +80,7 @@ def train(
     cues = _candidate_cues(spread, examples.agg(F.avg("label")).first()[0] or 0.0, max_cues)
     bags = spread.select("doc_id", "label", _as_bag(cues).alias("bag")).select("doc_id", "label", "bag.*").toArrow()
     release(examples)
-    bias, weights = fit_noisy_or(bags.sort_by("doc_id"), prior_scale * np.array(list(cues.values())))
+    bias, weights = fit_noisy_or(bags.sort_by("doc_id"), prior_scale * np.square(list(cues.values())))
     return ToxicityModel(bias, {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight})
 
 
@@ -121,7 +123,7 @@ def _words(text: str) -> list[str]:
 
 
 def _cues(word: str) -> list[str]:
-    return [word, *[word[:length] + "-" for length in _STEM_LENGTHS if length <= len(word)]]
+    return [word, *[word[:length] + "-" for length in _STEM_LENGTHS if length < len(word)]]
 
 
 def _candidate_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> dict[str, float]:
