@@ -2,8 +2,10 @@
 
 import math
 import os
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -36,6 +38,32 @@ def in_background(work: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
         return {key: pool.submit(action) for key, action in work.items()}
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output in the middle of every third job, as it does when an executor is lost.
+
+    Fails unless some stage really had to run again.
+    """
+    environment, status = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
+    struck, finished = set(), Event()
+
+    def strike() -> None:
+        while not finished.wait(0.03):
+            if due := {job for job in status.getActiveJobsIds() if job % 3 == 0} - struck:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                struck.update(due)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+    striking.result()
+    stages = (status.getStageInfo(stage) for job in struck for stage in status.getJobInfo(job).stageIds)
+    assert any(stage and stage.currentAttemptId > 0 for stage in stages)
+
+
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[dict]) -> DataFrame:
     """A small table; values that a row leaves out are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
