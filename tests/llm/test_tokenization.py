@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,48 @@ def glued_pieces(model: PieceModel, n_texts: int) -> list[str]:
     return ["".join(pieces[start::n_texts]) for start in range(n_texts)]
 
 
+def tangled_model(alphabets: list[str], by_merges: bool) -> PieceModel:
+    """A made-up model with a vocabulary for each alphabet. Scores tie, and a piece may rank above its own parts."""
+    draw, scores = random.Random(8), {" ": -1.0}
+    for letters in alphabets:
+        known, n_scores = list(letters), draw.choice([2, 5, 50])
+        for _ in range(draw.randint(5, 40)):
+            known.append((draw.choice(known) + draw.choice(known))[:6])
+        scores |= {piece: -float(draw.randint(1, n_scores)) for piece in known}
+    pieces = {piece: (number, score) for number, (piece, score) in enumerate(scores.items())}
+    return PieceModel(pieces, [0] * 256, [piece.encode() for piece in pieces], 0, by_merges)
+
+
+def merged_one_by_one(text: str, model: PieceModel) -> list[str]:
+    symbols, pieces = list(text), model.pieces
+    while merges := [(-pieces[a + b][1], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in pieces]:
+        at = min(merges)[1]
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols
+
+
+def best_scoring(text: str, model: PieceModel) -> list[str]:
+    paths = [(0.0, [])]
+    for end in range(1, len(text) + 1):
+        fitting = [(paths[start], text[start:end]) for start in range(end) if text[start:end] in model.pieces]
+        extended = [(total + model.pieces[piece][1], [*path, piece]) for (total, path), piece in fitting]
+        paths.append(max(extended, key=lambda scored: scored[0]))
+    return paths[-1][1]
+
+
+@pytest.mark.parametrize("by_merges, segment", [(True, merged_one_by_one), (False, best_scoring)])
+def test_any_vocabulary_is_followed_exactly(spark, by_merges, segment):
+    draw = random.Random(9)
+    alphabets = ["".join(chr(0x4E00 + 3 * number + at) for at in range(1 + number % 3)) for number in range(150)]
+    model = tangled_model(alphabets, by_merges)
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 30))) for letters in alphabets * 20]
+    texts += ["".join(draw.choices(letters, k=900)) for letters in alphabets[:6]]
+    found = encode(corpus(spark, numbered(texts)).select("doc_id", "text"), model).collect()
+    assert len(found) == len(texts)
+    for _, text, ids in found:
+        assert ids == [model.pieces[piece][0] for piece in segment(" " + text, model)]
+
+
 def test_ids_equal_those_of_the_package(spark, model, package):
     rows = numbered(AWKWARD + glued_pieces(model, 200)) + odd_documents()
     documents = corpus(spark, rows)

@@ -2,24 +2,24 @@
 
 Each word is exploded into its substrings up to the length of the longest piece. An equi-join with the piece table
 leaves the edges of the word's lattice. They are grouped by word, and a higher-order ``aggregate`` folds the Viterbi
-recursion over them: at each position it keeps the surviving edge, and the path is then traced back from the end.
+recursion over them, by end and then by length. An edge *survives* if it beats the shorter ones with the same end, and
+the path is traced back through the last survivor at each position.
 
-What survives depends on the model. For a unigram model it is the edge that ends the path of highest total score. For
-a BPE model it is the edge that the order of merges leaves standing.
+What wins depends on the model. For a unigram model it is the edge that ends the path of highest total score. For a
+BPE model it is the edge that the order of merges leaves standing.
 """
 
-import math
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.expressions import constant, indexes_where, let
+from touchline.llm.expressions import constant, let
+from touchline.llm.piece_table import END_SHIFT, LENGTH_SHIFT, piece_table
 from touchline.llm.pieces import PieceModel
 
 _CHARACTERS_PER_TASK = 400_000
-_STEPS_PER_BLOCK = 512
+_STEPS_PER_BLOCK = 1024
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -27,131 +27,117 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     A word is made of characters that the model knows, or else is spelled in bytes.
     """
-    spark = words.sparkSession
+    spark, table, longest = words.sparkSession, piece_table(model), max(map(len, model.pieces))
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, characters // _CHARACTERS_PER_TASK)
     # Words are dealt out before they are exploded, so their edges are grouped where they are made.
-    edges = _edges(words.select("word_id", "word").repartition(tasks, "word_id"), model)
+    substrings = _substrings(words.select("word_id", "word").repartition(tasks, "word_id"), longest)
+    # The piece table has the size of the model, whatever the corpus.
+    edges = substrings.join(F.broadcast(spark.createDataFrame(table)), "piece").select("word_id", _edge(model))
     lattices = edges.groupBy("word_id").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    paths = lattices.select("word_id", _best_path(F.col("edges"), model.by_merges).alias("ids"))
+
+    # An edge looks back over one piece's length of positions, and each has at most one survivor of every length.
+    survivors = (_survivors_by_merges if model.by_merges else _survivors_by_score)(F.col("edges"), (longest + 1) ** 2)
+    id_of = constant(table["id"].to_pylist(), "array<int>")
+    paths = lattices.select("word_id", F.transform(_trace_back(survivors), lambda code: id_of[_row(code)]).alias("ids"))
     return words.join(paths, "word_id", "left").withColumn("ids", F.coalesce("ids", _in_bytes("word", model)))
 
 
-def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    ids, scores = zip(*model.pieces.values())
-    table = pa.table({"piece": list(model.pieces), "id": pa.array(ids, pa.int32()), "score": pa.array(scores)})
-    ahead = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{max(map(len, model.pieces))}}}))."), 1)
-    substrings = (
+def _substrings(words: DataFrame, longest: int) -> DataFrame:
+    ahead = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
+    return (
         words.select("word_id", F.posexplode(ahead).alias("start", "ahead"))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
         .withColumn("piece", F.substr("ahead", F.lit(1), "length"))
     )
-    edge = F.struct((F.col("start") + F.col("length")).alias("end"), "length", "id", "score")
-    # The piece table has the size of the model, whatever the corpus.
-    pieces = F.broadcast(words.sparkSession.createDataFrame(table))
-    return substrings.join(pieces, "piece").select("word_id", edge.alias("edge"))
-
 
-def _in_bytes(word: str, model: PieceModel) -> Column:
-    byte_ids = constant(model.byte_ids, "array<int>")
-    codes = F.regexp_extract_all(F.hex(word), F.lit(".."), 0)
-    return F.transform(codes, lambda code: byte_ids[F.conv(code, 16, 10).cast("int")])
 
+def _edge(model: PieceModel) -> Column:
+    """Column ``edge``: a row of the piece table with its codes moved to where the substring ends."""
+    end = F.shiftleft((F.col("start") + F.col("length")).cast("long"), END_SHIFT)
+    codes, measure = (["code", "left", "right"], "precedes") if model.by_merges else (["code"], "score")
+    return F.struct(*((end + F.col(name)).alias(name) for name in codes), measure).alias("edge")
 
-def _best_path(edges: Column, by_merges: bool) -> Column:
-    """The ids along the surviving path through edges sorted by end and length."""
 
-    def by_position(firsts: Column) -> Column:
-        def arriving(first: Column, position: Column) -> Column:
-            last = F.coalesce(F.get(firsts, position + 1), F.size(edges)) - 1
-            return F.transform(F.sequence(first, last), lambda index: edges[index])
+def _end(code: Column) -> Column:
+    return F.shiftright(code, END_SHIFT)
 
-        return F.transform(firsts, arriving)
 
-    arrivals = let(indexes_where(edges, lambda edge, _: edge["length"] == 1), by_position)
-    return let(let(arrivals, _survivors_by_merges if by_merges else _survivors_by_score), _trace_back)
+def _start(code: Column) -> Column:
+    return _end(code) - F.shiftright(code.bitwiseAND(2**END_SHIFT - 1), LENGTH_SHIFT)
 
 
-def _survivors_by_score(arrivals: Column) -> Column:
-    """For each position, the arriving edge that ends the path of highest score. The longer edge wins a tie."""
+def _row(code: Column) -> Column:
+    return code.bitwiseAND(2**LENGTH_SHIFT - 1)
 
-    def best(arriving: Column, score_before: Callable[[Column], Column]) -> Column:
-        def extended(edge: Column) -> Column:
-            score = edge["score"] + F.coalesce(score_before(edge), F.lit(0.0))
-            return F.struct(score.alias("score"), edge.alias("edge"))
 
-        return F.array_max(F.transform(arriving, extended))
-
-    def step(before: Column, arriving: Column) -> Column:
-        return best(arriving, lambda edge: F.try_element_at(before, -edge["length"]))["score"]
+def _in_bytes(word: str, model: PieceModel) -> Column:
+    byte_ids = constant(model.byte_ids, "array<int>")
+    codes = F.regexp_extract_all(F.hex(word), F.lit(".."), 0)
+    return F.transform(codes, lambda code: byte_ids[F.conv(code, 16, 10).cast("int")])
 
-    def survivor(arriving: Column, scores: Column) -> Column:
-        return best(arriving, lambda edge: F.get(scores, edge["end"] - edge["length"] - 1))["edge"]
 
-    return let(_scan(arrivals, step, "double"), lambda scores: F.transform(arrivals, lambda one: survivor(one, scores)))
+def _survivors_by_score(edges: Column, memory: int) -> Column:
+    """The codes of the edges whose best path scores at least as high as that of any shorter edge with their end."""
 
+    def step(kept: Column, edge: Column) -> Column:
+        def keep_if_best(total: Column) -> Column:
+            rival = _last(kept)
+            beaten = (_end(rival["code"]) == _end(edge["code"])) & (rival["total"] > total)
+            survivor = F.struct(edge["code"].alias("code"), total.alias("total"))
+            return F.when(beaten, kept).otherwise(F.array_append(kept, survivor))
 
-def _survivors_by_merges(arrivals: Column) -> Column:
-    """For each position, the arriving edge that is the last symbol when merging the text up to there has ended.
+        before = _last(F.filter(kept, lambda survivor: _end(survivor["code"]) == _start(edge["code"])))
+        return let(edge["score"] + F.coalesce(before["total"], F.lit(0.0)), keep_if_best)
 
-    That symbol starts as one character. A longer edge joins it to its left neighbour, and survives if the neighbour
-    has the right length when the merge is due. Until then the text to the left merges as if it stood alone, so the
-    state is the set of lengths that the last symbol went through, as bits. Of equal merges the leftmost comes first.
-    """
+    return _fold(edges, step, "struct<code long, total double>", memory)["code"]
 
-    def among(lengths: Column, edge: Column) -> Column:
-        return F.getbit(lengths, edge["length"]) == 1
 
-    def grown(length: Column, score: Column, lengths: Column) -> Column:
-        with_own = lengths + F.call_function("shiftleft", F.lit(1).cast("long"), length)
-        return F.struct(length.alias("length"), score.alias("score"), with_own.alias("lengths"))
+def _survivors_by_merges(edges: Column, memory: int) -> Column:
+    """The codes of the edges that are the last symbol at some time while the text up to their end is merged.
 
-    def step(before: Column, arriving: Column) -> Column:
-        def consider(symbol: Column, edge: Column) -> Column:
-            def longer_if_due(length: Column, left: Column) -> Column:
-                made = among(F.element_at(before, -symbol["length"]), left)
-                in_time = left["score"] >= F.least(edge["score"], symbol["score"])
-                return F.when(in_time & made, left["length"]).otherwise(length)
+    That symbol starts as one character, and the text to its left merges as if it stood alone. So a longer edge
+    survives if its right part is the latest survivor, its left part has survived too, and it is formed before that
+    part grows into the survivor after it. A part that never grows is followed by a character, which all precede.
+    """
 
-            neighbour = F.aggregate(F.element_at(arrivals, edge["end"] - symbol["length"]), F.lit(1), longer_if_due)
-            survives = (edge["length"] > 1) & (neighbour + symbol["length"] == edge["length"])
-            return F.when(survives, grown(edge["length"], edge["score"], symbol["lengths"])).otherwise(symbol)
+    def step(kept: Column, edge: Column) -> Column:
+        has_parts = (_last(kept) == edge["right"]) & F.array_contains(kept, edge["left"])
+        in_time = _row(kept[F.array_position(kept, edge["left"])]) < edge["precedes"]
+        survives = edge["left"].isNull() | (has_parts & in_time)
+        return F.when(survives, F.array_append(kept, edge["code"])).otherwise(kept)
 
-        return F.aggregate(arriving, grown(F.lit(1), F.lit(math.inf), F.lit(0)), consider)["lengths"]
+    return _fold(edges, step, "long", memory)
 
-    def survivor(arriving: Column, lengths: Column) -> Column:
-        return F.element_at(F.filter(arriving, lambda edge: among(lengths, edge)), -1)
 
-    return F.zip_with(arrivals, _scan(arrivals, step, "long"), survivor)
+def _trace_back(survivors: Column) -> Column:
+    """The codes along the path. Walking back, it takes the first survivor that ends where the path so far starts."""
 
+    def step(path: Column, code: Column) -> Column:
+        return F.when(_end(code) > _start(_last(path)), path).otherwise(F.array_append(path, code))
 
-def _trace_back(last_edges: Column) -> Column:
-    """Walk from the end; the state is where the next edge of the path must end."""
+    return F.reverse(_fold(F.reverse(survivors), step, "long", memory=1))
 
-    def follow(before: Column, edge: Column) -> Column:
-        wanted = F.coalesce(F.try_element_at(before, F.lit(-1)), edge["end"])
-        return F.when(edge["end"] == wanted, edge["end"] - edge["length"]).otherwise(wanted)
 
-    starts = F.array_distinct(_scan(F.reverse(last_edges), follow, "int"))
-    ends = F.array_append(F.array_remove(F.reverse(starts), 0), F.size(last_edges))
-    return F.transform(ends, lambda end: F.element_at(last_edges, end)["id"])
+def _last(values: Column) -> Column:
+    return F.try_element_at(values, F.lit(-1))
 
 
-def _scan(items: Column, step: Callable[[Column, Column], Column], state_type: str) -> Column:
-    """The state after each item, where ``step(before, item)`` sees the latest states, up to a block of them.
+def _fold(items: Column, step: Callable[[Column, Column], Column], kept_type: str, memory: int) -> Column:
+    """The array that ``step(kept, item)`` builds by appending, where it needs only the last ``memory`` elements.
 
-    Spark copies the accumulator at every step, so a state is one number and states are gathered block by block.
-    Otherwise a long word would take quadratic time.
+    Spark copies the accumulator at every step, so older elements are set aside after each block of steps.
+    Otherwise a long word would take far too long.
     """
 
     def over(values: Column) -> Column:
-        def add_block(blocks: Column, first: Column) -> Column:
-            before = F.element_at(blocks, -1)
+        def add_block(kept: Column, first: Column) -> Column:
+            n_older = F.greatest(F.size(kept) - memory, F.lit(0))
             indexes = F.sequence(first, F.least(first + _STEPS_PER_BLOCK, F.size(values)) - 1)
-            states = F.aggregate(indexes, before, lambda so_far, at: F.array_append(so_far, step(so_far, values[at])))
-            return F.array_append(blocks, F.slice(states, F.size(before) + 1, _STEPS_PER_BLOCK))
+            block = F.transform(indexes, lambda index: values[index])
+            return F.concat(F.slice(kept, 1, n_older), F.aggregate(block, F.slice(kept, n_older + 1, memory), step))
 
         firsts = F.sequence(F.lit(0), F.size(values) - 1, F.lit(_STEPS_PER_BLOCK))
-        return F.flatten(F.aggregate(firsts, F.array(F.array().cast(f"array<{state_type}>")), add_block))
+        return F.aggregate(firsts, F.array().cast(f"array<{kept_type}>"), add_block)
 
     return let(items, over)

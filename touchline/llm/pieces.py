@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import sentencepiece
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-MAX_PIECE_LENGTH = 62
+MAX_PIECE_LENGTH = 255
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
