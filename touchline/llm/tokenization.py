@@ -37,16 +37,19 @@ class WordSplitter:
         self._joined[tuple(self._letter[pairs].reshape(-1, 2).T)] = True
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """The words of each text."""
-        whole = "".join(texts.to_pylist())
-        letters = self._letter.take(np.frombuffer(whole.encode("utf-32-le"), np.uint32), mode="clip")
-        text_starts = np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy()))
+        """The words of each text. Only the characters outside ASCII are decoded."""
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary())), b"")[0].as_buffer()
+        utf8 = np.frombuffer(whole, np.uint8)
+        letters, wide = self._letter.take(utf8, mode="clip"), np.flatnonzero(utf8 >= 0x80)
+        opening = utf8[wide] >= 0xC0
+        code_points = np.frombuffer(utf8[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+        letters[wide] = self._letter.take(code_points, mode="clip")[np.cumsum(opening) - 1]
+        text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
         cuts = np.ones(len(letters) + 1, bool)
         cuts[1:-1] = ~self._joined.take(letters[:-1] * len(self._joined) + letters[1:])
-        cuts[text_starts] = True
-        word_starts, utf8 = np.flatnonzero(cuts), (whole + " ").encode()
-        offsets = np.flatnonzero(np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80)[word_starts].astype(np.int32)
-        words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(utf8))
+        cuts[wide[~opening]], cuts[text_starts] = False, True
+        word_starts = np.flatnonzero(cuts).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(word_starts) - 1, pa.py_buffer(word_starts), whole)
         return pa.ListArray.from_arrays(np.searchsorted(word_starts, text_starts).astype(np.int32), words)
 
 
