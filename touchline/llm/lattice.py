@@ -19,7 +19,7 @@ from touchline.llm.piece_table import END_SHIFT, LENGTH_SHIFT, piece_table
 from touchline.llm.pieces import PieceModel
 
 _CHARACTERS_PER_TASK = 400_000
-_STEPS_PER_BLOCK = 1024
+_BLOCK_SIZES = (32_768, 256)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -126,18 +126,24 @@ def _last(values: Column) -> Column:
 def _fold(items: Column, step: Callable[[Column, Column], Column], kept_type: str, memory: int) -> Column:
     """The array that ``step(kept, item)`` builds by appending, where it needs only the last ``memory`` elements.
 
-    Spark copies the accumulator at every step, so older elements are set aside after each block of steps.
-    Otherwise a long word would take far too long.
+    Spark copies the accumulator at every step. So a long word is folded in blocks within blocks, each of which sets
+    the older elements aside.
     """
+    nothing = F.array().cast(f"array<{kept_type}>")
+
+    def in_blocks(values: Column, kept: Column, first: Column, last: Column, sizes: tuple[int, ...]) -> Column:
+        if not sizes:
+            return F.aggregate(F.transform(F.sequence(first, last), lambda index: values[index]), kept, step)
+
+        def add_block(so_far: Column, start: Column) -> Column:
+            n_older = F.greatest(F.size(so_far) - memory, F.lit(0))
+            recent, end = F.slice(so_far, n_older + 1, memory), F.least(start + sizes[0] - 1, last)
+            return F.concat(F.slice(so_far, 1, n_older), in_blocks(values, recent, start, end, sizes[1:]))
+
+        return F.aggregate(F.sequence(first, last, F.lit(sizes[0])), kept, add_block)
 
     def over(values: Column) -> Column:
-        def add_block(kept: Column, first: Column) -> Column:
-            n_older = F.greatest(F.size(kept) - memory, F.lit(0))
-            indexes = F.sequence(first, F.least(first + _STEPS_PER_BLOCK, F.size(values)) - 1)
-            block = F.transform(indexes, lambda index: values[index])
-            return F.concat(F.slice(kept, 1, n_older), F.aggregate(block, F.slice(kept, n_older + 1, memory), step))
-
-        firsts = F.sequence(F.lit(0), F.size(values) - 1, F.lit(_STEPS_PER_BLOCK))
-        return F.aggregate(firsts, F.array().cast(f"array<{kept_type}>"), add_block)
+        at_once = F.when(F.size(values) <= _BLOCK_SIZES[-1], F.aggregate(values, nothing, step))
+        return at_once.otherwise(in_blocks(values, nothing, F.lit(0), F.size(values) - 1, _BLOCK_SIZES))
 
     return let(items, over)
