@@ -58,9 +58,20 @@ def test_a_depleted_document_is_rejected(spark):
     assert found == Counter(expected + [(page, False, True, 0) for page in range(20, 30)])
 
 
-@pytest.mark.parametrize("rules", [QualityRules(max_line_documents=6), QualityRules(max_line_share=0.9)])
-def test_a_line_must_exceed_both_limits(spark, rules):
-    assert set(bag(quality_report(corpus(spark, site()), rules), "kept", "n_boilerplate_lines")) == {(True, 0)}
+@pytest.mark.parametrize(("limit", "verdicts"), [(6, {(True, 0)}), (5, {(True, 0), (True, 1), (False, 1)})])
+def test_a_line_must_exceed_the_limit(spark, limit, verdicts):
+    rules = QualityRules(max_line_documents=limit)
+    assert set(bag(quality_report(corpus(spark, site()), rules), "kept", "n_boilerplate_lines")) == verdicts
+
+
+def test_a_footer_on_a_tiny_share_of_a_large_host_is_boilerplate(spark):
+    others = [document(page, prose(page, 60)) for page in range(1000, 2000)]
+    documents = corpus(spark, site() + others)
+    touched = quality_report(documents).where("n_boilerplate_lines > 0 OR NOT kept")
+    expected = [(page, True, 1) for page in (0, 0, 1, 2, 3, 4)] + [(5, False, 1)]
+    assert bag(touched, "doc_id", "kept", "n_boilerplate_lines") == Counter(expected)
+    kept = bag(filter_quality(documents).where("doc_id <= 5"), "doc_id", "text")
+    assert kept == Counter((page, f"{prose(page, 60)}\n\n---") for page in (0, 0, 1, 2, 3, 4))
 
 
 def test_filtering_removes_the_lines_and_keeps_all_columns(spark, plans_behind):

@@ -23,14 +23,13 @@ class QualityRules:
 
     A text fails on its own with fewer than ``min_words``, or with more than ``max_repeat_percent`` of them in
     repeated three-word windows. A line is boilerplate if it is in more than ``max_line_documents`` of a host's
-    documents and also in more than ``max_line_share`` of them. A document is depleted if less than
-    ``min_letters_left`` of its letters are outside such lines. Column ``host`` names the host.
+    documents, however many the host has. A document is depleted if less than ``min_letters_left`` of its letters are
+    outside such lines. Column ``host`` names the host.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 4
-    max_line_share: float = 0.01
     min_letters_left: float = 0.5
     host: str = "source"
 
@@ -151,10 +150,4 @@ def _frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
     """Spark counts distinct values in two steps, each with map-side totals, so no task gets a whole host or line."""
     texts = F.count_distinct("key.text_hash")
     counts = lines.where(F.col("letters") > 0).groupBy("host", "line").agg(texts.alias("n_documents"))
-    hosts = lines.where(F.col("number") == 0).groupBy("host").agg(texts.alias("host_documents"))
-    return (
-        counts.where(F.col("n_documents") > rules.max_line_documents)
-        .join(stage(hosts), "host")
-        .where(F.col("n_documents") > rules.max_line_share * F.col("host_documents"))
-        .select("host", "line")
-    )
+    return counts.where(F.col("n_documents") > rules.max_line_documents).select("host", "line")
