@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, corpus, document, numbered, odd_documents, prose, runs_python, supplied_documents
@@ -67,6 +68,26 @@ def test_of_many_copies_the_first_stays_and_single_lines_all_do(spark):
     assert kept == Counter([(7, PASSAGE), (207, "one line"), (208, "one line"), (209, None)])
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_run_of_one_line_shrinks_to_its_first_chunk(spark, min_lines):
+    cleaned = remove_repeated_chunks(corpus(spark, numbered(["\n".join(["same"] * 1200)])), min_lines)
+    assert cleaned.first().text.split("\n") == ["same"] * min_lines
+
+
+def test_a_run_amid_other_text_keeps_only_its_first_chunk_and_its_edges(spark):
+    texts = [f"{prose(n, 20, 5)}\n" + f"same {n}\n" * (100 + n) + prose(50 + n, 20, 5) for n in range(20)]
+    for row in remove_repeated_chunks(corpus(spark, numbered(texts))).collect():
+        line = f"same {row.doc_id}\n"
+        assert 2 <= row.text.count(line) <= 7
+        assert row.text.replace(line, "") == texts[row.doc_id].replace(line, "")
+
+
+def test_a_pattern_shorter_than_a_chunk_is_cut_too(spark):
+    chunks = corpus(spark, numbered(["one\nother\n" * 500])).select(line_chunks(F.col("text"), 3)).first()[0]
+    assert sum(chunk.n_lines for chunk in chunks) == 1000
+    assert all(3 <= chunk.n_lines <= 7 for chunk in chunks)
+
+
 def test_colliding_digests_remove_nothing(spark, monkeypatch):
     def colliding(*arguments):
         return F.transform(line_chunks(*arguments), lambda chunk: chunk.withField("digest", F.lit(0)))

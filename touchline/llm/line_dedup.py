@@ -2,6 +2,7 @@
 
 Texts are cut into chunks wherever a rolling hash of their line hashes has a local minimum (Bjørner, Blass and
 Gurevich, 2010). A cut depends only on the lines around it, so a passage is cut the same way wherever it stands.
+Where minima tie, as in a run of equal lines, the tied stretch is cut into the shortest chunks allowed from its start.
 Digests find the chunks that may be repeated; only those are compared by their bytes.
 """
 
@@ -70,11 +71,11 @@ def line_chunks(text: Column, min_lines: int = 2, window_lines: int = 2) -> Colu
         return reduce(lambda one, other: one.bitwiseXOR(other), window)
 
     def starts_of(rolled: Column) -> Column:
-        def starts_chunk(value: Column, line: Column) -> Column:
+        def is_minimum(value: Column, line: Column) -> Column:
             around = F.least(*(F.get(rolled, line + step) for step in range(1 - min_lines, min_lines) if step))
-            return (line == 0) | line.between(min_lines, F.size(rolled) - min_lines) & (value < around)
+            return (line == 0) | line.between(min_lines, F.size(rolled) - min_lines) & (value <= around)
 
-        return indexes_where(rolled, starts_chunk)
+        return let(indexes_where(rolled, is_minimum), lambda minima: _spaced(minima, min_lines))
 
     def chunks_of(hashes: Column, starts: Column) -> Column:
         def chunk(first: Column, number: Column) -> Column:
@@ -91,6 +92,18 @@ def line_chunks(text: Column, min_lines: int = 2, window_lines: int = 2) -> Colu
     return let(F.transform(split_lines(text), lambda line: F.xxhash64(line)), cut)
 
 
+def _spaced(minima: Column, min_lines: int) -> Column:
+    """Minima less than ``min_lines`` apart are tied. Each stretch of them gives a cut every ``min_lines`` lines."""
+
+    def without_neighbour(side: int) -> Column:
+        return F.filter(
+            minima, lambda line, at: F.coalesce(F.abs(F.get(minima, at + side) - line) >= min_lines, F.lit(True))
+        )
+
+    firsts, lasts = without_neighbour(-1), without_neighbour(1)
+    return F.flatten(F.zip_with(firsts, lasts, lambda first, last: F.sequence(first, last, F.lit(min_lines))))
+
+
 def _line_numbers(chunk: Column) -> Column:
     return F.sequence(chunk["first"], chunk["first"] + chunk["n_lines"] - 1)
 
