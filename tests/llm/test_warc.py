@@ -1,6 +1,7 @@
 """Archives round-trip exactly, and damage costs only the records that it touches."""
 
 import gzip
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -13,7 +14,7 @@ from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import bag, prose, run_definition, with_clashes
 from tests.support import assert_same_rows, table
-from touchline.llm import definitions, queries, warc
+from touchline.llm import definitions, queries, warc, warc_format
 from touchline.llm.warc_format import format_record, salvage
 from touchline.sources.tables import table_path
 
@@ -80,6 +81,35 @@ def test_an_archive_gzipped_as_a_whole_is_read():
     assert [entry.block for entry in salvage(gzip.compress(b"".join(map(record, BLOCKS))))] == BLOCKS
 
 
+def test_a_member_of_over_a_gibibyte_is_read_in_little_memory():
+    block, deflater = bytes(2**20), zlib.compressobj(1, wbits=31)
+    archive = b"".join(map(deflater.compress, [record(block)] * 1025)) + deflater.flush()
+    tracemalloc.start()
+    try:
+        found = Counter((entry.offset, entry.length, entry.block == block) for entry in salvage(archive))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == {(0, len(archive), True): 1025}
+    assert peak < 2**27
+
+
+@pytest.mark.parametrize("step", [1, 7, 300])
+def test_damage_within_a_member_costs_no_other_record(monkeypatch, step):
+    for name, size in {"_INFLATE_STEP": step, "_MAX_HEADER_BYTES": 250, "_MAX_HELD_BYTES": 100}.items():
+        monkeypatch.setattr(warc_format, name, size)
+    # Deliberately damaged records and junk, made up for the test, each followed by a sound record.
+    sound = record(BLOCKS[0])
+    damaged = [
+        ("wrong length", sound[:-30]),
+        ("oversized record", sound.replace(b"Content-Length: ", b"Content-Length: 9999999999")),
+        *(("no version line", b"?" * size) for size in range(235, 255)),
+    ]
+    entries = list(salvage(gzip.compress(b"".join(broken + sound for _, broken in damaged), 0)))
+    assert [entry.problem for entry in entries[::2]] == [problem for problem, _ in damaged]
+    assert [entry.block for entry in entries[1::2]] == [BLOCKS[0]] * len(damaged)
+
+
 @pytest.mark.parametrize("level", [0, 6])
 def test_an_archive_gzipped_as_a_whole_and_cut_short_gives_its_whole_records(level):
     whole = gzip.compress(b"".join(map(record, BLOCKS)), level, mtime=0)

@@ -4,17 +4,20 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 RECORD_END = b"\r\n\r\n"
-MAX_MEMBER_BYTES = 2**30
+# The most that one value of a row can hold.
+MAX_RECORD_BYTES = 2**31 - 1
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
+_LONGEST_VERSION_LINE = len(b"WARC/1.10\r\n")
 _NEXT_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _MAX_HEADER_BYTES = 2**20
+_MAX_HELD_BYTES = 2**24
 _INFLATE_STEP = 2**14
 _CUT_SHORT = "truncated gzip member"
 
@@ -33,6 +36,22 @@ class _Damaged(Exception):
     """A check failed."""
 
 
+class _Window:
+    """The bytes of a stream from ``offset`` on, as far as they have been asked for."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self.held, self.offset = iter(pieces), bytearray(), 0
+
+    def fill(self, size: int) -> bytearray:
+        while len(self.held) < size and (piece := next(self._pieces, None)) is not None:
+            self.held += piece
+        return self.held
+
+    def drop(self, size: int) -> None:
+        del self.held[:size]
+        self.offset += size
+
+
 def sha1_digest(content: bytes) -> str:
     """A digest in the form that WARC headers use."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -45,7 +64,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{header}\r\n".encode() + block + RECORD_END
 
 
-def salvage(archive: bytes, inside_member: bool = False) -> Iterator[Entry]:
+def salvage(archive: bytes) -> Iterator[Entry]:
     """The sound records of a plain or gzipped archive and the gaps between them, which together cover all of it.
 
     After a failed check, the search goes on at the next gzip member or version line, and what lies before the next
@@ -55,12 +74,12 @@ def salvage(archive: bytes, inside_member: bool = False) -> Iterator[Entry]:
     position, gap = 0, None
     while position < len(archive):
         try:
-            if archive.startswith(_GZIP_MAGIC, position) and not inside_member:
-                content, end = _inflate(archive, position)
-                entries = salvage(content, inside_member=True)
+            if archive.startswith(_GZIP_MAGIC, position):
+                pieces, end = _checked_member(archive, position)
+                entries = _salvage_content(pieces)
             else:
-                fields, block, end = _parse(archive, position)
-                entries = [Entry(position, end - position, None, fields, block)]
+                fields, start, end = _parse_header(archive, position)
+                entries = [Entry(position, end - position, None, fields, _checked_block(archive, fields, start, end))]
         except _Damaged as damage:
             gap = gap or Entry(position, 0, str(damage))
             found = _NEXT_START.search(archive, position + 1)
@@ -77,35 +96,80 @@ def salvage(archive: bytes, inside_member: bool = False) -> Iterator[Entry]:
         yield gap._replace(length=position - gap.offset)
 
 
+def _salvage_content(pieces: Iterable[bytes]) -> Iterator[Entry]:
+    """The entries in a member's content, with their offsets in it. About one record is held at a time."""
+    window, gap = _Window(pieces), None
+    while window.fill(_MAX_HEADER_BYTES):
+        try:
+            fields, start, end = _parse_header(window.held, 0)
+            if end > MAX_RECORD_BYTES:
+                raise _Damaged("oversized record")
+            block = _checked_block(window.fill(end), fields, start, end)
+        except _Damaged as damage:
+            gap = gap or Entry(window.offset, 0, str(damage))
+            found = _VERSION_LINE.search(window.held, 1)
+            # The last bytes held may be the start of a version line.
+            window.drop(found.start() if found else max(1, len(window.held) - _LONGEST_VERSION_LINE))
+            continue
+        if gap:
+            yield gap._replace(length=window.offset - gap.offset)
+        yield Entry(window.offset, end, None, fields, block)
+        window.drop(end)
+        gap = None
+    if gap:
+        yield gap._replace(length=window.offset - gap.offset)
+
+
 def _up_to_the_break(member: bytes, offset: int) -> Iterator[Entry]:
     """The entries of a member that lacks its end. The gap is the bytes after its last whole record, maybe none."""
-    entries = list(salvage(zlib.decompressobj(wbits=31).decompress(member), inside_member=True))
-    intact, used = max((entry.offset + entry.length for entry in entries if not entry.problem), default=0), 0
-    if intact:
-        inflater = zlib.decompressobj(wbits=31)
-        inflater.decompress(member, max_length=intact)
-        used = len(member) - len(inflater.unconsumed_tail)
-    yield from (entry._replace(offset=offset, length=used) for entry in entries if entry.offset < intact)
+
+    def entries() -> Iterator[Entry]:
+        return _salvage_content(piece for piece, _ in _inflate(member, 0))
+
+    intact = max((entry.offset + entry.length for entry in entries() if not entry.problem), default=0)
+    used = _compressed_size(member, intact)
+    yield from (entry._replace(offset=offset, length=used) for entry in entries() if entry.offset < intact)
     yield Entry(offset + used, len(member) - used, _CUT_SHORT)
 
 
-def _inflate(archive: bytes, position: int) -> tuple[bytes, int]:
-    inflater, content = zlib.decompressobj(wbits=31), bytearray()
-    while not inflater.eof:
-        step = archive[position : position + _INFLATE_STEP]
-        if not step:
-            raise _Damaged(_CUT_SHORT)
+def _compressed_size(member: bytes, size: int) -> int:
+    """How many bytes of a member give the first ``size`` bytes of its content."""
+    inflater, used = zlib.decompressobj(wbits=31), 0
+    while size and (step := member[used : used + _INFLATE_STEP]):
+        size -= len(inflater.decompress(step, max_length=size))
+        used += len(step) - len(inflater.unconsumed_tail)
+    return used
+
+
+def _checked_member(archive: bytes, position: int) -> tuple[Iterable[bytes], int]:
+    """The content of a sound member in pieces, and the member's end.
+
+    The checksum comes last, so a member too large to hold is inflated twice: once to check it and once to read it.
+    """
+    held, size = [], 0
+    for piece, end in _inflate(archive, position):
+        size += len(piece)
+        if fits := size <= _MAX_HELD_BYTES:
+            held.append(piece)
+        if end:
+            return (held if fits else (again for again, _ in _inflate(archive, position))), end
+    raise _Damaged(_CUT_SHORT)
+
+
+def _inflate(archive: bytes, position: int) -> Iterator[tuple[bytes, int | None]]:
+    """The pieces of a member's content. The one that completes it comes with the member's end, the others with none."""
+    inflater = zlib.decompressobj(wbits=31)
+    while not inflater.eof and (step := archive[position : position + _INFLATE_STEP]):
         try:
-            content += inflater.decompress(step)
+            piece = inflater.decompress(step)
         except zlib.error:
             raise _Damaged("corrupt gzip member") from None
-        if len(content) > MAX_MEMBER_BYTES:
-            raise _Damaged("oversized gzip member")
         position += len(step)
-    return bytes(content), position - len(inflater.unused_data)
+        yield piece, (position - len(inflater.unused_data) if inflater.eof else None)
 
 
-def _parse(archive: bytes, position: int) -> tuple[dict[str, str], bytes, int]:
+def _parse_header(archive: bytes | bytearray, position: int) -> tuple[dict[str, str], int, int]:
+    """The fields of a record, where its block starts and where the record should end."""
     version = _VERSION_LINE.match(archive, position)
     if not version:
         raise _Damaged("no version line")
@@ -114,13 +178,16 @@ def _parse(archive: bytes, position: int) -> tuple[dict[str, str], bytes, int]:
         raise _Damaged("truncated header")
     fields = _header_fields(archive[version.end() : header_end].decode(errors="replace"))
     start = header_end + 4
-    end = start + int(fields["content-length"])
-    if not archive.startswith(RECORD_END, end):
+    return fields, start, start + int(fields["content-length"]) + len(RECORD_END)
+
+
+def _checked_block(archive: bytes | bytearray, fields: dict[str, str], start: int, end: int) -> bytes:
+    if not archive.startswith(RECORD_END, end - len(RECORD_END)):
         raise _Damaged("wrong length")
-    block = archive[start:end]
+    block = bytes(memoryview(archive)[start : end - len(RECORD_END)])
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damaged("wrong digest")
-    return fields, block, end + len(RECORD_END)
+    return block
 
 
 def _header_fields(header: str) -> dict[str, str]:
