@@ -7,6 +7,7 @@ from touchline.functions.scores import WIN_POINTS
 from touchline.keys import TABLE_KEY
 from touchline.operators.cleaning import appearances, played
 from touchline.operators.standings import TEAM_SEASON_KEY
+from touchline.plans.windows import per_group
 
 _EARNED = {"games": "count(*)", "pts": "sum(points)", "gd": "sum(margin)", "gf": "sum(gf)"}
 
@@ -16,10 +17,14 @@ def title_races(matches: DataFrame) -> DataFrame:
 
     A title is clinched once no other team could draw level by winning all its later matches.
     """
+    return per_group(played(matches), TABLE_KEY, lambda results, _: _races(results))
+
+
+def _races(results: DataFrame) -> DataFrame:
     is_champion = F.col("team") == F.col("champion")
     within_reach = F.col("pts") + WIN_POINTS * (F.col("all_games") - F.col("games"))
     rounds = (
-        _states(matches)
+        _states(results)
         .groupBy(*TABLE_KEY, "champion", "step")
         .agg(
             F.max("matchday").alias("matchday"),
@@ -49,7 +54,7 @@ def _standing(prefix: str = "") -> Column:
     return F.struct(*((-F.col(prefix + name)).alias(name) for name in ("pts", "gd", "gf")), "team")
 
 
-def _states(matches: DataFrame) -> DataFrame:
+def _states(results: DataFrame) -> DataFrame:
     """Every team's totals after each ``step``, the table's matchdays numbered from 1.
 
     Repeated fixtures are summed before any window. A team's totals are repeated until it plays again, and are zero
@@ -61,7 +66,7 @@ def _states(matches: DataFrame) -> DataFrame:
     last = F.coalesce(F.lead("own_step").over(in_turn) - 1, F.max("own_step").over(table))
     has_begun = F.col("step") >= F.col("own_step")
     return (
-        appearances(played(matches))
+        appearances(results)
         .groupBy(*TEAM_SEASON_KEY, "matchday")
         .agg(*(F.expr(total).alias(name) for name, total in _EARNED.items()))
         .withColumn("own_step", F.dense_rank().over(table.orderBy("matchday")))
