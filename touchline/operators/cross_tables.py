@@ -12,11 +12,13 @@ from touchline.operators.cleaning import played, with_team_codes
 from touchline.plans.limits import max_group_rows
 from touchline.plans.relational import spread
 from touchline.plans.staging import materialize
+from touchline.plans.windows import per_group
 
 EMPTY_CELL = "-"
 # Shading fades with the margin and stops changing at this many goals.
 _MAX_SHADED_MARGIN = 5
 _CELL_KEY = [*TABLE_KEY, "home_team", "away_team"]
+_GOALS = ["home_goals", "away_goals"]
 
 
 def _results(matches: DataFrame) -> DataFrame:
@@ -44,18 +46,48 @@ def empty_cells(teams: DataFrame) -> DataFrame:
     )
 
 
+def _first_results(results: DataFrame) -> DataFrame:
+    return results.groupBy(*_CELL_KEY).agg(*(F.min_by(name, "match_id").alias(name) for name in _GOALS))
+
+
+def _with_scores(cells: DataFrame) -> DataFrame:
+    home, away = map(F.col, _GOALS)
+    score = F.when(home.isNull(), EMPTY_CELL).otherwise(F.concat_ws(":", home, away))
+    return cells.withColumns({"score": score, "goal_diff": F.coalesce(home - away, F.lit(0))})
+
+
 def _filled(cells: DataFrame, matches: DataFrame) -> DataFrame:
     """Add the ``score`` and ``goal_diff`` of each cell's first result."""
-    goals = (F.min_by(name, "match_id").alias(name) for name in ("home_goals", "away_goals"))
-    home, away = F.col("home_goals"), F.col("away_goals")
-    score = F.when(home.isNull(), EMPTY_CELL).otherwise(F.concat_ws(":", home, away))
-    joined = cells.join(_results(matches).groupBy(*_CELL_KEY).agg(*goals), _CELL_KEY, "left")
-    return joined.withColumns({"score": score, "goal_diff": F.coalesce(home - away, F.lit(0))})
+    return _with_scores(cells.join(_first_results(_results(matches)), _CELL_KEY, "left"))
+
+
+def _whole_grids(results: DataFrame) -> DataFrame:
+    """The filled cells of tables that fit a task, made where their results are and without a join."""
+    hosted = F.when(F.col("team") == F.col("home_team"), F.struct("away_team", F.struct(*_GOALS)))
+    return _with_scores(
+        _first_results(results)
+        .withColumn("team", F.explode(F.array("home_team", "away_team")))
+        .groupBy(*TABLE_KEY, "team")
+        .agg(F.map_from_entries(F.collect_list(hosted)).alias("hosted"))
+        .withColumn("visitors", F.collect_list("team").over(Window.partitionBy(*TABLE_KEY)))
+        .select(*TABLE_KEY, F.col("team").alias("home_team"), "hosted", F.explode("visitors").alias("away_team"))
+        .withColumn("goals", F.try_element_at("hosted", "away_team"))
+        .select(*_CELL_KEY, "goals.*")
+    )
+
+
+def _cells(matches: DataFrame) -> DataFrame:
+    """The filled cells of all tables. Only tables with too many cells for one task are dealt out and joined."""
+    is_large = F.pow("count", 2) > max_group_rows(matches.sparkSession)
+    large = materialize(_teams(matches).groupBy(*TABLE_KEY).count().where(is_large).select(*TABLE_KEY))
+    ordinary, oversized = (_results(matches).join(large, TABLE_KEY, how) for how in ("left_anti", "left_semi"))
+    cells = per_group(ordinary, TABLE_KEY, lambda results, _: _whole_grids(results))
+    return cells if large.isEmpty() else cells.unionByName(_filled(empty_cells(_teams(oversized)), oversized))
 
 
 def cross_result_cells(matches: DataFrame) -> DataFrame:
     """Every cell as a row, with who won it and how strongly to shade it."""
-    cells = _filled(empty_cells(_teams(matches)), matches).select(*_CELL_KEY, "score", "goal_diff")
+    cells = _cells(matches).select(*_CELL_KEY, "score", "goal_diff")
     goal_diff = F.col("goal_diff")
     cell_class = (
         F.when(F.col("score") == EMPTY_CELL, "empty")
