@@ -36,3 +36,20 @@ def test_wide_rows_take_less_than_half_the_space(spark):
     rows = session.range(20_000, numPartitions=2).selectExpr("id", *(f"hash(id, {n}) % 9 / 5 c{n}" for n in range(20)))
     task = (F.col("id") % 2).cast("int")
     assert 2 * shuffled_bytes(dealt_in_parcels(rows, task, 2)) < shuffled_bytes(rows.repartitionById(2, task))
+
+
+def test_texts_and_fractions_arrive_exactly_however_many_there_are(spark):
+    rare = "double(elt(int(id % 5) + 1, '0.0', '-0.0', 'nan', '-inf', NULL)) rare"
+    columns = ["string(id) text", "id / 7 fraction", "string(id % 256) few", "string(NULL) absent", rare]
+    rows = spark.range(70_000, numPartitions=1).selectExpr("id", *columns)
+    dealt = dealt_in_parcels(rows, F.col("id") < 300, 2)
+    assert_same_rows(*(table.selectExpr("to_json(struct(*)) row") for table in (dealt, rows)))
+
+
+def test_a_repeated_name_or_ratio_takes_less_than_a_byte_in_small_parcels(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    names = (f"repeat('ab', pmod(hash(id, {n}), 16)) name{n}" for n in range(5))
+    ratios = (f"pmod(hash({n}, id), 16) / 7 ratio{n}" for n in range(5))
+    rows = session.range(20_000, numPartitions=1).selectExpr("id div 400 task", *names, *ratios)
+    assert shuffled_bytes(dealt_in_parcels(rows, F.col("task"), 50)) < 20_000 * 10

@@ -1,5 +1,6 @@
 """Large writes to a store get more writers rather than larger ones, on made-up rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, values
@@ -13,3 +14,18 @@ def test_a_large_part_is_shared_by_writers_and_a_small_one_stays_one_file(crampe
     files = values(stored.withColumn("file", F.input_file_name()).groupBy("season", "file").count(), "season", "count")
     assert files[0] == ("2019-2020", 20)
     assert max(n_rows for _, n_rows in files) < 1200 * 0.6
+
+
+def test_a_large_part_of_counted_rows_is_shared_by_writers(cramped, folder):
+    rows = cramped.range(1200).selectExpr("id", "1L league_id", "'2020-2021' season")
+    stored = Store(cramped, folder).start_with(rows, counts=rows.groupBy("league_id", "season").count()).read()
+    assert_same_rows(stored, rows)
+    assert max(values(stored.withColumn("file", F.input_file_name()).groupBy("file").count(), "count")) < (1200 * 0.6,)
+
+
+def test_counts_that_miss_a_season_are_refused_and_the_store_stays_as_it_was(spark, folder):
+    rows = spark.range(10).selectExpr("id", "1L league_id", "if(id < 5, '2019-2020', '2020-2021') season")
+    store = Store(spark, folder).start_with(rows.where("id = 0"))
+    with pytest.raises(ValueError, match="counted"):
+        store.write(rows, counts=rows.where("id < 5").groupBy("league_id", "season").count())
+    assert_same_rows(store.read(), rows.where("id = 0"))
